@@ -7,7 +7,7 @@ none of those was close. Unsettled searches go on to finer, costlier buckets:
 
 1. The whole group, which settles every group of ordinary size.
 2. Texts that share one of their thirds, as two edits leave one intact (Li et al., Pass-Join, 2011).
-3. Texts that are equal except at two given places. All of these are close, so this settles the rest.
+3. Texts that are equal except at two given places. All of these are close, which settles the rest.
 
 The result is exact, and the work is linear in the number of texts.
 """
@@ -54,15 +54,16 @@ def heaviest_close_texts(
     for bucketing in BUCKETINGS:
         filed = bucketing.file(candidates)
         buckets = measured_side(_bucket_heads(filed, [*by, "bucket"], compared))
-        searched = materialize(_search(bucketing.search(pending).join(buckets, [*by, "bucket"]), by))
-        settled.append(searched.where(~F.col("unsure")))
+        visits = bucketing.search(pending).join(buckets, [*by, "bucket"], "left")
+        searched = materialize(_search(visits, by))
         pending = searched.where("unsure")
-        if pending.isEmpty():
+        if bucketing is BUCKETINGS[-1] or pending.isEmpty():
             break
+        settled.append(searched.where(~F.col("unsure")))
         overflow = filed.join(buckets.where("overfull"), [*by, "bucket"], "left_semi")
         candidates = _spread(materialize(overflow.select(*by, "entry").distinct()))
         pending = _spread(pending)
-    return union_shards(settled).select(
+    return union_shards([*settled, searched]).select(
         *by, F.col("entry.text").alias(text), F.col("best.text").alias("heaviest")
     )
 

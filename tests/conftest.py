@@ -3,11 +3,15 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lendscope.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +37,32 @@ def sample_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def tiny_dir(data_root) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Lookups, but no loans and no delivered lines."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """Runs a test on the sample tables and on the edge cases."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def frame(spark):
+    """Builds a DataFrame from tuples and a DDL schema."""
+
+    def build(rows, schema: str) -> DataFrame:
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+        records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+    return build

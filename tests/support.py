@@ -1,18 +1,23 @@
 """Building small tables, and comparing results with DuckDB."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lendscope.catalog import check_sql
 from lendscope.schemas import TABLES
+from lendscope.sources.folders import Folder
 
 # A small classification in which two sector codes share a name and one industry has none.
 LOOKUP_ROWS = {
@@ -120,7 +125,7 @@ def tuples(table: DataFrame | pa.Table | Iterable) -> list[tuple]:
 def assert_same_rows(actual, wanted, rel: float = 1e-8, abs_tol: float = 1e-9) -> None:
     """Compare rows in any order: doubles within a tolerance, everything else exactly."""
     actual, wanted = (sorted(tuples(rows), key=_sort_key) for rows in (actual, wanted))
-    assert len(actual) == len(wanted)
+    assert len(actual) == len(wanted), f"{len(actual)} rows, not {len(wanted)}"
     for got, want in zip(actual, wanted, strict=True):
         same = (
             math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
@@ -134,10 +139,26 @@ def assert_same_rows(actual, wanted, rel: float = 1e-8, abs_tol: float = 1e-9) -
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Compare a result's column names, types and rows with those of the SQL called ``name``."""
     actual, wanted = result.toArrow(), expected(name, data_dir)
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in wanted.schema]
+    got, want = ([(field.name, field.type) for field in table.schema] for table in (actual, wanted))
+    assert got == want, f"{got} != {want}"
     assert_same_rows(actual, wanted)
 
 
+@contextmanager
+def stop_at_commit(number: int) -> Iterator[None]:
+    """Expect a job to fail at its n-th commit, after the files for it have been written."""
+    commits, create_text = count(1), Folder.create_text
+
+    def commit_or_stop(folder: Folder, name: str, text: str) -> None:
+        if next(commits) >= number:
+            raise RuntimeError("stopped by the test")
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", commit_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values lead, so that rounding noise in doubles cannot reorder the rows."""
     exact = [str(value) for value in row if not isinstance(value, float | int | Decimal)]
