@@ -30,6 +30,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
+def computed_once(value: Column) -> Column:
+    """Stop Spark from repeating a costly expression in every later filter that uses its column."""
+    return F.explode(F.array(value))
+
+
 def commonest(value: ColumnLike, count: ColumnLike) -> Column:
     """Aggregate to the non-null value with the highest count; ties go to the smaller value."""
     value = as_column(value)

@@ -12,7 +12,10 @@ from lendscope.functions.columns import ColumnLike, as_column
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_PLAIN_TEXT = r'[^,"]*+'
+_ANY_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
+_TEXT_AFTER_COMMA = f',"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})'
 
 WHOLE_NUMBER = r"-?[0-9]+"
 DECIMAL_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
@@ -33,16 +36,20 @@ def line_content(line: ColumnLike) -> Column:
 
 
 def split_fields(content: ColumnLike) -> Column:
-    """The fields of a line, still quoted; null if its quoting is not well formed."""
+    """The fields of a line, without their outer quotes; null if it is badly quoted."""
     content = as_column(content)
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), content), F.lit(f",({_FIELD})"))
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), content), F.lit(_TEXT_AFTER_COMMA))
     return F.when(~content.contains('"'), F.split(content, ",")).when(
-        matches(content, f"{_FIELD}(?:,{_FIELD})*+"), quoted_fields
+        matches(content, f"{_ANY_FIELD}(?:,{_ANY_FIELD})*+"), quoted_fields
     )
 
 
-def field_value(field: ColumnLike) -> Column:
-    """The text that a well-formed field stands for; null if it is empty, quoted or not."""
-    field = as_column(field)
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+def field_values(content: ColumnLike) -> Column:
+    """The texts that a line's fields stand for, null where empty; null if it is badly quoted."""
+    # Decoding the array as a whole, and not column by column, keeps the generated code of a wide
+    # record small enough for the JVM to compile. Otherwise parsing is three times slower.
+    return F.transform(split_fields(content), _decoded)
+
+
+def _decoded(field: Column) -> Column:
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))

@@ -1,20 +1,25 @@
 """Sigma clipping: refitting a normal until it has no outliers left."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from lendscope.functions.numbers import ratio
-from lendscope.operators.joins import join_null_safe, measured_side
+from lendscope.operators.joins import join_null_safe
 from lendscope.operators.profiling import category_counts
 from lendscope.operators.rows import union_shards
+from lendscope.operators.sizing import measured_side
 from lendscope.workspace import materialize
 
 # A task holds two numbers per distinct value, so this many take 32 MB.
 TASK_VALUES = 2_000_000
 
-FIT_COLUMNS = ("rows", "kept", "rounds", "mean", "sd")
+FIT = pa.schema(
+    {"rows": "int64", "kept": "int64", "rounds": "int32", "mean": "double", "sd": "double"}
+)
 
 
 def sigma_clip(
@@ -41,22 +46,21 @@ def sigma_clip(
 
 
 def _clip_in_tasks(values: DataFrame, key: str, limit: float) -> DataFrame:
-    def clip(name: tuple, group: pd.DataFrame) -> pd.DataFrame:
+    def clip(group: pa.Table) -> pa.Table:
         left, copies = group["value"].to_numpy(), group["copies"].to_numpy()
         rows, rounds = copies.sum(), 0
         while True:
             kept = copies.sum()
             mean = copies @ left / kept if len(left) > 1 else left[0]
-            sd = np.sqrt(copies @ (left - mean) ** 2 / (kept - 1)) if kept > 1 else np.nan
-            outlying = np.abs(left - mean) > limit * sd
+            sd = np.sqrt(copies @ (left - mean) ** 2 / (kept - 1)) if kept > 1 else None
+            outlying = np.abs(left - mean) > limit * (sd or 0)
             if not outlying.any():
-                return pd.DataFrame([(*name, rows, kept, rounds, mean, sd)])
+                fit = pa.table([[rows], [kept], [rounds], [mean], [sd]], schema=FIT)
+                return fit.add_column(0, key, group[key][:1])
             left, copies, rounds = left[~outlying], copies[~outlying], rounds + 1
 
-    key_type = values.select(key).schema.toDDL()
-    return values.groupBy(key).applyInPandas(
-        clip, f"{key_type}, rows bigint, kept bigint, rounds int, mean double, sd double"
-    )
+    schema = StructType([values.schema[key], *from_arrow_schema(FIT)])
+    return values.groupBy(key).applyInArrow(clip, schema)
 
 
 def _clip_by_passes(values: DataFrame, key: str, limit: float) -> DataFrame:
@@ -79,7 +83,7 @@ def _clip_by_passes(values: DataFrame, key: str, limit: float) -> DataFrame:
             F.col("value").between(F.col("low"), F.col("high"))
         )
         fits = materialize(_fit(left, key))
-        finished.append(fits.where(~has_outliers).select(key, *FIT_COLUMNS))
+        finished.append(fits.where(~has_outliers).select(key, *FIT.names))
         active = measured_side(
             fits.where(has_outliers).select(
                 key,

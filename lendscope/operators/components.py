@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import record
-from lendscope.operators.joins import measured_side
-from lendscope.operators.profiling import groups_fit
+from lendscope.operators.profiling import group_sizes
+from lendscope.operators.sizing import measured_side
 from lendscope.workspace import TASK_ROWS, materialize
 
 
@@ -25,7 +25,7 @@ def connected_components(
     """
     merges = []
     edges = _without_repeats(edges, by)
-    while not groups_fit(edges, by, task_rows):
+    while group_sizes(edges, by).largest > task_rows:
         merges.append(measured_side(_merge_neighbours(edges, by, seed=len(merges))))
         for end in ("source", "target"):
             merged = edges.withColumnRenamed(end, "node").join(merges[-1], [*by, "node"])

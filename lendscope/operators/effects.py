@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.numbers import or_zero, ratio
-from lendscope.operators.joins import broadcast_if_small, join_null_safe, measured_side
+from lendscope.operators.joins import join_null_safe
 from lendscope.operators.rows import stack_labelled
+from lendscope.operators.sizing import broadcast_if_small, measured_side
 from lendscope.workspace import TASK_ROWS, materialize
 
 # The dense system of this many unknowns takes 128 MB.

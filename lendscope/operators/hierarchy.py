@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.text import code_prefix
-from lendscope.operators.joins import broadcast_if_small
+from lendscope.operators.sizing import broadcast_if_small
 from lendscope.schemas import HIERARCHY_COLUMNS
 
 PREFIX_WIDTHS = {"sector_code": 2, "group_code": 4}

@@ -1,58 +1,12 @@
-"""Joins that broadcast a side only after checking its size.
-
-A side that is too large gets no hint. Spark then shuffles both sides, and adaptive execution
-splits the partitions of hot keys.
-"""
+"""Joins that several jobs share."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from lendscope.functions.columns import all_of
-from lendscope.functions.numbers import or_zero
-from lendscope.workspace import materialize
-
-# Limits for a broadcast side: as compressed files, and as rows in memory.
-BROADCAST_FILE_BYTES = 8 * 2**20
-BROADCAST_ROW_BYTES = 32 * 2**20
-
-_SLOT_BYTES = 8
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's size estimate: the size of the files behind a scan, and huge where it is unknown."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def broadcast_if_small(lookup: DataFrame, built_from: Sequence[DataFrame] = ()) -> DataFrame:
-    """Mark a stored lookup for broadcast if its files are small.
-
-    Spark estimates a join as the product of its inputs, so a lookup put together by joins on
-    unique keys is judged by the tables it is ``built_from``.
-    """
-    size = sum(estimated_bytes(table) for table in built_from or [lookup])
-    return F.broadcast(lookup) if size <= BROADCAST_FILE_BYTES else lookup
-
-
-def measured_side(df: DataFrame) -> DataFrame:
-    """Compute a derived table, measure it, and mark it for broadcast if it turns out small.
-
-    Adaptive execution would learn the size too, but only after shuffling the other side.
-    """
-    df = materialize(df)
-    row_bytes = sum((_field_bytes(field) for field in df.schema), F.lit(_SLOT_BYTES))
-    size = df.agg(or_zero(F.sum(row_bytes))).first()[0]
-    return F.broadcast(df) if size <= BROADCAST_ROW_BYTES else df
-
-
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return or_zero(F.octet_length(field.name)) + _SLOT_BYTES
-    if isinstance(field.dataType, ArrayType | MapType | StructType):
-        return or_zero(F.octet_length(F.to_json(field.name))) + _SLOT_BYTES
-    return F.lit(_SLOT_BYTES)
+from lendscope.operators.sizing import broadcast_if_small
 
 
 def join_null_safe(

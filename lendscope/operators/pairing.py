@@ -32,13 +32,15 @@ def pair_off(
     with the n-th of the other. A link has the struct ``block``, the ``values`` of its ``removed``
     and its ``added`` record as structs, and the number of ``copies`` that it stands for.
     """
-    placed = running_totals(changes, SIDES, values, block, task_rows=task_rows)
+    # Sorts compare their first key fastest, so a digest of the block leads its many columns.
+    digested = changes.withColumn("digest", F.xxhash64(*block))
+    placed = running_totals(digested, SIDES, values, ["digest", *block], task_rows=task_rows)
     rest = placed.withColumns({side: F.col(side) - _linked(side) for side in SIDES})
 
     removed, added = (_queue(placed, side, block, values) for side in SIDES)
     start, end = F.greatest("removed_from", "added_from"), F.least("removed_to", "added_to")
     links = (
-        removed.join(added, ["block", "stretch"])
+        removed.join(added, ["digest", "stretch", "block"])
         .where((start < end) & (_stretch(start) == F.col("stretch")))
         .select("block", *SIDES, (end - start).alias("copies"))
     )
@@ -59,6 +61,7 @@ def _queue(placed: DataFrame, side: str, block: Sequence[str], values: Sequence[
     start = F.col(f"{side}_before")
     end = start + _linked(side)
     return placed.where(_linked(side) > 0).select(
+        "digest",
         F.struct(*block).alias("block"),
         F.struct(*values).alias(side),
         start.alias(f"{side}_from"),

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import ColumnLike, named, record
-from lendscope.functions.numbers import ratio
+from lendscope.functions.numbers import or_zero, ratio
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -40,10 +40,10 @@ def category_counts(df: DataFrame, *cols: ColumnLike, name: str = "loan_count")
     return df.groupBy(*cols).agg(F.count("*").alias(name))
 
 
-def groups_fit(df: DataFrame, by: Sequence[str], max_rows: int) -> bool:
-    """Whether no group has more than ``max_rows`` rows. This runs jobs, so materialize ``df``."""
-    too_large = df.groupBy(*by).count().where(F.col("count") > max_rows)
-    return df.count() <= max_rows or too_large.isEmpty()
+def group_sizes(df: DataFrame, by: Sequence[str]) -> Row:
+    """Count, at once, the rows in ``total`` and in the ``largest`` group."""
+    sizes = {"total": or_zero(F.sum("count")), "largest": or_zero(F.max("count"))}
+    return df.groupBy(*by).count().agg(*named(sizes)).first()
 
 
 def column_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:

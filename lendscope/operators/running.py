@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import ColumnLike
 from lendscope.functions.numbers import or_zero
-from lendscope.operators.joins import join_null_safe, measured_side
-from lendscope.operators.profiling import groups_fit
+from lendscope.operators.joins import join_null_safe
+from lendscope.operators.profiling import group_sizes
+from lendscope.operators.sizing import measured_side
 from lendscope.workspace import TASK_ROWS, materialize
 
 
@@ -28,10 +29,12 @@ def running_totals(
     on its own, and the sums of the slices before it are added on.
     """
     df = materialize(df)
-    if groups_fit(df, by, task_rows):
+    sizes = group_sizes(df, by)
+    if sizes.largest <= task_rows:
         return _summed_in_window(df, columns, order, by)
 
-    slices = max(math.ceil(df.count() / task_rows), df.sparkSession.sparkContext.defaultParallelism)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    slices = max(math.ceil(sizes.total / task_rows), cores)
     # The cuts come from a sample, so they are fixed by a checkpoint before being used twice.
     sliced = materialize(
         df.repartitionByRange(slices, *by, *order).withColumn("_slice", F.spark_partition_id())

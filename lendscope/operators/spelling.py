@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import record
-from lendscope.operators.joins import measured_side
 from lendscope.operators.ranking import leading_rows
 from lendscope.operators.rows import union_shards
+from lendscope.operators.sizing import measured_side
 from lendscope.workspace import materialize
 
 MAX_EDITS = 2
@@ -50,17 +50,17 @@ def heaviest_close_texts(
     entry = record(lightness=-F.col(weight), text=text)
     candidates = materialize(df.select(*by, entry.alias("entry")))
     pending = candidates.withColumn("best", F.col("entry"))
-    settled = []
+    settled, keys = [], ["bucket", *by]
     for bucketing in BUCKETINGS:
         filed = bucketing.file(candidates)
-        buckets = measured_side(_bucket_heads(filed, [*by, "bucket"], compared))
-        visits = bucketing.search(pending).join(buckets, [*by, "bucket"], "left")
+        buckets = measured_side(_bucket_heads(filed, keys, compared))
+        visits = bucketing.search(pending).join(buckets, keys, "left")
         searched = materialize(_search(visits, by))
         pending = searched.where("unsure")
         if bucketing is BUCKETINGS[-1] or pending.isEmpty():
             break
         settled.append(searched.where(~F.col("unsure")))
-        overflow = filed.join(buckets.where("overfull"), [*by, "bucket"], "left_semi")
+        overflow = filed.join(buckets.where("overfull"), keys, "left_semi")
         candidates = _spread(materialize(overflow.select(*by, "entry").distinct()))
         pending = _spread(pending)
     return union_shards([*settled, searched]).select(

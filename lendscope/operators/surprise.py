@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import record
-from lendscope.operators.joins import measured_side
+from lendscope.operators.sizing import measured_side
 from lendscope.operators.totals import attach_aggregates
 from lendscope.workspace import materialize
 
@@ -17,7 +17,7 @@ PRIOR_ROWS = 10
 
 
 class Expectation(NamedTuple):
-    """A categorical ``outcome`` column, and the columns it is expected to depend on."""
+    """An ``outcome`` column with few values, and the columns it is expected to depend on."""
 
     outcome: str
     given: Sequence[str]
@@ -33,25 +33,28 @@ def surprise_scores(df: DataFrame, expectations: Mapping[str, Expectation]) -> D
     An outcome's probability is its smoothed share among the other rows of the same context, so
     that no row vouches for itself. One pass counts for all expectations, and a second one scores.
     """
-    cells = (record(_name=F.lit(name), **expected.keys()) for name, expected in expectations.items())
-    counts = materialize(
-        df.select(F.inline(F.array(*cells))).groupBy("_name", "_context", "_outcome").count()
-    )
-    rows = F.sum("count")
-    counts = attach_aggregates(counts, {"in_context": rows}, ["_name", "_context"])
-    counts = attach_aggregates(counts, {"with_outcome": rows}, ["_name", "_outcome"])
-    counts = attach_aggregates(counts, {"in_all": rows / len(expectations)})
-    expected_rows = PRIOR_ROWS * F.col("with_outcome") / F.col("in_all")
-    probability = (F.col("count") - 1 + expected_rows) / (F.col("in_context") - 1 + PRIOR_ROWS)
-    bits = -F.log2(probability)
-    counts = attach_aggregates(counts, {"usual": F.sum(bits * F.col("count")) / rows}, ["_name"])
-    scores = measured_side(
-        counts.select("_name", "_context", "_outcome", (bits - F.col("usual")).alias("_score"))
-    )
-
+    cells = (record(_name=F.lit(name), **each.keys()) for name, each in expectations.items())
+    counts = df.select(F.inline(F.array(*cells))).groupBy("_name", "_context", "_outcome").count()
+    scores = measured_side(_cell_scores(materialize(counts)))
     scored = df
     for name, expected in expectations.items():
         keys = expected.keys()
         own = scores.where(F.col("_name") == name).select(*keys, F.col("_score").alias(name))
         scored = scored.withColumns(keys).join(own, list(keys)).drop(*keys)
     return scored
+
+
+def _cell_scores(counts: DataFrame) -> DataFrame:
+    """Both windows run over the outcomes of one expectation, which are few."""
+    rows = F.sum("count")
+    overall_share = rows / F.sum(rows).over(Window.partitionBy("_name"))
+    outcomes = counts.groupBy("_name", "_outcome").agg(overall_share.alias("overall_share"))
+    others_alike = F.col("count") - 1 + PRIOR_ROWS * F.col("overall_share")
+    all_others = rows.over(Window.partitionBy("_context", "_name")) - 1 + PRIOR_ROWS
+    cells = counts.join(outcomes, ["_name", "_outcome"]).withColumn(
+        "bits", -F.log2(others_alike / all_others)
+    )
+    usual = {"usual": F.sum(F.col("bits") * F.col("count")) / rows}
+    return attach_aggregates(materialize(cells), usual, ["_name"]).select(
+        "_name", "_context", "_outcome", (F.col("bits") - F.col("usual")).alias("_score")
+    )

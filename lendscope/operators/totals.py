@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import ColumnLike, named, record
 from lendscope.functions.numbers import MILLION, THOUSAND, money_sum, or_zero, ratio, scale_units
-from lendscope.operators.joins import join_null_safe, measured_side
+from lendscope.operators.joins import join_null_safe
+from lendscope.operators.sizing import measured_side
 from lendscope.workspace import materialize
 
 TOTALS = ("loan_count", "loan_amount", "jobs")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.columns import record
 from lendscope.functions.numbers import or_zero
 from lendscope.functions.text import words
-from lendscope.operators.joins import measured_side
+from lendscope.operators.sizing import measured_side
 from lendscope.workspace import materialize
 
 # Every word counts as also seen this many times with the overall mix of labels, which keeps rare

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.operators.mixture import lognormal_mixture
 from lendscope.operators.sketches import money_quantiles
-from lendscope.plans.amounts import spread
+from lendscope.plans.amounts import bunching, spread
 from lendscope.plans.cleaning.clean import read_clean_loans
 from lendscope.sources.tables import LoanTables
 
@@ -33,3 +33,8 @@ def amount_mixture_fit(spark: SparkSession, data_dir: str, components: int = 3)
     clean = read_clean_loans(LoanTables(spark, data_dir))
     mixture = lognormal_mixture(clean, "loan_amount", components)
     return mixture.withColumnRenamed("rows", "loan_count")
+
+
+def bunched_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the amounts at which loans pile up, beyond the usual taste for round numbers."""
+    return bunching.bunched_amounts(read_clean_loans(LoanTables(spark, data_dir)))

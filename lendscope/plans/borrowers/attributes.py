@@ -1,9 +1,10 @@
-"""Loans by the attributes of their borrowers, in every combination."""
+"""Loans by the attributes of their borrowers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.numbers import dollars_per, ratio
+from lendscope.operators.metrics import overall_avg
 from lendscope.operators.totals import TOTALS, group_totals_raw, merged_totals
 from lendscope.schemas import DEMOGRAPHICS
 from lendscope.workspace import materialize
@@ -18,10 +19,37 @@ def demographic_cube(clean: DataFrame) -> DataFrame:
     sixteen, so it is taken over the finest totals and not over the loans.
     """
     finest = materialize(group_totals_raw(clean, *ATTRIBUTES))
-    overall_avg = finest.agg(dollars_per(F.sum("loan_amount"), F.sum("loan_count"))).scalar()
-    avg_index = ratio(dollars_per("loan_amount", "loan_count"), overall_avg)
+    overall = finest.agg(dollars_per(F.sum("loan_amount"), F.sum("loan_count"))).scalar()
+    avg_index = ratio(dollars_per("loan_amount", "loan_count"), overall)
     return (
         finest.cube(*ATTRIBUTES)
         .agg(F.grouping_id().cast("int").alias("rolled_up"), *merged_totals())
         .select("rolled_up", *ATTRIBUTES, *TOTALS, avg_index.alias("avg_index"))
     )
+
+
+def like_for_like_index(clean: DataFrame) -> DataFrame:
+    """Per attribute and value: the average loan against that of businesses like theirs.
+
+    ``expected_avg`` is what the group would average if each of its loans had the average size of
+    its state and industry. An ``adjusted_index`` near 1 thus says that any gap in the plain reports
+    comes from where and in which trades the group works.
+    """
+    peers = ["industry", "state"]
+    by_attribute = clean.unpivot(
+        [*peers, "loan_amount", "jobs_retained"], list(ATTRIBUTES), "attribute", "value"
+    )
+    cells = materialize(group_totals_raw(by_attribute, *peers, "attribute", "value"))
+    loans = F.sum("loan_count")
+    actual = dollars_per(F.sum("loan_amount"), loans)
+    expected = F.sum(F.col("loan_count") * F.col("overall_avg")) / loans
+    return (
+        overall_avg(cells, by=[*peers, "attribute"])
+        .groupBy("attribute", "value")
+        .agg(
+            loans.alias("loan_count"),
+            actual.alias("group_avg"),
+            expected.alias("expected_avg"),
+            ratio(actual, expected).alias("adjusted_index"),
+        )
+    )

@@ -7,6 +7,7 @@ from lendscope.functions.text import plain_spelling
 from lendscope.operators.components import connected_components
 from lendscope.operators.profiling import category_counts
 from lendscope.operators.rows import drop_incomplete
+from lendscope.operators.sizing import measured_side
 from lendscope.operators.totals import attach_aggregates
 from lendscope.workspace import materialize
 
@@ -14,27 +15,20 @@ PLACEHOLDERS = ("", "N/A")
 
 
 def borrower_groups(large_loans: DataFrame) -> DataFrame:
-    """One row per state and borrower, with the name, size and loans of the borrower's group.
-
-    Borrowers at one address are each linked to the first of them by name. That connects them just
-    as all their pairs would, with one link each even at an agent's office that serves thousands.
-    """
+    """One row per state and borrower, with the name, size and loans of the borrower's group."""
     listings = materialize(
-        category_counts(
-            drop_incomplete(large_loans, ["state", "business_name"]),
+        drop_incomplete(large_loans, ["state", "business_name"]).select(
             "state",
             "zip",
             plain_spelling("address").alias("address"),
             plain_spelling("business_name").alias("borrower"),
         )
     ).where(_is_given("borrower"))
-    addressed = listings.where(_is_given("address") & F.isnotnull("zip"))
-    links = attach_aggregates(addressed, {"target": F.min("borrower")}, ["state", "zip", "address"])
-    components = connected_components(links.withColumnRenamed("borrower", "source"), ["state"])
+    components = connected_components(_links(listings), ["state"])
     borrowers = materialize(
-        listings.groupBy("state", "borrower")
-        .agg(F.sum("loan_count").alias("loan_count"))
-        .join(components.withColumnRenamed("node", "borrower"), ["state", "borrower"], "left")
+        category_counts(listings, "borrower", "state").join(
+            components.withColumnRenamed("node", "borrower"), ["borrower", "state"], "left"
+        )
     )
 
     linked = borrowers.where(F.isnotnull("component"))
@@ -43,9 +37,12 @@ def borrower_groups(large_loans: DataFrame) -> DataFrame:
         "group_size": F.count("*"),
         "group_loans": F.sum("loan_count"),
     }
-    alone = borrowers.where(F.isnull("component")).withColumns(
-        {"group_name": F.col("borrower"), "group_size": F.lit(1), "group_loans": F.col("loan_count")}
-    )
+    group_of_one = {
+        "group_name": F.col("borrower"),
+        "group_size": F.lit(1),
+        "group_loans": F.col("loan_count"),
+    }
+    alone = borrowers.where(F.isnull("component")).withColumns(group_of_one)
     return (
         attach_aggregates(linked, group, ["state", "component"])
         .unionByName(alone)
@@ -53,5 +50,22 @@ def borrower_groups(large_loans: DataFrame) -> DataFrame:
     )
 
 
+def _links(listings: DataFrame) -> DataFrame:
+    """Link the borrowers at each address to the first of them by name.
+
+    That connects them just as all their pairs would, with one link each even at an agent's office
+    that serves thousands.
+    """
+    place = ["address", "zip", "state"]
+    addressed = listings.where(_is_given("address") & F.isnotnull("zip"))
+    shared = (
+        addressed.groupBy(*place)
+        .agg(F.min("borrower").alias("target"), F.max("borrower").alias("last"))
+        .where(F.col("target") != F.col("last"))
+        .drop("last")
+    )
+    return addressed.withColumnRenamed("borrower", "source").join(measured_side(shared), place)
+
+
 def _is_given(col: str) -> Column:
     return ~F.col(col).isin(*PLACEHOLDERS)

@@ -12,6 +12,11 @@ def demographic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes.demographic_cube(read_clean_loans(LoanTables(spark, data_dir)))
 
 
+def like_for_like_owner_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each kind of owner's loans with those in the same states and industries."""
+    return attributes.like_for_like_index(read_clean_loans(LoanTables(spark, data_dir)))
+
+
 def borrower_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connect large borrowers that share addresses, to find groups that took many loans."""
     return groups.borrower_groups(LoanTables(spark, data_dir).read("large_loans"))

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 
 from lendscope.operators.hierarchy import Classification, attach_hierarchy
 from lendscope.operators.rows import drop_incomplete, fill_defaults
+from lendscope.operators.sizing import spread_if_small
 from lendscope.sources.stored import StoredTable
 from lendscope.sources.tables import LoanTables
 
 # Lenders flag non-profits with 'Y' and leave the field empty for everyone else.
 DEFAULTS = {"non_profit": "N"}
 
+INPUTS = ("loans", *Classification._fields)
+
 
 def required_columns(loans: DataFrame) -> list[str]:
     """The columns in which a null costs a loan its place: all that have no default."""
@@ -26,11 +29,27 @@ def clean_loans(loans: DataFrame, lookups: Classification) -> DataFrame:
     return attach_hierarchy(fill_defaults(complete, DEFAULTS), lookups)
 
 
-def read_clean_loans(tables: LoanTables) -> DataFrame:
-    """The cleaned small loans of a folder of tables, as a lazy plan."""
-    return clean_loans(tables.read("loans"), tables.classification())
+def store_clean_loans(tables: LoanTables, folder: str) -> StoredTable:
+    """Check the inputs and write their cleaned loans, noting ``rows_before`` and ``row_count``."""
+    tables.verify(INPUTS)
+    notes = {"inputs": tables.fingerprint(INPUTS)}
+    loans = tables.read("loans")
+    stored = StoredTable(tables.spark, f"{folder}/clean_loans")
+    stored.replace(
+        clean_loans(spread_if_small(loans, "state"), tables.classification()),
+        notes={**notes, "rows_before": loans.count()},
+        counted=True,
+    )
+    return stored
 
 
-def store_clean_loans(loans: DataFrame, lookups: Classification, table: StoredTable) -> None:
-    """Write the cleaned loans. The table's notes get ``rows_before``, beside its ``row_count``."""
-    table.replace(clean_loans(loans, lookups), notes={"rows_before": loans.count()}, counted=True)
+def read_clean_loans(tables: LoanTables) -> DataFrame:
+    """The cleaned small loans of a folder of tables.
+
+    Cleaning reads every column, where a report needs three. So a cleaned table that was stored in
+    the same folder is used instead, for as long as the files it was made from stay unchanged.
+    """
+    stored = StoredTable(tables.spark, f"{tables.folder}/clean_loans")
+    if stored.exists and stored.notes.get("inputs") == tables.fingerprint(INPUTS):
+        return stored.read()
+    return clean_loans(tables.read("loans"), tables.classification())

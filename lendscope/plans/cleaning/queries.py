@@ -11,11 +11,11 @@ from lendscope.workspace import output_folder
 
 
 def clean_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check the inputs, then write the cleaned loans with their row counts before and after."""
-    tables = LoanTables(spark, data_dir, verify=True)
-    cleaned = StoredTable(spark, f"{output_folder(spark, output_dir)}/clean_loans")
-    store_clean_loans(tables.read("loans"), tables.classification(), cleaned)
-    return cleaned.read()
+    """Check the inputs, then write the cleaned loans with their row counts before and after.
+
+    Give the data folder as ``output_dir`` to have the other queries read the stored table.
+    """
+    return store_clean_loans(LoanTables(spark, data_dir), output_folder(spark, output_dir)).read()
 
 
 def rejected_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

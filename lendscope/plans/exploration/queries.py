@@ -21,7 +21,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns of both loan tables with their types and how many values they hold."""
     tables = LoanTables(spark, data_dir)
     names = ("loans", "large_loans")
-    profiles = {name: profiling.column_profile(tables.read(name)) for name in names}
+    profiles = {name: profiling.column_profile(tables.read_as_stored(name)) for name in names}
     return stack_labelled(profiles, "table_name")
 
 

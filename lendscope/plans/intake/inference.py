@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions import csv_text
-from lendscope.operators.joins import measured_side
-from lendscope.sources.records import split_lines
+from lendscope.functions.columns import computed_once
+from lendscope.operators.sizing import measured_side
 
 # Each type holds every value of those before it.
 TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
@@ -25,13 +25,13 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     names = F.split("header", ",")
     content = F.col("content")
     evidence = (
-        split_lines(lines)
-        .join(headers.withColumn("width", F.size(names)), "file_name")
+        lines.join(headers.withColumn("width", F.size(names)), "file_name")
+        .withColumn("content", computed_once(csv_text.line_content("line")))
         .where((content != "") & (content != F.col("header")))
+        .withColumn("fields", computed_once(csv_text.split_fields(content)))
         .where(F.size("fields") == F.col("width"))
-        .select("file_name", F.posexplode("fields").alias("index", "field"))
-        .withColumn("value", csv_text.field_value("field"))
-        .where(F.isnotnull("value"))
+        .select("file_name", F.posexplode("fields").alias("index", "value"))
+        .where(F.col("value") != "")
         .groupBy("file_name", "index")
         .agg(F.count("*").alias("values"), F.max(_type_number(F.col("value"))).alias("widest"))
     )
@@ -52,8 +52,10 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
 
 def _type_number(value: Column) -> Column:
     """The place in ``TYPES_BY_WIDTH`` of the narrowest type that holds a value."""
+    # Most text starts with a letter, which a comparison tells far more cheaply than the pattern.
+    is_text = (value >= "A") | ~csv_text.matches(value, csv_text.DECIMAL_NUMBER)
     return (
-        F.when(~csv_text.matches(value, csv_text.DECIMAL_NUMBER), TYPES_BY_WIDTH.index("string"))
+        F.when(is_text, TYPES_BY_WIDTH.index("string"))
         .when(value.contains("."), TYPES_BY_WIDTH.index("double"))
         .when(F.isnotnull(value.try_cast("int")), TYPES_BY_WIDTH.index("int"))
         .when(F.isnotnull(value.try_cast("bigint")), TYPES_BY_WIDTH.index("bigint"))

@@ -57,14 +57,14 @@ def impute_jobs_retained(loans: DataFrame) -> DataFrame:
 
 
 def predict_missing_sector(large_loans: DataFrame, sector_codes: DataFrame) -> DataFrame:
-    """Predict the sector from the borrower's name, where the code gives none and for the holdout."""
+    """Predict the sector from the name, where the code gives none and for the holdout."""
     named = add_code_levels(large_loans.where(F.isnotnull("business_name")))
     loans = join_sector(named, sector_codes, "left").withColumns(
         {"role": _role(is_missing=F.isnull("sector")), "name": plain_spelling("business_name")}
     )
     is_example = F.col("role") == TRAINING
-    predicted = classify_by_words(loans.where(~is_example), loans.where(is_example), "name", "sector")
-    return predicted.select(
+    examples, others = loans.where(is_example), loans.where(~is_example)
+    return classify_by_words(others, examples, "name", "sector").select(
         "role",
         "business_name",
         "state",

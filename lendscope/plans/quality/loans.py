@@ -16,7 +16,7 @@ from lendscope.workspace import materialize
 
 
 def repeated_loans(loans: DataFrame) -> DataFrame:
-    """The rows that occur more than once, with their ``copies`` and the dollars of the extra ones."""
+    """The rows that occur more than once, with their ``copies`` and the surplus dollars."""
     surplus = (F.col("loan_amount") * (F.col("copies") - 1)).cast(MONEY_TOTAL)
     return (
         category_counts(loans, *loans.columns, name="copies")

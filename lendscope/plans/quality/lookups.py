@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.numbers import or_zero
 from lendscope.operators.hierarchy import LEVEL_CODES, Classification, add_code_levels
-from lendscope.operators.rows import select_as, stack_labelled
+from lendscope.operators.rows import select_as, slice_by, stack_labelled
 from lendscope.operators.totals import totals_by_each
 from lendscope.schemas import MONEY_TOTAL
 
@@ -51,7 +51,7 @@ def lookup_consistency(lookups: Classification, counts: Mapping[str, DataFrame])
         "level",
     )
     coded = codes.where(F.isnotnull("name")).select("level", "name")
-    counted = _stacked_counts({level: counts[level] for level in LEVEL_CODES}).select("level", "name")
+    counted = slice_by(_stacked_counts(counts), "level", LEVEL_CODES).select("level", "name")
     findings = {
         "no_parent": _orphans(lookups),
         "no_name": codes.where(F.isnull("name")).select("level", "code"),

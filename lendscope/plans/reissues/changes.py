@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import record
 from lendscope.functions.numbers import money_sum
-from lendscope.operators.joins import join_null_safe, measured_side
+from lendscope.operators.joins import join_null_safe
 from lendscope.operators.pairing import pair_off
 from lendscope.operators.rows import union_shards
+from lendscope.operators.sizing import measured_side
 from lendscope.schemas import LOANS
 
 RELEASE = ("state", "released_on", "previous_on")

@@ -37,7 +37,7 @@ class IndustryTotals:
             self.refresh(release, released_on)
 
     def refresh(self, release: DataFrame, released_on: date) -> None:
-        """Add the edition of one release date from that day's state files; a repeat does nothing."""
+        """Add one date's edition from that day's state files; a repeat does nothing."""
         merged, day = self._table.notes["releases"], released_on.isoformat()
         if day in merged:
             return

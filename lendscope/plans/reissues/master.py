@@ -6,17 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.operators.sizing import spread_if_small
 from lendscope.schemas import LOANS
 from lendscope.sources.by_state import state_key
 from lendscope.sources.stored import StoredTable
 
-MASTER_COLUMNS = (*LOANS.names, "released_on")
-
 
 def create_master(master: StoredTable, loans: DataFrame) -> None:
     """Store the first delivery by state, with a null ``released_on``, unless that is done."""
     if not master.exists:
-        first = loans.withColumn("released_on", F.lit(None).cast("date")).select(*MASTER_COLUMNS)
+        no_release = F.lit(None).cast("date").alias("released_on")
+        first = spread_if_small(loans, "state").select(*LOANS.names, no_release)
         master.replace(first, {"state_key": state_key()}, notes={"in_force": {}})
 
 
@@ -36,7 +36,7 @@ def _apply_release(
     if outdated:
         rows = reissues.where((F.col("released_on") == released_on) & state_key().isin(outdated))
         master.replace_partitions(
-            rows.select(*MASTER_COLUMNS),
+            rows.select(*LOANS.names, "released_on"),
             {"state_key": state_key()},
             notes={"in_force": {**in_force, **dict.fromkeys(outdated, day)}},
         )

@@ -1,4 +1,4 @@
-"""How much money reached each state and zip, and how soon."""
+"""How much money reached each state, city and zip, and how soon."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +8,8 @@ from lendscope.functions.dates import approval_date
 from lendscope.functions.numbers import money_sum, or_zero, ratio
 from lendscope.functions.text import code_prefix
 from lendscope.operators import metrics
-from lendscope.operators.joins import broadcast_if_small
-from lendscope.operators.totals import TOTALS, group_totals_raw, loan_totals
+from lendscope.operators.sizing import broadcast_if_small
+from lendscope.operators.totals import TOTALS, group_totals_raw, loan_totals, merged_totals
 from lendscope.schemas import BAND_EDGES, MONEY, MONEY_TOTAL
 from lendscope.workspace import materialize
 
@@ -88,7 +88,7 @@ def zip_report(clean: DataFrame) -> DataFrame:
     by_lender = {name: F.when(F.isnotnull("lender"), F.col(name)) for name in TOTALS}
     loan_count = F.sum(by_lender["loan_count"])
     concentration = F.sum(F.pow(by_lender["loan_count"], 2)) / F.pow(loan_count, 2)
-    zips = materialize(
+    zips = (
         parts.agg(*loan_totals())
         .groupBy(*place)
         .agg(
@@ -101,8 +101,30 @@ def zip_report(clean: DataFrame) -> DataFrame:
             concentration.alias("lender_concentration"),
         )
     )
-    indexed = metrics.avg_index(metrics.group_avg(metrics.overall_avg(zips, by=["state"])))
-    return indexed.select(*zips.columns, F.col("avg_index").alias("state_index"))
+    return _with_state_index(zips)
+
+
+def city_report(clean: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Per state and city: totals and average loan, with each loan under its usual spelling.
+
+    ``spellings`` gives the ``usual_city`` of every state, zip and city as written.
+    ``respelled_count`` is the number of loans that it moved.
+    """
+    place = ["zip", "state", "city"]
+    respelled = F.when(F.col("city") != F.col("usual_city"), F.col("loan_count")).otherwise(0)
+    cities = (
+        group_totals_raw(clean, *place)
+        .join(spellings.select(*place, "usual_city"), place)
+        .groupBy("state", "usual_city")
+        .agg(*merged_totals(), F.sum(respelled).alias("respelled_count"))
+    )
+    return _with_state_index(cities.withColumnRenamed("usual_city", "city"))
+
+
+def _with_state_index(places: DataFrame) -> DataFrame:
+    with_state_avg = metrics.overall_avg(materialize(places), by=["state"])
+    indexed = metrics.avg_index(metrics.group_avg(with_state_avg))
+    return indexed.select(*places.columns, F.col("avg_index").alias("state_index"))
 
 
 def _band_edge(band: Column, side: int) -> Column:

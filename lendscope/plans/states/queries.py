@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.operators.sampling import DEFAULT_SEED, bootstrap_mean
 from lendscope.plans.cleaning.clean import read_clean_loans
+from lendscope.plans.quality.loans import unify_city_spellings
 from lendscope.plans.reports.queries import state_report
 from lendscope.plans.states import funding, industry_mix, rates
 from lendscope.sources.tables import LoanTables
@@ -88,3 +89,9 @@ def approval_pace_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def zip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise lending in every zip, for maps."""
     return funding.zip_report(read_clean_loans(LoanTables(spark, data_dir)))
+
+
+def city_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise lending in every city, counting misspelled names under the usual one."""
+    tables = LoanTables(spark, data_dir)
+    return funding.city_report(read_clean_loans(tables), unify_city_spellings(tables.read("loans")))

@@ -26,6 +26,11 @@ def layout(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def all_text(schema: StructType) -> StructType:
+    """The same columns, all as text."""
+    return layout(**dict.fromkeys(schema.names, TEXT))
+
+
 _LOAN_DETAILS = {
     "city": TEXT,
     "state": TEXT,

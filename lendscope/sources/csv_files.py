@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendscope.functions.csv_text import BYTE_ORDER_MARK
-from lendscope.operators.joins import measured_side
 from lendscope.operators.rows import exclude_groups
 from lendscope.operators.running import running_totals
-from lendscope.schemas import LARGE_LOANS, LOANS, TEXT, layout
+from lendscope.operators.sizing import measured_side
+from lendscope.schemas import LARGE_LOANS, LOANS, all_text
 from lendscope.sources.folders import Folder, escape_glob
 
 # RFC 4180 doubles a quote inside a field, where Spark's default is a backslash.
@@ -56,7 +56,7 @@ def scan_shards(
     first_header: str = "LoanAmount",
 ) -> DataFrame:
     """Read state files as one table, also if concatenating them has left headers among the rows."""
-    as_text = scan_csv(spark, paths, layout(**dict.fromkeys(schema.names, TEXT)))
+    as_text = scan_csv(spark, paths, all_text(schema))
     rows = exclude_groups(as_text, schema.names[0], [first_header, BYTE_ORDER_MARK + first_header])
     return rows.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
 from lendscope.functions import csv_text
-from lendscope.functions.columns import all_of, named
+from lendscope.functions.columns import all_of, computed_once, named
 from lendscope.schemas import FILE_LINES, LARGE_LOANS, LOANS, MONEY
 
 BLANK, HEADER, GOOD, BAD = LINE_KINDS = ("blank", "header", "good", "bad")
@@ -18,15 +18,6 @@ NUMBER_FORMATS = {
 }
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``content`` and its still quoted ``fields``, null if badly quoted."""
-    # Exploding a one-element array stops Spark from inlining, and so repeating, the costly
-    # expression in every filter and column that uses it.
-    content = F.explode(F.array(csv_text.line_content("line")))
-    fields = F.explode(F.array(csv_text.split_fields("content")))
-    return lines.withColumn("content", content).withColumn("fields", fields)
-
-
 def parse_lines(lines: DataFrame, schema: StructType, is_header: Column) -> DataFrame:
     """Add each line's ``kind`` and the columns of ``schema``, which hold only for good lines.
 
@@ -36,19 +27,23 @@ def parse_lines(lines: DataFrame, schema: StructType, is_header: Column) -> Data
     """
     values, checks = {}, [F.size("fields") == len(schema)]
     for position, field in enumerate(schema):
-        text = csv_text.field_value(F.get("fields", position))
-        values[field.name] = text
+        text = F.get("fields", position)
+        values[field.name] = value = text.try_cast(field.dataType)
         if field.dataType in NUMBER_FORMATS:
-            values[field.name] = number = text.try_cast(field.dataType)
             well_written = csv_text.matches(text, NUMBER_FORMATS[field.dataType])
-            checks.append(text.isNull() | (well_written & number.isNotNull()))
+            checks.append(text.isNull() | (well_written & value.isNotNull()))
     kind = (
         F.when(F.col("content") == "", BLANK)
         .when(is_header, HEADER)
         .when(all_of(checks), GOOD)
         .otherwise(BAD)
     )
-    return split_lines(lines).select(*FILE_LINES.names, kind.alias("kind"), *named(values))
+    return (
+        lines.withColumn("content", computed_once(csv_text.line_content("line")))
+        .withColumn("fields", computed_once(csv_text.field_values("content")))
+        .withColumn("kind", computed_once(kind))
+        .select(*FILE_LINES.names, "kind", *named(values))
+    )
 
 
 def parse_state_files(lines: DataFrame) -> DataFrame:

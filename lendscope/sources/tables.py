@@ -1,41 +1,61 @@
-"""The folder of Parquet tables that the queries read."""
+"""The folder of tables that the queries read."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.operators.hierarchy import Classification
-from lendscope.schemas import COUNT_TABLES, TABLES, check_schema
-from lendscope.sources.csv_files import read_lines
+from lendscope.operators.sizing import spread_if_small
+from lendscope.schemas import COUNT_TABLES, LOOKUPS, TABLES, check_schema
+from lendscope.sources import csv_files
+from lendscope.sources.folders import Folder
+
+# The tables that may be given as CSV, each with its reader.
+CSV_READERS = {
+    "loans": csv_files.scan_shards,
+    "large_loans": csv_files.scan_large_loans,
+    **dict.fromkeys(LOOKUPS, csv_files.scan_lookup),
+}
 
 
-@dataclass(frozen=True)
 class LoanTables:
-    """Opens ``<folder>/<table>.parquet``, which may be one file or a folder of files.
+    """Opens ``<folder>/<table>.parquet``, or else ``<table>.csv``; each a file or a folder."""
 
-    Tables are read with their declared schemas, which spares a job per table. With ``verify``
-    the stored schema is fetched and checked against the declared one instead.
-    """
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = str(folder)
 
-    spark: SparkSession
-    folder: str
-    verify: bool = False
+    def read(self, name: str) -> DataFrame:
+        """Open a table with its declared schema, which spares the job of fetching its own."""
+        if name in self._csv_tables:
+            return CSV_READERS[name](self.spark, self._path(name), TABLES[name])
+        return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
 
-    def path(self, name: str) -> str:
-        """Where a table lies."""
-        return f"{self.folder}/{name}.parquet"
+    def read_as_stored(self, name: str) -> DataFrame:
+        """Open a table with the schema stored in it. CSV has none, and gets the declared one."""
+        if name in self._csv_tables:
+            return self.read(name)
+        return self.spark.read.parquet(self._path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """Open a table by name."""
-        if not self.verify:
-            return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
-        table = self.spark.read.parquet(self.path(name))
-        check_schema(table, TABLES[name], name)
-        return table
+    def verify(self, names: Iterable[str]) -> None:
+        """Raise ``SchemaMismatch`` if any of the tables departs from its declared schema."""
+        for name in names:
+            check_schema(self.read_as_stored(name), TABLES[name], name)
+
+    def fingerprint(self, names: Iterable[str]) -> int:
+        """A number that changes whenever the tables' files do. Only their listing is read."""
+        files = self.spark.read.load(
+            [self._path(name) for name in names], format="binaryFile", recursiveFileLookup=True
+        )
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
     def file_lines(self, name: str, csv_dir: str | None, pattern: str) -> DataFrame:
         """Delivered lines: those of the matching files in ``csv_dir``, or else the named table."""
-        return read_lines(self.spark, csv_dir, pattern) if csv_dir else self.read(name)
+        if csv_dir:
+            return csv_files.read_lines(self.spark, csv_dir, pattern)
+        return spread_if_small(self.read(name), "file_name")
 
     def classification(self) -> Classification:
         """The three code tables of the industry hierarchy."""
@@ -48,3 +68,12 @@ class LoanTables:
     def all_business_counts(self) -> dict[str, DataFrame]:
         """The four tables of business counts, keyed by the column they count by."""
         return {level: self.business_counts(level) for level in COUNT_TABLES}
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.{'csv' if name in self._csv_tables else 'parquet'}"
+
+    @cached_property
+    def _csv_tables(self) -> set[str]:
+        folder = Folder(self.spark, self.folder)
+        found = {name.removesuffix(".csv") for name in folder.find("*.csv")}
+        return {name for name in found & set(CSV_READERS) if not folder.find(f"{name}.parquet")}

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lendscope.functions.numbers import money_sum
 from lendscope.operators.hierarchy import Classification
+from lendscope.operators.sizing import spread_if_small
 from lendscope.plans.cleaning.clean import clean_loans
 from lendscope.plans.intake.deliveries import Delivery
 from lendscope.schemas import CLEAN_LOANS
@@ -31,9 +32,9 @@ def file_intake(lines: DataFrame, folder: str) -> DataStreamWriter:
     the replay.
     """
 
-    def take_in(parsed: DataFrame, batch_id: int) -> None:
-        spark = parsed.sparkSession
-        parsed.persist()
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = parse_state_files(spread_if_small(batch, "file_name")).persist()
         try:
             delivery = intake_delivery(spark, folder)
             if not has_batch(delivery.table, batch_id):
@@ -43,7 +44,7 @@ def file_intake(lines: DataFrame, folder: str) -> DataStreamWriter:
         finally:
             parsed.unpersist()
 
-    return resumable(parse_state_files(lines), folder).foreachBatch(take_in)
+    return resumable(lines, folder).foreachBatch(take_in)
 
 
 def clean_arrivals(loans: DataFrame, lookups: Classification, folder: str) -> DataStreamWriter:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lendscope.functions.dates import approval_date, week_start
 from lendscope.operators.hierarchy import Classification
-from lendscope.operators.joins import broadcast_if_small
+from lendscope.operators.sizing import broadcast_if_small
 from lendscope.operators.totals import TOTALS, group_totals_raw, merged_totals
 from lendscope.plans.cleaning.clean import clean_loans
 from lendscope.plans.reports.builders import compare_with_businesses
@@ -37,7 +37,8 @@ def state_report(
         report = compare_with_businesses(materialize(totals), "state", state_counts)
         stored_totals(totals.sparkSession, folder).replace(report)
 
-    listed = clean_loans(loans, lookups).join(broadcast_if_small(state_counts), "state", "left_semi")
+    clean = clean_loans(loans, lookups)
+    listed = clean.join(broadcast_if_small(state_counts), "state", "left_semi")
     writer = resumable(group_totals_raw(listed, "state"), folder)
     return writer.outputMode("complete").foreachBatch(publish)
 

@@ -105,6 +105,7 @@ def _loan_lines() -> list[tuple]:
         *(loan_line(amount) for amount in [*amounts, "9" * 16, "9" * 17]),
         *(loan_line(jobs_retained=number) for number in [*jobs, "0" * 30 + "1"]),
         *(loan_line(city=city) for city in [*cities, '"' + 'x""' * 20_000 + '"']),
+        *(loan_line(city=city) for city in ('"\0"', "a\uffffb", BOM)),
         *(loan_line(state=state) for state in ("", "aa", "AA ", "a/b=%", "É" * 300)),
         *(loan_line() + tail for tail in (",", "\r", "\r\r", STATE_FILE_HEADER)),
         *(BOM + loan_line(), BOM + BOM + loan_line(), loan_line()[:30], "," * 13),
@@ -134,7 +135,7 @@ def _lookup_lines() -> list[tuple]:
     return numbered(
         {
             "sector_codes.csv": ["31,Header\r", "31,Making\r", '72,"Food, Drink"\r', "72,", "09,A"],
-            "industry_codes.csv": ["h", "722512,Named", "1,First", "1,Last", ",No Key", '"",x', "2"],
+            "industry_codes.csv": ["h", "722512,Named", "1,First", "1,Last", ",None", '"",x', "2"],
             "state_counts.csv": ["h,h", "AA,010", "BB,n/a", 'CC,"1,250"', 'DD,"7"', "EE,-1", "FF,"],
             "industry_counts.csv": ["h,h", "Pet Feed,4", f"A,{'9' * 18}", f"B,{'9' * 19}", "C,1,2"],
             "extra/other_counts.csv": ["h,h", "", BOM + "k,1"],

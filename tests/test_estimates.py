@@ -50,7 +50,7 @@ def test_rake_business_counts(spark, data_dir):
 def test_state_industry_effects(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     loans = tuples(expected("clean_loans", data_dir).select(["state", "industry", "loan_amount"]))
-    effects = brute_force.effects([(s, i, math.log(amount)) for s, i, amount in loans if amount > 0])
+    effects = brute_force.effects([(s, i, math.log(a)) for s, i, a in loans if a > 0])
     wanted = [(*level, math.exp(effect)) for *level, effect in effects]
     assert_same_rows(QUERIES["state_industry_effects"](spark, data_dir), wanted)
 
@@ -100,7 +100,8 @@ def test_approx_leading_lenders(spark, data_dir):
 
 def test_scatter_sample(spark, data_dir):
     points, drawn = defaultdict(list), defaultdict(list)
-    for state, *point in tuples(duck(data_dir, "SELECT state, loan_amount, jobs_retained FROM loans")):
+    loans = duck(data_dir, "SELECT state, loan_amount, jobs_retained FROM loans")
+    for state, *point in tuples(loans):
         if None not in (state, *point):
             points[state].append(tuple(point))
     for row in QUERIES["scatter_sample"](spark, data_dir).collect():
@@ -231,12 +232,12 @@ def test_every_cleaned_loan_gets_a_finite_score(spark, data_dir):
 
 
 def test_ordinary_values_in_odd_combinations_score_highest(spark, tmp_path):
-    diner = {"naics_code": "722511", "business_type": "Sole", "lender": "Corner", "jobs_retained": 1}
-    forge = {"naics_code": "332111", "business_type": "Firm", "lender": "Steel", "jobs_retained": 25}
+    diner = {"naics_code": "722511", "business_type": "Sole", "lender": "Cafe", "jobs_retained": 1}
+    forge = {"naics_code": "332111", "business_type": "Firm", "lender": "Iron", "jobs_retained": 25}
     planted = [
         loan(5_000, **{**diner, "jobs_retained": 25}, zip="jobs"),
         loan(5_000, **{**diner, "business_type": "Firm"}, zip="business_type"),
-        loan(5_000, **{**diner, "lender": "Steel"}, zip="lender"),
+        loan(5_000, **{**diner, "lender": "Iron"}, zip="lender"),
         loan(120_000, **diner, zip="amount"),
     ]
     usual = [loan(5_000, **diner), loan(120_000, **forge)] * 300

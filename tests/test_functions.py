@@ -66,7 +66,7 @@ def test_division_by_zero_is_null(apply):
 
 def test_equal_averages_tie_exactly(frame):
     rows = [(Decimal("100.10") * count, count) for count in range(1, 200)]
-    averages = frame(rows, "amount decimal(28,2), n bigint").select(numbers.dollars_per("amount", "n"))
+    averages = frame(rows, "x decimal(28,2), n bigint").select(numbers.dollars_per("x", "n"))
     assert {row[0] for row in averages.collect()} == {100.1}
 
 
@@ -109,5 +109,4 @@ def test_splitting_accepts_exactly_the_lines_a_writer_can_produce(apply):
         return None
 
     lines = ["".join(chars) for length in range(1, 8) for chars in product('a,"', repeat=length)]
-    values = F.transform(csv_text.split_fields("x"), csv_text.field_value)
-    assert apply(values, lines, "string") == [could_be_written(line) for line in lines]
+    assert apply(csv_text.field_values("x"), lines, "string") == list(map(could_be_written, lines))

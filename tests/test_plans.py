@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.catalog import all_queries
-from lendscope.operators import joins
+from lendscope.operators import sizing
 from lendscope.operators.ranking import top_k
 from lendscope.plans.cleaning.clean import read_clean_loans
 from lendscope.sources.records import good_records, parse_state_files
@@ -73,16 +73,24 @@ def test_top_k_is_cut_before_the_shuffle(spark, plan_of):
 def test_a_side_is_broadcast_only_while_it_is_small(unaided, plan_of):
     def joined(rows):
         side = unaided.range(rows).withColumn("text", F.repeat(F.lit("x"), 2**20))
-        return plan_of(unaided.range(10).join(joins.measured_side(side), "id"))
+        return plan_of(unaided.range(10).join(sizing.measured_side(side), "id"))
 
     assert "BroadcastHashJoin" in joined(2)
     assert "BroadcastHashJoin" not in joined(40)
 
 
+def test_only_a_small_input_is_spread(spark, sample_dir, monkeypatch, plan_of):
+    loans = LoanTables(spark, sample_dir).read("loans")
+    monkeypatch.setattr(sizing, "SMALLEST_PIECE_BYTES", 1000)
+    assert "Exchange" in plan_of(sizing.spread_if_small(loans, "state"))
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 10_000)
+    assert "Exchange" not in plan_of(sizing.spread_if_small(loans, "state"))
+
+
 @pytest.mark.parametrize("name", ["state_report", "amount_histograms", "reissue_changes"])
-def test_results_hold_when_nothing_can_be_broadcast(unaided, awkward_dir, monkeypatch, plan_of, name):
-    monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", -1)
-    monkeypatch.setattr(joins, "BROADCAST_ROW_BYTES", -1)
+def test_results_hold_without_any_broadcast(unaided, awkward_dir, monkeypatch, plan_of, name):
+    monkeypatch.setattr(sizing, "BROADCAST_FILE_BYTES", -1)
+    monkeypatch.setattr(sizing, "BROADCAST_ROW_BYTES", -1)
     result = QUERIES[name](unaided, awkward_dir)
     assert "Broadcast" not in plan_of(result)
     assert_matches_sql(result, name, awkward_dir)

@@ -50,7 +50,8 @@ def test_each_level_drops_its_own_unknown_codes(frame):
     loans = hierarchy.add_code_levels(frame(codes, "naics_code string"))
     sectors = frame([("72", "Food")], "sector_code string, sector string")
     groups = frame([("7225", "Eateries")], "group_code string, industry_group string")
-    industries = frame([("722511", "Diners"), ("722512", None)], "naics_code string, industry string")
+    names = [("722511", "Diners"), ("722512", None)]
+    industries = frame(names, "naics_code string, industry string")
     assert hierarchy.join_sector(loans, sectors).count() == 4
     assert hierarchy.join_industry_group(loans, groups).count() == 3
     assert hierarchy.join_industry(loans, industries).count() == 1
@@ -96,10 +97,11 @@ def test_equal_values_equal_their_mean(frame):
 
 
 def test_rankings_break_ties_by_key_and_put_nulls_last(frame):
-    table = frame([("c", 2.0), ("b", 2.0), ("n", None), ("d", 1.0), ("a", 1.0)], "k string, x double")
+    table = frame([("c", 2), ("b", 2), ("n", None), ("d", 1), ("a", 1)], "k string, x int")
     assert tuples(ranking.top_k(table, "x", "k", 3).drop("x")) == [("b", 1), ("c", 2), ("a", 3)]
     assert tuples(ranking.bottom_k(table, "x", "k", 3).drop("x")) == [("a", 1), ("d", 2), ("b", 3)]
-    assert [row.k for row in ranking.sort_by_metric(table.dropna(), "x", "k").collect()] == [*"adbc"]
+    ascending = ranking.sort_by_metric(table.dropna(), "x", "k")
+    assert tuples(ascending) == [("a", 1), ("d", 1), ("b", 2), ("c", 2)]
 
 
 def test_coverage_is_of_the_total_before_the_cut(frame):

@@ -1,14 +1,25 @@
 """The study on eight loans whose results can be checked by hand, and the command line."""
 
+import csv
+
 import pytest
 
 from lendscope import cli
 from lendscope.catalog import all_queries
+from lendscope.plans.amounts.queries import bunched_amounts
 from lendscope.plans.cleaning.queries import cleaning_funnel
 from lendscope.plans.reports import queries as reports
 from lendscope.plans.reports.builders import REPORT_NAMES
 from lendscope.schemas import CLEAN_LOANS
-from tests.support import assert_same_rows, loan, tuples, write_tables
+from tests.support import (
+    LOOKUP_ROWS,
+    STATE_FILE_HEADER,
+    assert_same_rows,
+    loan,
+    loan_line,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +36,8 @@ def eight_loans(tmp_path_factory):
 
 
 def test_each_stage_of_cleaning_loses_one_loan(spark, eight_loans):
-    assert [row.rows_left for row in cleaning_funnel(spark, eight_loans).collect()] == [8, 7, 6, 5, 4]
+    stages = cleaning_funnel(spark, eight_loans).collect()
+    assert [stage.rows_left for stage in stages] == [8, 7, 6, 5, 4]
 
 
 def test_the_overall_average_pools_the_listed_groups_only(spark, eight_loans):
@@ -36,7 +48,7 @@ def test_the_overall_average_pools_the_listed_groups_only(spark, eight_loans):
             ("BB", 1, 4, 0.08, 0.008, 0.1, 0.25, 40_000.0, 80_000.0, 40_000.0, 2.0),
         ],
     )
-    sectors = reports.sector_report(spark, eight_loans).select("sector", "loan_count", "overall_avg")
+    sectors = reports.sector_report(spark, eight_loans)["sector", "loan_count", "overall_avg"]
     assert tuples(sectors) == [("Food", 2, 35_000), ("Making", 2, 35_000)]
 
 
@@ -48,6 +60,20 @@ def test_reports_come_in_order(spark, awkward_dir, key, name):
     assert values == sorted(values)
 
 
+def test_a_report_straight_from_concatenated_csv_files(spark, tmp_path):
+    lines = [STATE_FILE_HEADER, loan_line("100"), STATE_FILE_HEADER, loan_line("300", state="BB")]
+    (tmp_path / "loans.csv").write_text("\n".join(lines))
+    for name, rows in LOOKUP_ROWS.items():
+        with open(tmp_path / f"{name}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([("Key", "Value"), *rows])
+    report = reports.state_report(spark, str(tmp_path))["state", "funded_rate", "avg_index"]
+    assert tuples(report) == [("AA", 0.1, 0.5), ("BB", 0.25, 1.5)]
+
+
+def test_the_sample_has_one_bunched_amount(spark, sample_dir):
+    assert [row.amount for row in bunched_amounts(spark, sample_dir).collect()] == [21_500]
+
+
 def test_own_sql_sees_all_cleaned_columns(spark, eight_loans):
     result = reports.sql_over_clean_loans(spark, eight_loans, "SELECT * FROM mine", view="mine")
     assert (result.columns, result.count()) == (CLEAN_LOANS.names, 4)

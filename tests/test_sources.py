@@ -48,7 +48,7 @@ def test_any_text_survives_an_export(frame, tmp_path):
 
 
 def test_concatenated_shards_lose_their_headers_but_no_loans(spark, tmp_path):
-    lines = [STATE_FILE_HEADER, loan_line(), STATE_FILE_HEADER, BOM + STATE_FILE_HEADER, loan_line()]
+    lines = [STATE_FILE_HEADER, loan_line()] * 2 + [BOM + STATE_FILE_HEADER]
     (tmp_path / "joined.csv").write_text("\n".join(lines))
     (tmp_path / "single.csv").write_text("\n".join([STATE_FILE_HEADER, loan_line("")]))
     shards = csv_files.scan_shards(spark, [str(path) for path in tmp_path.iterdir()])
@@ -75,7 +75,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 def test_a_table_of_the_wrong_layout_is_refused(spark, frame, tmp_path):
     frame([(31,)], "sector_code int").write.parquet(str(tmp_path / "sector_codes.parquet"))
     with pytest.raises(SchemaMismatch, match="sector_code should be string, but is int.*missing"):
-        LoanTables(spark, str(tmp_path), verify=True).read("sector_codes")
+        LoanTables(spark, str(tmp_path)).verify(["sector_codes"])
 
 
 class TestStoredTable:

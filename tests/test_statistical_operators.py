@@ -73,7 +73,8 @@ def test_density_curve_spans_the_extreme_quantiles(frame):
 
 
 def test_equal_or_single_values_have_no_outliers_and_no_curve(frame):
-    table = frame([("equal", 0.1)] * 1001 + [("single", 0.123)], "g string, x double").repartition(7)
+    values = [("equal", 0.1)] * 1001 + [("single", 0.123)]
+    table = frame(values, "g string, x double").repartition(7)
     scored = normal_model.normal_outliers(table, "x", by=["g"])
     assert_same_rows(
         scored.select("g", "sd", "z", "density", "upper_tail_pct", "is_outlier").distinct(),
@@ -205,5 +206,5 @@ def test_frequent_values_survive_a_flood_of_rare_ones(spark):
     table = spark.range(200_000, numPartitions=5).select(
         F.lit("g").alias("g"), value.otherwise(row.cast("string")).alias("v")
     )
-    found = {row.v: row.estimate for row in sketches.frequent_values(table, "v", 0.01, ["g"]).collect()}
+    found = dict(tuples(sketches.frequent_values(table, "v", 0.01, ["g"])["v", "estimate"]))
     assert found == {"early": pytest.approx(2000, abs=500), "late": pytest.approx(2000, abs=500)}

@@ -6,13 +6,15 @@ from decimal import Decimal
 import pytest
 
 from lendscope.plans.cleaning import queries as cleaning
+from lendscope.plans.cleaning.clean import INPUTS
 from lendscope.plans.intake import queries as intake
 from lendscope.plans.intake.deliveries import Delivery
 from lendscope.plans.reissues import queries as reissues
 from lendscope.plans.reports.builders import REPORT_NAMES
-from lendscope.plans.reports.queries import run_loan_study
+from lendscope.plans.reports.queries import run_loan_study, state_report
 from lendscope.schemas import LOOKUPS
 from lendscope.sources.stored import StoredTable
+from lendscope.sources.tables import LoanTables
 from tests.awkward import AUGUST, JULY, SEPTEMBER, awkward_tables
 from tests.support import (
     STATE_FILE_HEADER,
@@ -44,6 +46,7 @@ def test_cleaning_records_its_row_counts(spark, awkward_dir, out):
     clean = cleaning.clean_loans(spark, awkward_dir, out)
     rejected = cleaning.rejected_loans(spark, awkward_dir, out)
     assert StoredTable(spark, f"{out}/clean_loans").notes == {
+        "inputs": LoanTables(spark, awkward_dir).fingerprint(INPUTS),
         "rows_before": clean.count() + rejected.count(),
         "row_count": clean.count(),
     }
@@ -51,6 +54,17 @@ def test_cleaning_records_its_row_counts(spark, awkward_dir, out):
     assert_same_rows(one_reason, rejected.where("reason = 'unknown_group'"))
 
 
+def test_reports_reuse_the_cleaned_table_until_its_inputs_change(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **awkward_tables())
+    stored = cleaning.clean_loans(spark, data_dir, output_dir=data_dir)
+    report = state_report(spark, data_dir)
+    assert set(stored.inputFiles()) < set(report.inputFiles())
+    assert_matches_sql(report, "state_report", data_dir)
+
+    write_tables(tmp_path, loans=[loan()])
+    assert [row.loan_count for row in state_report(spark, data_dir).collect()] == [1]
+
+
 def test_merging_twice_gives_one_master_table_and_one_quarantine(spark, tmp_path, out):
     files = {
         "small/AA-001.csv": [STATE_FILE_HEADER, loan_line(), "", loan_line("ten") + "\r"],
@@ -98,7 +112,7 @@ def test_merging_an_edition_again_changes_nothing(spark, awkward_dir, out):
         assert len(set(keys)) == len(keys) > 0
 
 
-def test_a_stopped_study_from_csv_files_is_finished_by_a_second_run(spark, sample_dir, tmp_path, out):
+def test_a_second_run_finishes_a_stopped_study_of_csv_files(spark, sample_dir, tmp_path, out):
     files = defaultdict(list)
     for name, _, line in sorted(tuples(spark.read.parquet(f"{sample_dir}/loan_lines.parquet"))):
         files[tmp_path / "csv" / name].append(line)
@@ -123,7 +137,7 @@ def test_a_stopped_study_from_csv_files_is_finished_by_a_second_run(spark, sampl
 
 
 @pytest.mark.parametrize("days", [(JULY, AUGUST, SEPTEMBER), (SEPTEMBER, JULY, AUGUST, JULY)])
-def test_releases_apply_in_any_order_and_spare_other_states(spark, awkward_dir, tmp_path, out, days):
+def test_releases_in_any_order_spare_other_states(spark, awkward_dir, tmp_path, out, days):
     folders_of_cc = set()
     for number, day in enumerate(days):
         data_dir = with_releases(tmp_path / str(number), [day])
@@ -161,8 +175,8 @@ def test_corrections_are_told_from_withdrawals_and_late_reports(spark, tmp_path)
     first += [loan(500, zip=None)] * 3
     july = [loan(1), loan(100, jobs_retained=5), loan(110), loan(7, lender="New")]
     july += [loan(500, zip=None)] + [loan(400, zip=None, jobs_retained=1)] * 2
-    august = july[1:]
-    releases = [{"released_on": d, **r} for d, rows in ((JULY, july), (AUGUST, august)) for r in rows]
+    releases = [{"released_on": JULY, **row} for row in july]
+    releases += [{"released_on": AUGUST, **row} for row in july[1:]]
     data_dir = write_tables(tmp_path, loans=first, loan_reissues=releases)
     changes = reissues.match_corrected_loans(spark, data_dir)
     assert_same_rows(
