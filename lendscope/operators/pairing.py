@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.operators.running import running_totals
-from lendscope.workspace import TASK_ROWS
+from lendscope.workspace import TASK_ROWS, materialize
 
 SIDES = ("removed", "added")
 
@@ -34,7 +34,9 @@ def pair_off(
     """
     # Sorts compare their first key fastest, so a digest of the block leads its many columns.
     digested = changes.withColumn("digest", F.xxhash64(*block))
-    placed = running_totals(digested, SIDES, values, ["digest", *block], task_rows=task_rows)
+    placed = materialize(
+        running_totals(digested, SIDES, values, ["digest", *block], task_rows=task_rows)
+    )
     rest = placed.withColumns({side: F.col(side) - _linked(side) for side in SIDES})
 
     removed, added = (_queue(placed, side, block, values) for side in SIDES)

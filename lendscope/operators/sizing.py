@@ -20,6 +20,7 @@ BROADCAST_ROW_BYTES = 32 * 2**20
 # Files up to this size are spread over the cores, in pieces no smaller than the second size.
 SMALL_INPUT_BYTES = 32 * 2**20
 SMALLEST_PIECE_BYTES = 256 * 2**10
+RUN_ROWS = 10_000
 
 _SLOT_BYTES = 8
 
@@ -53,12 +54,15 @@ def measured_side(df: DataFrame) -> DataFrame:
 def spread_if_small(table: DataFrame, key: str) -> DataFrame:
     """Share a small table out among the cores, ahead of costly parsing or writing.
 
-    Spark gives a few megabytes of compressed rows to a single task. A large table already has
-    enough tasks and is returned as it is, unshuffled.
+    Spark gives a few megabytes of compressed rows to a single task. Runs of rows with the same
+    ``key`` are dealt out instead, which splits a hot key but keeps the files per key few. A large
+    table already has enough tasks and is returned as it is, unshuffled.
     """
     size = estimated_bytes(table)
     pieces = min(table.sparkSession.sparkContext.defaultParallelism, size // SMALLEST_PIECE_BYTES)
-    return table.repartition(pieces, key) if pieces > 1 and size <= SMALL_INPUT_BYTES else table
+    if pieces < 2 or size > SMALL_INPUT_BYTES:
+        return table
+    return table.repartition(pieces, key, F.floor(F.monotonically_increasing_id() / RUN_ROWS))
 
 
 def _field_bytes(field: StructField) -> Column:

@@ -25,17 +25,20 @@ from lendscope.operators.sizing import measured_side
 from lendscope.workspace import materialize
 
 MAX_EDITS = 2
-COMPARED_PER_BUCKET = 32
+
+# Comparing with this many texts per bucket costs about as much as going on to finer buckets.
+COMPARED_PER_BUCKET = 256
 
 # A text has hundreds of the finest keys, so a task can take only this many texts.
 TEXTS_PER_TASK = 10_000
 
 
 class Bucketing(NamedTuple):
-    """How texts get a ``bucket`` column: to be filed under, and to search in."""
+    """How texts get a ``bucket`` to be filed under and to search in, and how deep to compare."""
 
     file: Callable[[DataFrame], DataFrame]
     search: Callable[[DataFrame], DataFrame]
+    depth: int
 
 
 def heaviest_close_texts(
@@ -46,18 +49,25 @@ def heaviest_close_texts(
     An edit inserts, deletes or replaces a character, and ties go to the smaller text. Neither the
     texts nor the group's keys may be null. ``compared`` changes the cost but not the result.
     """
+    bucketings = (
+        Bucketing(_whole_group, _whole_group, compared),
+        Bucketing(_own_thirds, _thirds_of_close_texts, compared),
+        # The first text of a bucket would do; the second guards against a collision of hashes.
+        Bucketing(_around_two_places, _around_two_places, 2),
+    )
     # Entries sort best first, so the smallest of several is the one to choose.
     entry = record(lightness=-F.col(weight), text=text)
+    within_group = {"bucket": F.xxhash64("bucket", *by)}
     candidates = materialize(df.select(*by, entry.alias("entry")))
     pending = candidates.withColumn("best", F.col("entry"))
     settled, keys = [], ["bucket", *by]
-    for bucketing in BUCKETINGS:
-        filed = bucketing.file(candidates)
-        buckets = measured_side(_bucket_heads(filed, keys, compared))
-        visits = bucketing.search(pending).join(buckets, keys, "left")
+    for bucketing in bucketings:
+        filed = bucketing.file(candidates).withColumns(within_group)
+        buckets = measured_side(_bucket_heads(filed, keys, bucketing.depth))
+        visits = bucketing.search(pending).withColumns(within_group).join(buckets, keys, "left")
         searched = materialize(_search(visits, by))
         pending = searched.where("unsure")
-        if bucketing is BUCKETINGS[-1] or pending.isEmpty():
+        if bucketing is bucketings[-1] or pending.isEmpty():
             break
         settled.append(searched.where(~F.col("unsure")))
         overflow = filed.join(buckets.where("overfull"), keys, "left_semi")
@@ -147,10 +157,3 @@ def _around_two_places(texts: DataFrame) -> DataFrame:
         .withColumn("resume_2", _each(second_cut, F.least(second_cut + 1, length)))
         .select(*texts.columns, F.xxhash64(*pieces).alias("bucket"))
     )
-
-
-BUCKETINGS = (
-    Bucketing(_whole_group, _whole_group),
-    Bucketing(_own_thirds, _thirds_of_close_texts),
-    Bucketing(_around_two_places, _around_two_places),
-)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendscope.catalog import all_queries
 from lendscope.operators import sizing
 from lendscope.operators.ranking import top_k
+from lendscope.operators.totals import attach_aggregates
 from lendscope.plans.cleaning.clean import read_clean_loans
 from lendscope.sources.records import good_records, parse_state_files
 from lendscope.sources.tables import LoanTables
@@ -79,6 +80,19 @@ def test_a_side_is_broadcast_only_while_it_is_small(unaided, plan_of):
     assert "BroadcastHashJoin" not in joined(40)
 
 
+def test_a_hot_group_is_split_when_its_totals_cannot_be_broadcast(unaided, monkeypatch, plan_of):
+    monkeypatch.setattr(sizing, "BROADCAST_ROW_BYTES", -1)
+    unaided.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    unaided.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    unaided.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    unaided.conf.set("spark.sql.shuffle.partitions", "50")
+    row = F.col("id")
+    table = unaided.range(90_000).withColumn("g", F.when(row % 3 == 0, -1).otherwise(row))
+    result = attach_aggregates(table, {"total": F.sum(row)}, ["g"])
+    assert len(result.toArrow()) == 90_000
+    assert "skew=true" in plan_of(result)
+
+
 def test_only_a_small_input_is_spread(spark, sample_dir, monkeypatch, plan_of):
     loans = LoanTables(spark, sample_dir).read("loans")
     monkeypatch.setattr(sizing, "SMALLEST_PIECE_BYTES", 1000)
