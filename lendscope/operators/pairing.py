@@ -6,14 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.functions.columns import record
 from lendscope.operators.running import running_totals
 from lendscope.workspace import TASK_ROWS, materialize
 
 SIDES = ("removed", "added")
 
-# Rows meet only if their places in the two queues fall in the same stretch of this length.
-STRETCH = 64
-
 
 class Pairing(NamedTuple):
     """The ``links`` that were made, and the ``rest`` in the layout of the input."""
@@ -27,10 +25,11 @@ def pair_off(
 ) -> Pairing:
     """Within each block, link as many removed copies with added ones as possible.
 
-    ``changes`` has one row per distinct record, with its numbers of ``removed`` and ``added``
+    ``changes`` has one row per distinct record, with its number of either ``removed`` or ``added``
     copies. Both sides queue up in the order of their ``values``, and the n-th copy of one is linked
     with the n-th of the other. A link has the struct ``block``, the ``values`` of its ``removed``
-    and its ``added`` record as structs, and the number of ``copies`` that it stands for.
+    and its ``added`` record as structs, and the number of ``copies`` that it stands for. Copies are
+    never spelled out, so the work depends only on the number of distinct records.
     """
     # Sorts compare their first key fastest, so a digest of the block leads its many columns.
     digested = changes.withColumn("digest", F.xxhash64(*block))
@@ -39,14 +38,17 @@ def pair_off(
     )
     rest = placed.withColumns({side: F.col(side) - _linked(side) for side in SIDES})
 
-    removed, added = (_queue(placed, side, block, values) for side in SIDES)
-    start, end = F.greatest("removed_from", "added_from"), F.least("removed_to", "added_to")
-    links = (
-        removed.join(added, ["digest", "stretch", "block"])
-        .where((start < end) & (_stretch(start) == F.col("stretch")))
-        .select("block", *SIDES, (end - start).alias("copies"))
+    start = F.when(F.col("removed") > 0, F.col("removed_before")).otherwise(F.col("added_before"))
+    linked = _linked("removed") + _linked("added")
+    spans = placed.where(linked > 0).select(
+        "digest",
+        F.struct(*block).alias("block"),
+        record(start=start, end=start + linked, values=F.struct(*values)).alias("span"),
+        *((F.col(side) > 0).cast("int").alias(side) for side in SIDES),
+    )
+    return Pairing(
+        _overlaps(spans, task_rows), rest.where(F.greatest(*SIDES) > 0).select(*changes.columns)
     )
-    return Pairing(links, rest.where(F.greatest(*SIDES) > 0).select(*changes.columns))
 
 
 def _linked(side: str) -> Column:
@@ -55,18 +57,30 @@ def _linked(side: str) -> Column:
     return F.greatest(F.least(side, places_left), F.lit(0))
 
 
-def _stretch(place: Column) -> Column:
-    return F.call_function("div", place, F.lit(STRETCH))
-
+def _overlaps(spans: DataFrame, task_rows: int) -> DataFrame:
+    """Link the records whose spans of places overlap.
 
-def _queue(placed: DataFrame, side: str, block: Sequence[str], values: Sequence[str]) -> DataFrame:
-    start = F.col(f"{side}_before")
-    end = start + _linked(side)
-    return placed.where(_linked(side) > 0).select(
-        "digest",
-        F.struct(*block).alias("block"),
-        F.struct(*values).alias(side),
-        start.alias(f"{side}_from"),
-        end.alias(f"{side}_to"),
-        F.explode(F.sequence(_stretch(start), _stretch(end - 1))).alias("stretch"),
+    Of two such records, the one that ends first finds the other: it is the next to end on the
+    opposite side. So each record needs a single lookup, by the count of those that ended before.
+    """
+    keys = ["digest", "block"]
+    ended = running_totals(spans, SIDES, ["span.end", "added"], keys, task_rows=task_rows)
+    is_removed = F.col("removed") == 1
+    removed, added = (record(side=F.lit(side), number=f"{side}_before") for side in SIDES)
+    seekers = ended.withColumn("place", F.when(is_removed, added).otherwise(removed))
+    partners = ended.select(
+        *keys,
+        F.when(is_removed, removed).otherwise(added).alias("place"),
+        F.col("span").alias("partner"),
+    )
+    own, other = F.col("span.values"), F.col("partner.values")
+    return (
+        seekers.join(partners, [*keys, "place"])
+        .select(
+            "block",
+            F.when(is_removed, own).otherwise(other).alias("removed"),
+            F.when(is_removed, other).otherwise(own).alias("added"),
+            (F.col("span.end") - F.greatest("span.start", "partner.start")).alias("copies"),
+        )
+        .where(F.col("copies") > 0)
     )

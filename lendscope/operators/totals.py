@@ -57,10 +57,19 @@ def group_totals(df: DataFrame, *keys: ColumnLike) -> DataFrame:
     return scale_totals(group_totals_raw(df, *keys)).drop("loan_amount", "jobs")
 
 
-def totals_by_each(df: DataFrame, keys: Sequence[str], key_name: str, value_name: str) -> DataFrame:
-    """``group_totals_raw`` for several text columns, each on its own, in one pass."""
-    long = df.unpivot(["loan_amount", "jobs_retained"], list(keys), key_name, value_name)
-    return group_totals_raw(long, key_name, value_name)
+def totals_by_each(
+    df: DataFrame, keys: Sequence[str], key_name: str, value_name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """``group_totals_raw`` for several text columns, each on its own, in one pass.
+
+    Loans are totalled by all the columns together first, so these should have few combinations.
+    """
+    return (
+        group_totals_raw(df, *by, *keys)
+        .unpivot([*by, *TOTALS], list(keys), key_name, value_name)
+        .groupBy(*by, key_name, value_name)
+        .agg(*merged_totals())
+    )
 
 
 def attach_aggregates(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.numbers import dollars_per, ratio
 from lendscope.operators.metrics import overall_avg
-from lendscope.operators.totals import TOTALS, group_totals_raw, merged_totals
+from lendscope.operators.totals import TOTALS, group_totals_raw, merged_totals, totals_by_each
 from lendscope.schemas import DEMOGRAPHICS
 from lendscope.workspace import materialize
 
@@ -36,10 +36,7 @@ def like_for_like_index(clean: DataFrame) -> DataFrame:
     comes from where and in which trades the group works.
     """
     peers = ["industry", "state"]
-    by_attribute = clean.unpivot(
-        [*peers, "loan_amount", "jobs_retained"], list(ATTRIBUTES), "attribute", "value"
-    )
-    cells = materialize(group_totals_raw(by_attribute, *peers, "attribute", "value"))
+    cells = materialize(totals_by_each(clean, ATTRIBUTES, "attribute", "value", by=peers))
     loans = F.sum("loan_count")
     actual = dollars_per(F.sum("loan_amount"), loans)
     expected = F.sum(F.col("loan_count") * F.col("overall_avg")) / loans

@@ -47,9 +47,15 @@ def category_values(
     loans: DataFrame, large_loans: DataFrame, cols: Sequence[str] = CATEGORIES
 ) -> DataFrame:
     """Every value of the category columns, null included, with its count in both tables."""
-    cells = {"small": column_values(loans, cols), "large": column_values(large_loans, cols)}
-    counts = (F.count_if(F.col("size") == size).alias(f"{size}_count") for size in cells)
-    return stack_labelled(cells, "size").groupBy("column_name", "value").agg(*counts)
+    tables = {"small_count": loans.select(*cols), "large_count": large_loans.select(*cols)}
+    return (
+        stack_labelled(tables, "counted_in")
+        .groupBy(*cols)
+        .agg(*(F.count_if(F.col("counted_in") == name).alias(name) for name in tables))
+        .unpivot(list(tables), list(cols), "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(*(F.sum(name).alias(name) for name in tables))
+    )
 
 
 def coverage_of_largest(

@@ -4,8 +4,8 @@ The seven lookups are handled as one table of entries: a ``lookup_key`` with eit
 (code tables) or a ``business_count`` (count tables).
 """
 
+import hashlib
 from collections.abc import Mapping
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from lendscope.workspace import materialize, run_together
 
 VALUE_TYPES = {"name": "string", "business_count": "bigint"}
 ENTRY_COLUMNS = ("lookup_key", *VALUE_TYPES)
+LOOKUP_OF_FILE = {f"{name}.csv": name for name in LOOKUPS}
 QUARANTINE = "lookup_quarantine"
 
 
@@ -45,16 +46,17 @@ def good_entries(parsed: DataFrame) -> DataFrame:
 def load_lookup_files(lines: DataFrame, folder: str) -> DataFrame:
     """Write one typed table per file and a quarantine of bad lines; return all good entries.
 
-    Keys may repeat within a file, so each table keeps ``line_no`` beside its declared columns.
+    Keys may repeat within a file, so each table keeps where its rows came from. A file that is
+    none of the seven lookups is stored under a digest, since its name need not be a safe path.
     """
     parsed = materialize(parse_lookup_files(lines))
     entries = good_entries(parsed)
     outputs = {QUARANTINE: bad_lines(parsed)}
     for (file_name,) in parsed.select("file_name").distinct().collect():
-        lookup = file_name.removesuffix(".csv")
+        table = LOOKUP_OF_FILE.get(file_name) or hashlib.sha224(file_name.encode()).hexdigest()
         in_file = entries.where(F.col("file_name") == file_name)
-        columns = {**_declared_columns(lookup), "line_no": "line_no"}
-        outputs[f"lookup_files/{quote(file_name, safe='')}"] = select_as(in_file, columns)
+        columns = {**_declared_columns(table), "file_name": "file_name", "line_no": "line_no"}
+        outputs[f"lookup_files/{table}"] = select_as(in_file, columns)
     _write_tables(outputs, folder)
     return entries
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from lendscope.operators import metrics
 from lendscope.operators.hierarchy import Classification
-from lendscope.operators.rows import stack_labelled
+from lendscope.operators.rows import stack_labelled, union_shards
 from lendscope.operators.totals import TOTALS, totals_by_each
 from lendscope.plans.cleaning.clean import clean_loans
 from lendscope.plans.reports.builders import REPORT_NAMES, present_totals
 from lendscope.plans.states import rates
+from lendscope.schemas import COUNT_TABLES
 from lendscope.sources.records import good_records, parse_state_files
 from lendscope.sources.stored import StoredTable
 from lendscope.workspace import run_together
@@ -35,9 +36,7 @@ def run_study(
         lambda: clean_loans(good_records(parse_state_files(lines)), lookups),
         counted=True,
     )
-    totals = output(
-        "report_totals", lambda: totals_by_each(clean, list(REPORT_NAMES), "report", "group_key")
-    )
+    totals = output("report_totals", lambda: _report_totals(clean))
 
     def report(key: str) -> DataFrame:
         own = totals.where(F.col("report") == key).select(F.col("group_key").alias(key), *TOTALS)
@@ -66,6 +65,12 @@ def _stored_once(
     return table.read()
 
 
+def _report_totals(clean: DataFrame) -> DataFrame:
+    """Two narrow scans, as state and industry have few combinations, and so have the others."""
+    families = (list(COUNT_TABLES), [key for key in REPORT_NAMES if key not in COUNT_TABLES])
+    return union_shards(totals_by_each(clean, keys, "report", "group_key") for keys in families)
+
+
 def _overview(totals: DataFrame, counts: Mapping[str, DataFrame]) -> DataFrame:
     keyed_counts = {key: table.withColumnRenamed(key, "group_key") for key, table in counts.items()}
     listed = stack_labelled(keyed_counts, "report").withColumn("is_listed", F.lit(True))

@@ -138,6 +138,6 @@ def _lookup_lines() -> list[tuple]:
             "industry_codes.csv": ["h", "722512,Named", "1,First", "1,Last", ",None", '"",x', "2"],
             "state_counts.csv": ["h,h", "AA,010", "BB,n/a", 'CC,"1,250"', 'DD,"7"', "EE,-1", "FF,"],
             "industry_counts.csv": ["h,h", "Pet Feed,4", f"A,{'9' * 18}", f"B,{'9' * 19}", "C,1,2"],
-            "extra/other_counts.csv": ["h,h", "", BOM + "k,1"],
+            f"../{'é' * 200}_counts.csv": ["h,h", "", BOM + "k,1"],
         }
     )

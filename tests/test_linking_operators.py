@@ -61,6 +61,13 @@ def is_close(first, second):
     return abs(len(first) - len(second)) <= 2 and brute_force.edit_distance(first, second) <= 2
 
 
+def test_pairing_never_spells_out_copies(frame):
+    changes = [("b", 1, 10**12, 0), ("b", 2, 0, 10**12 - 5), ("b", 3, 0, 5)]
+    pairing = pair_off(frame(changes, "b string, v int, removed long, added long"), ["b"], ["v"])
+    assert_same_rows(pairing.links.select("added.v", "copies"), [(2, 10**12 - 5), (3, 5)])
+    assert pairing.rest.isEmpty()
+
+
 @pytest.mark.parametrize("task_rows", [100_000, 25])
 def test_pairing_equals_zipping_the_sorted_copies(frame, task_rows):
     chance = random.Random(9)

@@ -3,7 +3,7 @@
 import pytest
 
 from lendscope.catalog import all_queries, sql_files
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, loan, write_tables
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in sql_files()]
@@ -23,3 +23,27 @@ def test_query_matches_its_sql_without_loans(spark, empty_dir, name):
 @pytest.mark.parametrize("name", OPEN)
 def test_estimate_has_no_rows_without_loans(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["funded_rate_outliers", "state_density_curves", "state_linear_fits", "volume_vs_businesses"],
+)
+def test_fits_across_identical_states(spark, tmp_path, name):
+    states = ["AA", "BB", "CC"]
+    data_dir = write_tables(
+        tmp_path,
+        loans=[loan("100.10", state=state) for state in states],
+        state_counts=[(state, 10) for state in states],
+    )
+    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["state_report", "nonprofit_report", "industry_rollup", "loan_size_deciles"]
+)
+def test_extreme_amounts_that_add_up_to_nothing(spark, tmp_path, name):
+    amounts = [sign + amount for sign in "+-" for amount in ("9999999999999999.99", "0.01")]
+    loans = [loan(amount, jobs_retained=2**31 - 1) for amount in amounts] * 20
+    data_dir = write_tables(tmp_path, loans=loans)
+    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)

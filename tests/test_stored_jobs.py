@@ -90,7 +90,7 @@ def test_merging_twice_gives_one_master_table_and_one_quarantine(spark, tmp_path
 
 def test_each_lookup_file_becomes_a_typed_table(spark, awkward_dir, out):
     intake.load_lookup_files(spark, awkward_dir, out)
-    counts = StoredTable(spark, f"{out}/lookup_files/state_counts.csv").read()
+    counts = StoredTable(spark, f"{out}/lookup_files/state_counts").read().drop("file_name")
     quarantine = StoredTable(spark, f"{out}/lookup_quarantine").read()
     assert counts.drop("line_no").schema == LOOKUPS["state_counts"]
     assert_same_rows(counts, [("AA", 10, 2), ("DD", 7, 5), ("FF", None, 7)])
