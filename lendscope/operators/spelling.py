@@ -1,108 +1,81 @@
 """Finding, for each text, the heaviest text of its group that lies within two edits of it.
 
-Comparing all pairs would not survive a large group. Instead texts are filed in buckets, such that
-a close text is certain to be in one of the buckets that are searched, and only the heaviest few of
-each bucket are compared. That settles a search unless a bucket held more than were compared and
-none of those was close. Unsettled searches go on to finer, costlier buckets:
+Comparing all pairs would not survive a large group, so the search has two steps:
 
-1. The whole group, which settles every group of ordinary size.
-2. Texts that share one of their thirds, as two edits leave one intact (Li et al., Pass-Join, 2011).
-3. Texts that are equal except at two given places. All of these are close, which settles the rest.
+1. Each text is compared with the heaviest few of its group. That settles every group of ordinary
+   size, and in a larger one every text that is close to one of those.
+2. The texts of larger groups are filed under patterns with two gaps. Two texts are close exactly
+   if they share a pattern, so only the heaviest of each pattern has to be looked at.
 
-The result is exact, and the work is linear in the number of texts.
+The result is exact, and no text meets more than a fixed number of others per bucket.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import record
 from lendscope.operators.ranking import leading_rows
-from lendscope.operators.rows import union_shards
 from lendscope.operators.sizing import measured_side
 from lendscope.workspace import materialize
 
 MAX_EDITS = 2
+COMPARED_DIRECTLY = 64
 
-# Comparing with this many texts per bucket costs about as much as going on to finer buckets.
-COMPARED_PER_BUCKET = 256
+# A text has a hundred patterns or so, and a task can take only this many texts.
+TEXTS_PER_TASK = 20_000
 
-# A text has hundreds of the finest keys, so a task can take only this many texts.
-TEXTS_PER_TASK = 10_000
-
-
-class Bucketing(NamedTuple):
-    """How texts get a ``bucket`` to be filed under and to search in, and how deep to compare."""
-
-    file: Callable[[DataFrame], DataFrame]
-    search: Callable[[DataFrame], DataFrame]
-    depth: int
+# The heaviest text of a pattern would do; the second guards against a collision of hashes.
+_COMPARED_PER_PATTERN = 2
 
 
 def heaviest_close_texts(
-    df: DataFrame, text: str, weight: str, by: Sequence[str], *, compared: int = COMPARED_PER_BUCKET
+    df: DataFrame, text: str, weight: str, by: Sequence[str], *, compared: int = COMPARED_DIRECTLY
 ) -> DataFrame:
     """Give each distinct ``text`` its ``heaviest`` close one, itself included.
 
     An edit inserts, deletes or replaces a character, and ties go to the smaller text. Neither the
     texts nor the group's keys may be null. ``compared`` changes the cost but not the result.
     """
-    bucketings = (
-        Bucketing(_whole_group, _whole_group, compared),
-        Bucketing(_own_thirds, _thirds_of_close_texts, compared),
-        # The first text of a bucket would do; the second guards against a collision of hashes.
-        Bucketing(_around_two_places, _around_two_places, 2),
-    )
     # Entries sort best first, so the smallest of several is the one to choose.
-    entry = record(lightness=-F.col(weight), text=text)
-    within_group = {"bucket": F.xxhash64("bucket", *by)}
-    candidates = materialize(df.select(*by, entry.alias("entry")))
-    pending = candidates.withColumn("best", F.col("entry"))
-    settled, keys = [], ["bucket", *by]
-    for bucketing in bucketings:
-        filed = bucketing.file(candidates).withColumns(within_group)
-        buckets = measured_side(_bucket_heads(filed, keys, bucketing.depth))
-        visits = bucketing.search(pending).withColumns(within_group).join(buckets, keys, "left")
-        searched = materialize(_search(visits, by))
-        pending = searched.where("unsure")
-        if bucketing is bucketings[-1] or pending.isEmpty():
-            break
-        settled.append(searched.where(~F.col("unsure")))
-        overflow = filed.join(buckets.where("overfull"), keys, "left_semi")
-        candidates = _spread(materialize(overflow.select(*by, "entry").distinct()))
-        pending = _spread(pending)
-    return union_shards([*settled, searched]).select(
-        *by, F.col("entry.text").alias(text), F.col("best.text").alias("heaviest")
+    entry = record(lightness=-F.col(weight), text=text).alias("entry")
+    texts = materialize(df.select(*by, entry)).withColumns(
+        {"best": F.col("entry"), "bucket": F.xxhash64(*by)}
     )
+    found = materialize(_search(texts, texts, by, compared))
 
+    unsure = F.coalesce(F.col("horizon") < F.col("best"), F.lit(False))
+    if not found.where(unsure).isEmpty():
+        patterns = materialize(_patterns(_spread(found.where(F.isnotnull("horizon"))), by))
+        settled = _search(patterns.where(unsure), patterns, by, _COMPARED_PER_PATTERN)
+        found = found.where(~unsure).unionByName(settled)
+    return found.select(*by, F.col("entry.text").alias(text), F.col("best.text").alias("heaviest"))
 
-def _bucket_heads(filed: DataFrame, keys: Sequence[str], compared: int) -> DataFrame:
-    return (
-        leading_rows(filed, ["entry.lightness", "entry.text"], compared + 1, keys)
-        .groupBy(*keys)
-        .agg(
-            F.collect_list(F.when(F.col("rank") <= compared, F.col("entry"))).alias("head"),
-            (F.count("*") > compared).alias("overfull"),
-        )
-    )
 
+def _search(seekers: DataFrame, filed: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
+    """Improve each seeker's ``best`` from the first ``depth`` entries of its buckets.
 
-def _search(visits: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Improve each text's ``best`` from the buckets it visits, and tell if that is ``unsure``."""
-    best = F.col("best")
+    Where a bucket holds more, ``horizon`` is the last entry that was compared.
+    """
+    keys = ["bucket", *by]
+    heads = measured_side(
+        leading_rows(filed, ["entry.lightness", "entry.text"], depth + 1, keys)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("entry")).alias("head"))
+        .where(F.size("head") > 1)
+    )
 
     def is_better(other: Column) -> Column:
-        return (other < best) & (F.levenshtein(other["text"], "entry.text", MAX_EDITS) >= 0)
+        is_close = F.levenshtein(other["text"], "entry.text", MAX_EDITS) >= 0
+        return (other < F.col("best")) & is_close
 
-    improved = F.least(best, F.array_min(F.filter("head", is_better)))
-    last_compared = F.when(F.col("overfull"), F.array_max("head"))
+    improved = F.coalesce(F.get(F.filter(F.slice("head", 1, depth), is_better), 0), "best")
+    last_compared = F.when(F.size("head") > depth, F.get("head", depth - 1))
     return (
-        visits.groupBy(*by, "entry")
+        seekers.join(heads, keys, "left")
+        .groupBy(*by, "entry")
         .agg(F.min(improved).alias("best"), F.min(last_compared).alias("horizon"))
-        .withColumn("unsure", F.coalesce(F.col("horizon") < best, F.lit(False)))
-        .drop("horizon")
     )
 
 
@@ -111,49 +84,58 @@ def _spread(texts: DataFrame) -> DataFrame:
     return texts.repartition(max(cores, texts.count() // TEXTS_PER_TASK), "entry")
 
 
-def _piece(start: Column, end: Column) -> Column:
-    """The characters of the text from ``start`` up to ``end``, counted from zero."""
-    return F.col("entry.text").substr(start + 1, end - start)
-
-
-def _each(first: Column | int, last: Column | int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(last)))
-
-
-def _whole_group(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("bucket", F.lit(0))
-
+def _patterns(texts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """File each text under its ways of being cut in three, less at most a character at each cut.
 
-def _third(length: Column, number: int, shift: Column | int = 0) -> Column:
-    """The bucket of a third of a text of ``length``, as found here ``shift`` places later."""
-    start, end = (F.floor(length * edge / 3).cast("int") for edge in (number, number + 1))
-    return F.xxhash64(length, F.lit(number), _piece(start + shift, end + shift))
-
-
-def _own_thirds(texts: DataFrame) -> DataFrame:
-    thirds = (_third(F.length("entry.text"), number) for number in range(3))
-    return texts.withColumn("bucket", F.explode(F.array(*thirds)))
-
-
-def _thirds_of_close_texts(texts: DataFrame) -> DataFrame:
-    """An intact outer third keeps to its end of the text; else the middle moves by at most one."""
-    own, other = F.length("entry.text"), F.col("length")
-    middles = (_third(other, 1, shift) for shift in (-1, 0, 1))
-    thirds = F.array(_third(other, 0), *middles, _third(other, 2, own - other))
-    return texts.withColumn(
-        "length", _each(F.greatest(own - MAX_EDITS, F.lit(0)), own + MAX_EDITS)
-    ).withColumn("bucket", F.explode(thirds))
+    Two close texts differ first where their common beginning stops, and last where their common
+    ending starts, or within two characters if those overlap. Only such places need be cut, so the
+    number of patterns follows from how the texts branch and not from how long they are.
+    """
+    length = F.length("entry.text")
+    first, last, after_first, before_last = map(F.col, ("first", "last", "after", "before"))
+    nearby = F.sequence(first, F.least(first + MAX_EDITS, length))
+    pieces = (_piece(F.lit(0), first), _piece(after_first, before_last), _piece(last, length))
+    return (
+        _with_forks(texts, by)
+        .withColumn("first", F.explode("forks_from_start"))
+        .withColumn("last", F.explode(F.array_union("forks_from_end", nearby)))
+        .where(first <= last)
+        .withColumn("after", F.explode(F.array(first, first + 1)))
+        .withColumn("before", F.explode(F.array(last, last - 1)))
+        .where(after_first <= before_last)
+        .select(*texts.columns, F.xxhash64(*pieces, *by).alias("bucket"))
+    )
 
 
-def _around_two_places(texts: DataFrame) -> DataFrame:
-    """Every way to cut a text in three, dropping at most one character at each cut."""
-    length = F.length("entry.text")
-    cut, resume, second_cut, second_resume = map(F.col, ("cut", "resume", "cut_2", "resume_2"))
-    pieces = (_piece(F.lit(0), cut), _piece(resume, second_cut), _piece(second_resume, length))
+def _with_forks(texts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the places where another text of the group parts from this one, read from either end."""
+    length, place = F.length("entry.text"), F.col("place")
+    before, after = _piece(F.lit(0), place), _piece(place, length)
+    readings = (
+        record(
+            from_start=F.lit(from_start),
+            stem=F.xxhash64(F.lit(from_start), stem, *by),
+            next=F.xxhash64(character),
+        )
+        for from_start, stem, character in (
+            (True, before, F.substring(after, 1, 1)),
+            (False, after, F.substring(before, -1, 1)),
+        )
+    )
+    stems = texts.withColumn("place", F.explode(F.sequence(F.lit(0), length))).select(
+        "*", F.inline(F.array(*readings))
+    )
+    branching = stems.groupBy("stem").agg((F.min("next") != F.max("next")).alias("forks"))
     return (
-        texts.withColumn("cut", _each(0, length))
-        .withColumn("resume", _each(cut, F.least(cut + 1, length)))
-        .withColumn("cut_2", _each(resume, length))
-        .withColumn("resume_2", _each(second_cut, F.least(second_cut + 1, length)))
-        .select(*texts.columns, F.xxhash64(*pieces).alias("bucket"))
+        stems.join(measured_side(branching.where("forks")), "stem")
+        .groupBy(*texts.columns)
+        .agg(
+            F.collect_list(F.when(F.col("from_start"), place)).alias("forks_from_start"),
+            F.collect_list(F.when(~F.col("from_start"), place)).alias("forks_from_end"),
+        )
     )
+
+
+def _piece(start: Column, end: Column) -> Column:
+    """The characters of the text from ``start`` up to ``end``, counted from zero."""
+    return F.col("entry.text").substr(start + 1, end - start)

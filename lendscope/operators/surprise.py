@@ -22,7 +22,7 @@ class Expectation(NamedTuple):
     outcome: str
     given: Sequence[str]
 
-    def keys(self) -> dict[str, Column]:
+    def hashed(self) -> dict[str, Column]:
         """The context and the outcome as hashes, which give all expectations one layout."""
         return {"_context": F.xxhash64(*self.given), "_outcome": F.xxhash64(self.outcome)}
 
@@ -33,12 +33,12 @@ def surprise_scores(df: DataFrame, expectations: Mapping[str, Expectation]) -> D
     An outcome's probability is its smoothed share among the other rows of the same context, so
     that no row vouches for itself. One pass counts for all expectations, and a second one scores.
     """
-    cells = (record(_name=F.lit(name), **each.keys()) for name, each in expectations.items())
+    cells = (record(_name=F.lit(name), **each.hashed()) for name, each in expectations.items())
     counts = df.select(F.inline(F.array(*cells))).groupBy("_name", "_context", "_outcome").count()
     scores = measured_side(_cell_scores(materialize(counts)))
     scored = df
     for name, expected in expectations.items():
-        keys = expected.keys()
+        keys = expected.hashed()
         own = scores.where(F.col("_name") == name).select(*keys, F.col("_score").alias(name))
         scored = scored.withColumns(keys).join(own, list(keys)).drop(*keys)
     return scored

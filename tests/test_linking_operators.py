@@ -57,6 +57,23 @@ def test_heaviest_close_text_equals_comparing_all_pairs(frame, compared):
     assert_same_rows(heaviest_close_texts(table, "t", "n", ["g"], compared=compared), wanted)
 
 
+def test_many_long_texts_that_differ_only_in_the_middle(frame):
+    def note(middle, ending=""):
+        return "SEE FORM " * 60 + middle + " OVERLEAF" * 60 + ending
+
+    middles = [f"{number:03d}" * 3 for number in range(300)]
+    rows, wanted = [], []
+    for middle in middles:
+        edits = {other: brute_force.edit_distance(middle, other) for other in middles}
+        for ending, weight in (("", 2), (".", 1)):
+            heaviest = min(other for other in middles if edits[other] + len(ending) <= 2)
+            rows.append(("g", note(middle, ending), weight))
+            wanted.append(("g", note(middle, ending), note(heaviest)))
+
+    table = frame(rows, "g string, t string, n bigint")
+    assert_same_rows(heaviest_close_texts(table, "t", "n", ["g"]), wanted)
+
+
 def is_close(first, second):
     return abs(len(first) - len(second)) <= 2 and brute_force.edit_distance(first, second) <= 2
 
