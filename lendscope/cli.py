@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
 import lendscope
@@ -11,8 +12,12 @@ from lendscope.session import build_session
 OPTION_HELP = {
     "output_dir": "folder for the job's tables; name it again to resume or update them",
     "csv_dir": "read the delivered CSV files from this folder instead of their table of lines",
+    "labels": "a JSON object from names to their short labels",
 }
 
+# How an option is read, by the type of its default; all others are text.
+OPTION_PARSERS = {int: int, float: float, dict: json.loads}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """Describe every query as a sub-command."""
@@ -47,7 +52,7 @@ def _add_arguments(command: argparse.ArgumentParser, query: Query) -> None:
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 default=default,
-                type=type(default) if isinstance(default, int | float) else str,
+                type=OPTION_PARSERS.get(type(default), str),
                 nargs="*" if isinstance(default, tuple) else None,
                 help=OPTION_HELP.get(name, "default: %(default)s"),
             )

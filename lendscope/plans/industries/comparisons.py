@@ -17,15 +17,8 @@ from lendscope.operators.totals import TOTALS, group_totals_raw, merged_totals,
 from lendscope.schemas import BAND_EDGES
 from lendscope.workspace import materialize
 
-# Chart labels for the sectors whose names are too long for an axis.
-SECTOR_LABELS = {
-    "Orchards, Herds, Nets and Timber": "Orchards & Herds",
-    "Advice, Design, and Laboratory Work": "Advice & Design",
-    "Cleaning, Guarding, Staffing and Refuse Handling": "Cleaning & Staffing",
-}
 
-
-def funding_split(sector_report: DataFrame, labels: Mapping[str, str] = SECTOR_LABELS) -> DataFrame:
+def funding_split(sector_report: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Each sector's average-loan index in two parts: up to parity and above it."""
     return threshold_split(sector_report, "avg_index").select(
         "sector",

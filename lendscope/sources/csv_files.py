@@ -6,8 +6,9 @@ feeds the strict intake jobs, which set bad lines aside with their line numbers.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lendscope.functions.csv_text import BYTE_ORDER_MARK
@@ -62,20 +63,29 @@ def scan_shards(
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Read text files as ``file_name`` (relative to ``folder``), ``line_no`` and ``line``.
+    """Read text files as ``file_name`` (relative to ``folder``), ``line_no`` and ``line``."""
+    return number_lines(open_text(spark.read, folder, pattern), folder)
+
+
+def open_text(reader: DataFrameReader | DataStreamReader, folder: str, pattern: str) -> DataFrame:
+    """Each ``line`` of the matching files, with its file's ``path`` and its split's ``start``."""
+    return reader.text(f"{escape_glob(folder)}/{pattern}", lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_lines(text: DataFrame, folder: str) -> DataFrame:
+    """Name and number the lines of ``open_text``, or of one batch of it as a stream.
 
     Large files stay split over many tasks. A first pass counts the lines of each split, so the
     second can number them without shuffling any text.
     """
-    root = Folder(spark, folder).path
+    root = Folder(text.sparkSession, folder).path
     depth = len([segment for segment in root.split("/") if segment])
     split = ["path", "start"]
-    lines = spark.read.text(f"{escape_glob(root)}/{pattern}", lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-    )
+    lines = text.withColumn("serial", F.monotonically_increasing_id())
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
     decoded_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     splits = running_totals(sizes, ["lines"], ["start"], by=["path"]).select(

@@ -10,6 +10,7 @@ from lendscope.operators.sizing import spread_if_small
 from lendscope.plans.cleaning.clean import clean_loans
 from lendscope.plans.intake.deliveries import Delivery
 from lendscope.schemas import CLEAN_LOANS
+from lendscope.sources.csv_files import number_lines
 from lendscope.sources.records import GOOD, LINE_KINDS, parse_state_files
 from lendscope.sources.stored import StoredTable
 from lendscope.streaming.runtime import batch_notes, fold_batch, has_batch, resumable
@@ -25,16 +26,18 @@ def intake_accounts(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/accounts")
 
 
-def file_intake(lines: DataFrame, folder: str) -> DataStreamWriter:
+def file_intake(lines: DataFrame, folder: str, csv_dir: str | None = None) -> DataStreamWriter:
     """Store the good lines of state files as loans, quarantine the bad, and count all per file.
 
-    The two tables each remember their last batch, so a stop between their writes is made good by
-    the replay.
+    ``lines`` are numbered lines, or with ``csv_dir`` the ``open_text`` stream of that folder. The
+    two tables each remember their last batch, so a stop between their writes is made good by the
+    replay.
     """
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_state_files(spread_if_small(batch, "file_name")).persist()
+        batch = number_lines(batch, csv_dir) if csv_dir else spread_if_small(batch, "file_name")
+        parsed = parse_state_files(batch).persist()
         try:
             delivery = intake_delivery(spark, folder)
             if not has_batch(delivery.table, batch_id):

@@ -5,18 +5,23 @@ Call one again with the same ``output_dir`` to take in only what has arrived sin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendscope.sources.csv_files import open_text
 from lendscope.sources.tables import LoanTables
 from lendscope.streaming import intake, totals
-from lendscope.streaming.runtime import catch_up, read_arrivals
+from lendscope.streaming.runtime import arrivals_reader, catch_up, read_arrivals
 from lendscope.workspace import output_folder
 
 
 def stream_file_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
     """Store or quarantine arriving lines of state files, and account for every one per file."""
     folder = f"{output_folder(spark, output_dir)}/stream_file_intake"
-    catch_up(intake.file_intake(read_arrivals(LoanTables(spark, data_dir), "loan_lines"), folder))
+    if csv_dir:
+        lines = open_text(arrivals_reader(spark), csv_dir, "small/*")
+    else:
+        lines = read_arrivals(LoanTables(spark, data_dir), "loan_lines")
+    catch_up(intake.file_intake(lines, folder, csv_dir))
     return intake.intake_accounts(spark, folder).read()
 
 

@@ -2,8 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from lendscope.operators.joins import join_null_safe
 from lendscope.schemas import TABLES
@@ -15,13 +15,20 @@ from lendscope.workspace import materialize
 # A backlog is worked off in batches of this size, so that a failure repeats only one of them.
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
+# By default Spark skips a file dated a week before the newest, such as one copied in late.
+MAX_FILE_AGE = "36500d"
+
+
+def arrivals_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of files as they appear, however old their modification times are."""
+    return spark.readStream.options(maxBytesPerTrigger=MAX_BYTES_PER_BATCH, maxFileAge=MAX_FILE_AGE)
+
 
 def read_arrivals(tables: LoanTables, name: str) -> DataFrame:
     """Stream the files of a table as they appear, with its declared schema."""
     # A stream cannot be pointed at a single file, but a pattern matches a file or a folder.
     pattern = f"{escape_glob(tables.folder)}/{{{name}.parquet}}"
-    reader = tables.spark.readStream.schema(TABLES[name])
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(pattern)
+    return arrivals_reader(tables.spark).schema(TABLES[name]).parquet(pattern)
 
 
 def resumable(stream: DataFrame, folder: str) -> DataStreamWriter:

@@ -68,7 +68,7 @@ def large_loan(name="ACME", address="1 MAIN ST", band="e $150k to $350k", **chan
 
 
 def loan_line(amount="100", **changes) -> str:
-    """A line of a state file, with every field written exactly as given."""
+    """A made-up line of a state file, with every field written exactly as given, even if wrong."""
     fields = {"loan_amount": amount, **_DETAILS, **changes}.values()
     return ",".join("" if field is None else str(field) for field in fields)
 

@@ -88,6 +88,8 @@ def test_command_line_passes_options_and_saves(spark, eight_loans, tmp_path):
 def test_command_line_prints_results(eight_loans, capsys):
     cli.main(["state_extract", eight_loans, "--states", "AA", "TT", "--excluded-types"])
     assert capsys.readouterr().out.count("First Bank") == 3
+    cli.main(["sector_funding_split", eight_loans, "--labels", '{"Food": "Eats"}'])
+    assert "Eats" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("arguments", [[], *([name] for name in all_queries())])

@@ -66,6 +66,7 @@ def test_reports_reuse_the_cleaned_table_until_its_inputs_change(spark, tmp_path
 
 
 def test_merging_twice_gives_one_master_table_and_one_quarantine(spark, tmp_path, out):
+    # The broken lines are made up for the test.
     files = {
         "small/AA-001.csv": [STATE_FILE_HEADER, loan_line(), "", loan_line("ten") + "\r"],
         "small/BB-001.csv": [STATE_FILE_HEADER, "cut,off", loan_line("7", state="BB")],

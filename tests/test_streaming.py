@@ -1,5 +1,6 @@
 """Streams give the batch result, however their input is cut, ordered or interrupted."""
 
+import os
 import random
 from pathlib import Path
 
@@ -9,7 +10,16 @@ import pytest
 from lendscope.schemas import LOOKUPS
 from lendscope.streaming import intake, queries
 from tests.awkward import AUGUST, JULY, awkward_tables
-from tests.support import arrow_table, assert_matches_sql, loan, stop_at_commit, tuples
+from tests.support import (
+    STATE_FILE_HEADER,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    loan,
+    loan_line,
+    stop_at_commit,
+    tuples,
+)
 
 SOURCES = {
     queries.stream_file_intake: "loan_lines",
@@ -71,6 +81,21 @@ def test_intake_stopped_between_its_two_tables(spark, awkward_dir, tmp_path):
     assert delivery.quarantine().count() == sum(row.bad_lines for row in accounts.collect())
 
 
+def test_intake_of_csv_files_even_if_they_are_backdated(spark, tmp_path):
+    inbox, output = tmp_path / "files", str(tmp_path / "out")
+    (inbox / "small").mkdir(parents=True)
+    # The cut-off line is made up for the test.
+    for name, modified in (("AA.csv", 1_600_000_000), ("BB.csv", 1_500_000_000)):
+        (inbox / "small" / name).write_text("\n".join([STATE_FILE_HEADER, loan_line(), "cut,off"]))
+        os.utime(inbox / "small" / name, (modified, modified))
+        accounts = queries.stream_file_intake(spark, str(tmp_path), output, csv_dir=str(inbox))
+
+    names = ["small/AA.csv", "small/BB.csv"]
+    quarantine = intake.intake_delivery(spark, f"{output}/stream_file_intake").quarantine()
+    assert_same_rows(accounts, [(name, 0, 1, 1, 1, 100) for name in names])
+    assert_same_rows(quarantine, [(name, 3, "cut,off") for name in names])
+
+
 def test_a_newer_release_replaces_and_an_older_one_only_counts(spark, tmp_path):
     inbox = Inbox(tmp_path / "in", "loan_reissues")
     steps = [
