@@ -6,12 +6,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import record
+from lendscope.functions.columns import named, record
+from lendscope.operators.rows import union_shards
 from lendscope.operators.running import running_totals
 from lendscope.workspace import TASK_ROWS, materialize
 
 SIDES = ("removed", "added")
 
+# Sorts compare their first key fastest, so a digest of the queue's many fields comes before them.
+QUEUE = ("digest", "queue")
+
 
 class Pairing(NamedTuple):
     """The ``links`` that were made, and the ``rest`` in the layout of the input."""
@@ -21,34 +25,40 @@ class Pairing(NamedTuple):
 
 
 def pair_off(
-    changes: DataFrame, block: Sequence[str], values: Sequence[str], *, task_rows: int = TASK_ROWS
+    changes: DataFrame,
+    block: Sequence[str],
+    values: Sequence[str],
+    preferred: Sequence[str] = (),
+    *,
+    task_rows: int = TASK_ROWS,
 ) -> Pairing:
     """Within each block, link as many removed copies with added ones as possible.
 
     ``changes`` has one row per distinct record, with its number of either ``removed`` or ``added``
     copies. Both sides queue up in the order of their ``values``, and the n-th copy of one is linked
-    with the n-th of the other. A link has the struct ``block``, the ``values`` of its ``removed``
-    and its ``added`` record as structs, and the number of ``copies`` that it stands for. Copies are
-    never spelled out, so the work depends only on the number of distinct records.
-    """
-    # Sorts compare their first key fastest, so a digest of the block leads its many columns.
-    digested = changes.withColumn("digest", F.xxhash64(*block))
-    placed = materialize(
-        running_totals(digested, SIDES, values, ["digest", *block], task_rows=task_rows)
-    )
-    rest = placed.withColumns({side: F.col(side) - _linked(side) for side in SIDES})
+    with the n-th of the other. This is done among the records that agree in each ``preferred``
+    column in turn, and then among all that are left.
 
+    A link has the struct ``block``, the ``values`` of its ``removed`` and its ``added`` record as
+    structs, and the number of ``copies`` that it stands for. Copies are never spelled out, so the
+    work depends only on the number of distinct records.
+    """
     start = F.when(F.col("removed") > 0, F.col("removed_before")).otherwise(F.col("added_before"))
     linked = _linked("removed") + _linked("added")
-    spans = placed.where(linked > 0).select(
-        "digest",
-        F.struct(*block).alias("block"),
-        record(start=start, end=start + linked, values=F.struct(*values)).alias("span"),
-        *((F.col(side) > 0).cast("int").alias(side) for side in SIDES),
-    )
-    return Pairing(
-        _overlaps(spans, task_rows), rest.where(F.greatest(*SIDES) > 0).select(*changes.columns)
-    )
+    span = record(start=start, end=start + linked, values=F.struct(*values)).alias("span")
+    is_on_side = [(F.col(side) > 0).cast("int").alias(side) for side in SIDES]
+    unlinked = {side: F.col(side) - _linked(side) for side in SIDES}
+
+    rest, spans = changes, []
+    for turn, agreed in enumerate([*map(F.col, preferred), F.lit(None)]):
+        queue = record(turn=F.lit(turn), agreed=agreed.cast("string"), block=F.struct(*block))
+        keys = named({"digest": F.xxhash64(queue), "queue": queue})
+        queued = rest.select(*keys, *values, *SIDES)
+        placed = materialize(running_totals(queued, SIDES, values, QUEUE, task_rows=task_rows))
+        spans.append(placed.where(linked > 0).select(*QUEUE, span, *is_on_side))
+        left_over = placed.withColumns(unlinked).where(F.greatest(*SIDES) > 0)
+        rest = left_over.select("queue.block.*", *values, *SIDES)
+    return Pairing(_overlaps(union_shards(spans), task_rows), rest)
 
 
 def _linked(side: str) -> Column:
@@ -63,21 +73,20 @@ def _overlaps(spans: DataFrame, task_rows: int) -> DataFrame:
     Of two such records, the one that ends first finds the other: it is the next to end on the
     opposite side. So each record needs a single lookup, by the count of those that ended before.
     """
-    keys = ["digest", "block"]
-    ended = running_totals(spans, SIDES, ["span.end", "added"], keys, task_rows=task_rows)
+    ended = running_totals(spans, SIDES, ["span.end", "added"], QUEUE, task_rows=task_rows)
     is_removed = F.col("removed") == 1
     removed, added = (record(side=F.lit(side), number=f"{side}_before") for side in SIDES)
     seekers = ended.withColumn("place", F.when(is_removed, added).otherwise(removed))
     partners = ended.select(
-        *keys,
+        *QUEUE,
         F.when(is_removed, removed).otherwise(added).alias("place"),
         F.col("span").alias("partner"),
     )
     own, other = F.col("span.values"), F.col("partner.values")
     return (
-        seekers.join(partners, [*keys, "place"])
+        seekers.join(partners, [*QUEUE, "place"])
         .select(
-            "block",
+            "queue.block",
             F.when(is_removed, own).otherwise(other).alias("removed"),
             F.when(is_removed, other).otherwise(own).alias("added"),
             (F.col("span.end") - F.greatest("span.start", "partner.start")).alias("copies"),

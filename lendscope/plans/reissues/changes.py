@@ -7,20 +7,16 @@ from lendscope.functions.columns import record
 from lendscope.functions.numbers import money_sum
 from lendscope.operators.joins import join_null_safe
 from lendscope.operators.pairing import pair_off
-from lendscope.operators.rows import union_shards
 from lendscope.operators.sizing import measured_side
 from lendscope.schemas import LOANS
 
 RELEASE = ("state", "released_on", "previous_on")
 
-# Lenders correct these figures; the other fields are what identifies a loan.
+# Lenders correct these figures; the other fields are what identifies a loan. An unchanged amount is
+# better evidence of a link than an unchanged number of jobs, and so comes first.
 FIGURES = ("loan_amount", "jobs_retained")
 IDENTITY = tuple(name for name in LOANS.names if name not in (*FIGURES, "state"))
 
-# The figure that a link must leave unchanged, from the most convincing kind of link to the least.
-# Equal amounts are rarer by chance than equal numbers of jobs.
-AGREEMENTS = (("loan_amount",), ("jobs_retained",), ())
-
 
 def compare_versions(loans: DataFrame, reissues: DataFrame) -> DataFrame:
     """Per release and distinct loan: its copies ``before`` and ``after``.
@@ -79,7 +75,7 @@ def match_corrected_loans(loans: DataFrame, reissues: DataFrame) -> DataFrame:
     """
     gain = F.col("after") - F.col("before")
     loan = (*RELEASE, *IDENTITY)
-    rest = (
+    changed = (
         compare_versions(loans, reissues)
         .where(gain != 0)
         .select(
@@ -89,25 +85,21 @@ def match_corrected_loans(loans: DataFrame, reissues: DataFrame) -> DataFrame:
             F.greatest(gain, F.lit(0)).alias("added"),
         )
     )
-    changes = []
-    for agreeing in AGREEMENTS:
-        links, rest = pair_off(rest, [*loan, *agreeing], FIGURES)
-        changes.append(links.select("block.*", "removed", "added", "copies").drop(*agreeing))
+    links, rest = pair_off(changed, loan, FIGURES, preferred=FIGURES)
     figures = F.struct(*FIGURES)
-    changes.append(
-        rest.select(
-            *loan,
-            F.when(F.col("removed") > 0, figures).alias("removed"),
-            F.when(F.col("added") > 0, figures).alias("added"),
-            F.greatest("removed", "added").alias("copies"),
-        )
+    corrected = links.select("block.*", "removed", "added", "copies")
+    unlinked = rest.select(
+        *loan,
+        F.when(F.col("removed") > 0, figures).alias("removed"),
+        F.when(F.col("added") > 0, figures).alias("added"),
+        F.greatest("removed", "added").alias("copies"),
     )
     kind = (
         F.when(F.isnull("added"), "withdrawn")
         .when(F.isnull("removed"), "late")
         .otherwise("corrected")
     )
-    return union_shards(changes).select(
+    return corrected.unionByName(unlinked).select(
         *RELEASE,
         kind.alias("change"),
         "copies",
