@@ -6,31 +6,42 @@ from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
 from pkgutil import walk_packages
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import lendscope
+from lendscope import plans, streaming
 
 Query = Callable[..., DataFrame]
 
+JOB_PACKAGES = (plans, streaming)
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines. Each takes a session and a data folder."""
+    return {
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 def all_queries() -> dict[str, Query]:
-    """The public functions of every ``queries`` module. Each takes a session and a data folder."""
+    """The queries of every ``queries`` module of the batch and the streaming jobs."""
     found = {}
-    for package in walk_packages(lendscope.__path__, "lendscope."):
-        if package.name.endswith(".queries"):
-            for name, value in vars(import_module(package.name)).items():
-                defined_here = inspect.isfunction(value) and value.__module__ == package.name
-                if defined_here and not name.startswith("_"):
-                    found[name] = value
+    for package in JOB_PACKAGES:
+        for module in walk_packages(package.__path__, f"{package.__name__}."):
+            if module.name.endswith(".queries"):
+                found |= queries_of(import_module(module.name))
     return found
 
 
 def sql_files() -> dict[str, Path]:
     """The ``.sql`` files that lie beside the queries, by the name of what they compute."""
-    return {path.stem: path for path in sorted(Path(lendscope.__file__).parent.rglob("*.sql"))}
+    folders = (Path(package.__file__).parent for package in JOB_PACKAGES)
+    return {path.stem: path for folder in folders for path in sorted(folder.rglob("*.sql"))}
 
 
 def check_sql(name: str) -> str:
