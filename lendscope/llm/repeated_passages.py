@@ -214,29 +214,33 @@ def _cut_passages(schema: pa.Schema, shard: int, docs: pa.Table, passages: pa.Ta
 
 def _covered_words(words: Words, passages: pa.Table) -> np.ndarray:
     """For each word of the shard, whether it lies in an occurrence of one of the passages."""
-    quoted, origins = Words(passages["passage"]), passages["origin"].to_numpy()
     owners = words.owners()
     reach = np.zeros(len(owners), np.int64)
-    for last, passage in _matches(words, quoted):
-        first = last - quoted.counts[passage] + 1
-        counted = (owners[first] == owners[last]) & (first != origins[passage])
-        np.maximum.at(reach, first[counted], last[counted] + 1)
+    for first, last in _matches(words, passages):
+        in_one_text = owners[first] == owners[last]
+        np.maximum.at(reach, first[in_one_text], last[in_one_text] + 1)
     return np.maximum.accumulate(reach) > np.arange(len(reach))
 
 
-def _matches(words: Words, quoted: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of matches: the position of the last word, and the number of the passage."""
+def _matches(words: Words, passages: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In batches, the first and last word of every occurrence but a passage's single origin."""
+    quoted, origins = Words(passages["passage"]), passages["origin"].to_numpy().copy()
     spelled = _spell(pa.concat_arrays([quoted.strings(), words.strings()]))
     bounds = (LETTERS_PER_WORD * quoted.first).tolist()
     stream = spelled[bounds[-1] :]
     for begin, end in pairwise(run_bounds(quoted.first[:-1] // AUTOMATON_WORDS)):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number in range(begin, end):
-            automaton.add_word(spelled[bounds[number] : bounds[number + 1]], number)
+            is_new = automaton.add_word(spelled[bounds[number] : bounds[number + 1]], number)
+            if not is_new:
+                origins[number] = _NO_SINGLE_ORIGIN
         automaton.make_automaton()
         found = chain.from_iterable(automaton.iter(stream))
         while len(batch := np.fromiter(islice(found, 2 * MATCHES_AT_ONCE), np.int64)):
-            yield batch[0::2] // LETTERS_PER_WORD, batch[1::2]
+            last, passage = batch[0::2] // LETTERS_PER_WORD, batch[1::2]
+            first = last - quoted.counts[passage] + 1
+            is_elsewhere = first != origins[passage]
+            yield first[is_elsewhere], last[is_elsewhere]
 
 
 def _spell(words: pa.Array) -> str:
