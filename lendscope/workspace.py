@@ -1,6 +1,5 @@
 """The shared folder that holds checkpoints and the outputs of jobs run without a destination."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -23,16 +22,16 @@ Result = TypeVar("Result")
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on one machine may leave it unset, and is then given a temporary folder.
+    Where that is unset, it is a folder inside the session's warehouse directory.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendscope-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/lendscope-work"
 
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
