@@ -55,6 +55,13 @@ LARGE_LOANS = layout(loan_range=TEXT, business_name=TEXT, address=TEXT, **_LOAN_
 LOAN_REISSUES = layout(released_on=DateType(), loan_amount=MONEY, **_LOAN_DETAILS)
 FILE_LINES = layout(file_name=TEXT, line_no=LongType(), line=TEXT)
 
+# The header of a state file, and how the header of each kind of loan file begins.
+LOAN_HEADER = (
+    "LoanAmount,City,State,Zip,NAICSCode,BusinessType,RaceEthnicity,Gender,Veteran,NonProfit,"
+    "JobsRetained,DateApproved,Lender,CD"
+)
+FIRST_HEADERS = {"loans": "LoanAmount", "large_loans": "LoanRange"}
+
 LOOKUPS = {
     "sector_codes": layout(sector_code=TEXT, sector=TEXT),
     "group_codes": layout(group_code=TEXT, industry_group=TEXT),

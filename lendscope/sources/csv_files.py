@@ -15,8 +15,9 @@ from lendscope.functions.csv_text import BYTE_ORDER_MARK
 from lendscope.operators.rows import exclude_groups
 from lendscope.operators.running import running_totals
 from lendscope.operators.sizing import measured_side
-from lendscope.schemas import LARGE_LOANS, LOANS, all_text
+from lendscope.schemas import FIRST_HEADERS, LARGE_LOANS, LOANS, all_text
 from lendscope.sources.folders import Folder, escape_glob
+from lendscope.workspace import materialize
 
 # RFC 4180 doubles a quote inside a field, where Spark's default is a backslash.
 _DIALECT = {"header": True, "escape": '"'}
@@ -41,8 +42,10 @@ def scan_loans(spark: SparkSession, path: str, schema: StructType | None = LOANS
 def scan_large_loans(
     spark: SparkSession, path: str, schema: StructType | None = LARGE_LOANS
 ) -> DataFrame:
-    """Read loans with banded amounts."""
-    return scan_csv(spark, path, schema)
+    """Read loans with banded amounts. Given a schema, repeated headers are left out."""
+    if schema is None:
+        return scan_csv(spark, path)
+    return scan_shards(spark, path, schema, FIRST_HEADERS["large_loans"])
 
 
 def scan_lookup(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -54,10 +57,21 @@ def scan_shards(
     spark: SparkSession,
     paths: str | Sequence[str],
     schema: StructType = LOANS,
-    first_header: str = "LoanAmount",
+    first_header: str = FIRST_HEADERS["loans"],
 ) -> DataFrame:
     """Read state files as one table, also if concatenating them has left headers among the rows."""
-    as_text = scan_csv(spark, paths, all_text(schema))
+    return open_shards(spark.read, paths, schema, first_header)
+
+
+def open_shards(
+    reader: DataFrameReader | DataStreamReader,
+    paths: str | Sequence[str],
+    schema: StructType,
+    first_header: str,
+) -> DataFrame:
+    """The typed rows of CSV files, as a batch or a stream, without any repeated headers."""
+    paths = paths if isinstance(paths, str) else list(paths)
+    as_text = reader.csv(paths, schema=all_text(schema), **_DIALECT)
     rows = exclude_groups(as_text, schema.names[0], [first_header, BYTE_ORDER_MARK + first_header])
     return rows.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
 
@@ -80,17 +94,20 @@ def number_lines(text: DataFrame, folder: str) -> DataFrame:
     """Name and number the lines of ``open_text``, or of one batch of it as a stream.
 
     Large files stay split over many tasks. A first pass counts the lines of each split, so the
-    second can number them without shuffling any text.
+    second can number them without shuffling any text. Spark sizes the splits by the cores it has
+    at the time, so the files are scanned only once and both passes read a checkpoint of that scan.
     """
     root = Folder(text.sparkSession, folder).path
     depth = len([segment for segment in root.split("/") if segment])
     split = ["path", "start"]
-    lines = text.withColumn("serial", F.monotonically_increasing_id())
+    relative_path = F.regexp_replace("path", f"^(?:[^/]+/+){{{depth}}}", "")
+    lines = materialize(
+        text.withColumns({"path": relative_path, "serial": F.monotonically_increasing_id()})
+    )
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
-    decoded_path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     splits = running_totals(sizes, ["lines"], ["start"], by=["path"]).select(
         *split,
-        F.regexp_replace(decoded_path, f"^(?:[^/]+/+){{{depth}}}", "").alias("file_name"),
+        F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (F.col("lines_before") + 1 - F.col("first")).alias("shift"),
     )
     line_no = F.col("serial") + F.col("shift")

@@ -53,6 +53,10 @@ class StoredTable:
         """The notes of the newest commit."""
         return self._commit["notes"]
 
+    def is_made_from(self, inputs: Notes) -> bool:
+        """Whether the table exists and its newest commit notes these ``inputs``."""
+        return self.exists and self.notes.get("inputs") == inputs
+
     def folders(self, **partition: str) -> list[str]:
         """The sub-folders of plain Parquet files that hold the table, or the given partition."""
         wanted = {f"{name}={value}" for name, value in partition.items()}

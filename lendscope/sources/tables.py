@@ -5,12 +5,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lendscope.operators.hierarchy import Classification
 from lendscope.operators.sizing import spread_if_small
-from lendscope.schemas import COUNT_TABLES, LOOKUPS, TABLES, check_schema
+from lendscope.schemas import COUNT_TABLES, FIRST_HEADERS, LOOKUPS, TABLES, check_schema
 from lendscope.sources import csv_files
-from lendscope.sources.folders import Folder
+from lendscope.sources.folders import Folder, escape_glob
 
 # The tables that may be given as CSV, each with its reader.
 CSV_READERS = {
@@ -46,10 +47,23 @@ class LoanTables:
 
     def fingerprint(self, names: Iterable[str]) -> int:
         """A number that changes whenever the tables' files do. Only their listing is read."""
-        files = self.spark.read.load(
-            [self._path(name) for name in names], format="binaryFile", recursiveFileLookup=True
-        )
-        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        return self._fingerprint([self._path(name) for name in names])
+
+    def lines_fingerprint(self, name: str, csv_dir: str | None, pattern: str) -> int:
+        """The ``fingerprint`` of whatever ``file_lines`` reads."""
+        path = f"{escape_glob(csv_dir)}/{pattern}" if csv_dir else self._path(name)
+        return self._fingerprint([path])
+
+    def stream(self, name: str, reader: DataStreamReader) -> DataFrame:
+        """Open a table as a stream of its files. Its folder may be empty, but must exist."""
+        file_name = self._path(name).rpartition("/")[2]
+        if not Folder(self.spark, self.folder).find(file_name):
+            raise FileNotFoundError(f"There is no table {name} in {self.folder}.")
+        # A stream cannot be pointed at a single file, but a pattern matches a file or a folder.
+        pattern = f"{escape_glob(self.folder)}/{{{file_name}}}"
+        if name in self._csv_tables:
+            return csv_files.open_shards(reader, pattern, TABLES[name], FIRST_HEADERS[name])
+        return reader.schema(TABLES[name]).parquet(pattern)
 
     def file_lines(self, name: str, csv_dir: str | None, pattern: str) -> DataFrame:
         """Delivered lines: those of the matching files in ``csv_dir``, or else the named table."""
@@ -69,6 +83,10 @@ class LoanTables:
         """The four tables of business counts, keyed by the column they count by."""
         return {level: self.business_counts(level) for level in COUNT_TABLES}
 
+    def _fingerprint(self, paths: list[str]) -> int:
+        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.{'csv' if name in self._csv_tables else 'parquet'}"
 

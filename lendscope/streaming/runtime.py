@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from lendscope.operators.joins import join_null_safe
-from lendscope.schemas import TABLES
-from lendscope.sources.folders import escape_glob
 from lendscope.sources.stored import Notes, StoredTable
 from lendscope.sources.tables import LoanTables
 from lendscope.workspace import materialize
@@ -25,10 +23,8 @@ def arrivals_reader(spark: SparkSession) -> DataStreamReader:
 
 
 def read_arrivals(tables: LoanTables, name: str) -> DataFrame:
-    """Stream the files of a table as they appear, with its declared schema."""
-    # A stream cannot be pointed at a single file, but a pattern matches a file or a folder.
-    pattern = f"{escape_glob(tables.folder)}/{{{name}.parquet}}"
-    return arrivals_reader(tables.spark).schema(TABLES[name]).parquet(pattern)
+    """Stream the Parquet or CSV files of a table as they appear, with its declared schema."""
+    return tables.stream(name, arrivals_reader(tables.spark))
 
 
 def resumable(stream: DataFrame, folder: str) -> DataStreamWriter:

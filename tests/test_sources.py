@@ -2,7 +2,6 @@
 
 from decimal import Decimal
 from itertools import product
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -72,6 +71,26 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert_same_rows(csv_files.read_lines(session, str(folder), "*/*"), numbered(files))
 
 
+@pytest.mark.parametrize("file_count", [1, 12])
+def test_lines_keep_their_numbers_when_the_cluster_grows(spark, tmp_path, file_count):
+    lines = [f"line {number}" for number in range(6_000 // file_count)]
+    files = {f"{number}.csv": lines for number in range(file_count)}
+    for name in files:
+        (tmp_path / name).write_text("\n".join(lines))
+    session, cores = spark.newSession(), "spark.sql.leafNodeDefaultParallelism"
+    session.conf.set("spark.sql.files.openCostInBytes", "100")
+    session.conf.set(cores, "3")
+    result = csv_files.read_lines(session, str(tmp_path), "*.csv")
+    session.conf.set(cores, "7")
+    assert_same_rows(result, numbered(files))
+
+
+def test_a_repeated_header_is_no_large_loan(spark, tmp_path):
+    header = STATE_FILE_HEADER.replace("LoanAmount", "LoanRange,BusinessName,Address")
+    (tmp_path / "large_loans.csv").write_text("\n".join([header, loan_line("e,ACME,1 ST"), header]))
+    assert tuples(LoanTables(spark, str(tmp_path)).read("large_loans")[["loan_range"]]) == [("e",)]
+
+
 def test_a_table_of_the_wrong_layout_is_refused(spark, frame, tmp_path):
     frame([(31,)], "sector_code int").write.parquet(str(tmp_path / "sector_codes.parquet"))
     with pytest.raises(SchemaMismatch, match="sector_code should be string, but is int.*missing"):
@@ -146,9 +165,9 @@ class TestSharedFolder:
 
     def test_a_cluster_never_gets_a_local_folder(self):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-            shared_folder(self.session("yarn", {}))
+            shared_folder(self.session("yarn", {"spark.sql.warehouse.dir": "file:/work"}))
 
-    def test_one_machine_gets_a_temporary_folder_once(self):
-        session = self.session("local[2]", {})
-        assert shared_folder(session) == shared_folder(session)
-        assert Path(shared_folder(session)).is_dir()
+    @pytest.mark.parametrize(("master", "warehouse"), [("local", "file:/w"), ("yarn", "hdfs:/w")])
+    def test_without_the_setting_the_warehouse_is_used(self, master, warehouse):
+        session = self.session(master, {"spark.sql.warehouse.dir": warehouse})
+        assert shared_folder(session) == f"{warehouse}/lendscope-work"
