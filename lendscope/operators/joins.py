@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import all_of
-from lendscope.operators.sizing import broadcast_if_small
+from lendscope.operators.sizing import Measured, broadcast_if_small
+from lendscope.workspace import TASK_ROWS, materialize
+
+# No more keys than this can each hold a noticeable share of a table.
+SALTED_KEYS = 100_000
 
 
 def join_null_safe(
@@ -18,6 +22,34 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def join_measured(
+    rows: DataFrame,
+    side: Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """An inner or left ``join_null_safe`` in which no key of ``rows`` can overload a task.
+
+    A small side is broadcast. Otherwise the keys with more than ``task_rows`` rows are salted, and
+    their rows of the side are repeated for each salt.
+    """
+    if side.is_small:
+        return join_null_safe(rows, F.broadcast(side.table), keys, how)
+    key = F.xxhash64(*keys)
+    sizes = rows.groupBy(key.alias("_key")).agg(F.ceil(F.count("*") / task_rows).alias("_salts"))
+    hot = materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS))
+    left, right = (
+        df.withColumn("_key", key).join(F.broadcast(hot), "_key", "left").fillna({"_salts": 1})
+        for df in (rows, side.table)
+    )
+    left = left.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_salts").alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+    right = right.select(*side.table.columns, every_salt)
+    return join_null_safe(left, right, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_denominator(totals: DataFrame, counts: DataFrame, key: str) -> DataFrame:
     """Add business counts to group totals, dropping groups that ``counts`` does not list."""
     return totals.join(broadcast_if_small(counts), key)

@@ -5,6 +5,7 @@ adaptive execution splits the partitions of hot keys.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +41,27 @@ def broadcast_if_small(lookup: DataFrame, built_from: Sequence[DataFrame] = ())
     return F.broadcast(lookup) if size <= BROADCAST_FILE_BYTES else lookup
 
 
-def measured_side(df: DataFrame) -> DataFrame:
-    """Compute a derived table, measure it, and mark it for broadcast if it turns out small.
+class Measured(NamedTuple):
+    """A computed table, and whether it is small enough to broadcast."""
+
+    table: DataFrame
+    is_small: bool
+
+
+def measure(df: DataFrame) -> Measured:
+    """Compute a derived table and measure it.
 
     Adaptive execution would learn the size too, but only after shuffling the other side.
     """
     df = materialize(df)
     row_bytes = sum((_field_bytes(field) for field in df.schema), F.lit(_SLOT_BYTES))
-    size = df.agg(or_zero(F.sum(row_bytes))).first()[0]
-    return F.broadcast(df) if size <= BROADCAST_ROW_BYTES else df
+    return Measured(df, df.agg(or_zero(F.sum(row_bytes))).first()[0] <= BROADCAST_ROW_BYTES)
+
+
+def measured_side(df: DataFrame) -> DataFrame:
+    """Compute a derived table, and mark it for broadcast if it turns out small."""
+    table, is_small = measure(df)
+    return F.broadcast(table) if is_small else table
 
 
 def spread_if_small(table: DataFrame, key: str) -> DataFrame:

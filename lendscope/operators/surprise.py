@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import record
-from lendscope.operators.sizing import measured_side
+from lendscope.operators.joins import join_measured
+from lendscope.operators.sizing import Measured, measure
 from lendscope.operators.totals import attach_aggregates
 from lendscope.workspace import materialize
 
@@ -35,12 +36,13 @@ def surprise_scores(df: DataFrame, expectations: Mapping[str, Expectation]) -> D
     """
     cells = (record(_name=F.lit(name), **each.hashed()) for name, each in expectations.items())
     counts = df.select(F.inline(F.array(*cells))).groupBy("_name", "_context", "_outcome").count()
-    scores = measured_side(_cell_scores(materialize(counts)))
+    scores, is_small = measure(_cell_scores(materialize(counts)))
     scored = df
     for name, expected in expectations.items():
         keys = expected.hashed()
         own = scores.where(F.col("_name") == name).select(*keys, F.col("_score").alias(name))
-        scored = scored.withColumns(keys).join(own, list(keys)).drop(*keys)
+        keyed = scored.withColumns(keys)
+        scored = join_measured(keyed, Measured(own, is_small), list(keys)).drop(*keys)
     return scored
 
 
