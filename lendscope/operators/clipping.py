@@ -1,5 +1,7 @@
 """Sigma clipping: refitting a normal until it has no outliers left."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,107 +9,90 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from lendscope.functions.numbers import ratio
-from lendscope.operators.joins import join_null_safe
-from lendscope.operators.profiling import category_counts
+from lendscope.functions.columns import named
+from lendscope.functions.numbers import size_band
+from lendscope.operators.joins import join_measured
 from lendscope.operators.rows import union_shards
-from lendscope.operators.sizing import measured_side
+from lendscope.operators.sizing import measure
 from lendscope.workspace import materialize
 
-# A task holds two numbers per distinct value, so this many take 32 MB.
-TASK_VALUES = 2_000_000
+# Bands are this many times narrower than their values. Values up to a million fill 230,000 at most.
+RESOLUTION = 2**14
 
-FIT = pa.schema(
-    {"rows": "int64", "kept": "int64", "rounds": "int32", "mean": "double", "sd": "double"}
+# A group's fit. While it is unfinished, ``low`` and ``high`` enclose the values that are left.
+_FIT = pa.schema(
+    {
+        "rows": "int64",
+        "kept": "int64",
+        "rounds": "int32",
+        **dict.fromkeys(("mean", "sd", "low", "high"), "double"),
+    }
 )
 
 
 def sigma_clip(
-    df: DataFrame, col: str, key: str, limit: float, *, task_values: int = TASK_VALUES
+    df: DataFrame, col: str, key: str, limit: float, *, resolution: float = RESOLUTION
 ) -> DataFrame:
     """Per group: remove values beyond ``limit`` sample deviations from the mean, until none is.
 
     Returns the group's ``rows``, those ``kept``, the ``rounds`` that removed something, and the
-    ``mean`` and ``sd`` of what is left. Equal values are counted first. A group with at most
-    ``task_values`` different values is finished inside one task; a larger one takes one
-    distributed aggregation per round.
+    ``mean`` and ``sd`` of what is left. A pass sums the values up in narrow bands, and rounds are
+    played on those for as long as they remove whole bands only. A round that cuts through a band
+    is left to the next pass. So the result is exact, and ``resolution`` changes only the cost.
     """
     if limit < 1:
         raise ValueError("A limit below one deviation could remove every value.")
-    value = F.col(col).cast("double").alias("value")
-    values = materialize(category_counts(df.where(F.isnotnull(col)), key, value, name="copies"))
-    large_keys = materialize(values.groupBy(key).count().where(F.col("count") > task_values))
-    if large_keys.isEmpty():
-        return _clip_in_tasks(values, key, limit)
-    large_keys = measured_side(large_keys.select(key))
-    small = join_null_safe(values, large_keys, [key], "left_anti")
-    large = materialize(join_null_safe(values, large_keys, [key], "left_semi"))
-    return _clip_in_tasks(small, key, limit).unionByName(_clip_by_passes(large, key, limit))
-
-
-def _clip_in_tasks(values: DataFrame, key: str, limit: float) -> DataFrame:
-    def clip(group: pa.Table) -> pa.Table:
-        left, copies = group["value"].to_numpy(), group["copies"].to_numpy()
-        rows, rounds = copies.sum(), 0
-        while True:
-            kept = copies.sum()
-            mean = copies @ left / kept if len(left) > 1 else left[0]
-            sd = np.sqrt(copies @ (left - mean) ** 2 / (kept - 1)) if kept > 1 else None
-            outlying = np.abs(left - mean) > limit * (sd or 0)
-            if not outlying.any():
-                fit = pa.table([[rows], [kept], [rounds], [mean], [sd]], schema=FIT)
-                return fit.add_column(0, key, group[key][:1])
-            left, copies, rounds = left[~outlying], copies[~outlying], rounds + 1
-
-    schema = StructType([values.schema[key], *from_arrow_schema(FIT)])
-    return values.groupBy(key).applyInArrow(clip, schema)
-
-
-def _clip_by_passes(values: DataFrame, key: str, limit: float) -> DataFrame:
-    """What is left of a group is always an interval, so a pass needs only its two ends."""
-    active = measured_side(
-        values.groupBy(key).agg(
-            F.sum("copies").alias("rows"),
-            F.lit(0).alias("rounds"),
-            F.percentile_approx("value", 0.5, 100).alias("centre"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
+    value = F.col("value")
+    left = df.where(F.isnotnull(col)).select(
+        key,
+        F.col(col).cast("double").alias("value"),
+        F.lit(None).cast("long").alias("rows"),
+        F.lit(0).alias("rounds"),
     )
-    reach = F.coalesce("sd", F.lit(0.0)) * limit
-    low, high = F.col("mean") - reach, F.col("mean") + reach
-    has_outliers = (F.col("least") < low) | (F.col("greatest") > high)
     finished = []
-    while not active.isEmpty():
-        left = join_null_safe(values, active, [key]).where(
-            F.col("value").between(F.col("low"), F.col("high"))
-        )
-        fits = materialize(_fit(left, key))
-        finished.append(fits.where(~has_outliers).select(key, *FIT.names))
-        active = measured_side(
-            fits.where(has_outliers).select(
-                key,
-                "rows",
-                (F.col("rounds") + 1).alias("rounds"),
-                "centre",
-                F.greatest("least", low).alias("low"),
-                F.least("greatest", high).alias("high"),
-            )
-        )
-    return union_shards(finished)
+    while True:
+        fits = materialize(_clip_bands(left, key, limit, resolution))
+        finished.append(fits.where(F.isnull("low")).drop("low", "high"))
+        unfinished = fits.where(F.isnotnull("low"))
+        if unfinished.isEmpty():
+            return union_shards(finished)
+        rest = join_measured(left.select(key, value), measure(unfinished), [key])
+        left = materialize(rest.where(value.between(F.col("low"), F.col("high")))[left.columns])
 
 
-def _fit(left: DataFrame, key: str) -> DataFrame:
-    """Sums are taken around the group's median, which keeps the variance free of cancellation."""
-    offset, copies = F.col("value") - F.col("centre"), F.col("copies")
-    kept, least, greatest = F.sum(copies), F.min("value"), F.max("value")
-    shift = F.sum(offset * copies) / kept
-    squares = F.greatest(F.sum(offset * offset * copies) - shift * shift * kept, F.lit(0.0))
-    varies = least < greatest
-    return left.groupBy(key, "rows", "rounds", "centre").agg(
-        kept.alias("kept"),
-        least.alias("least"),
-        greatest.alias("greatest"),
-        F.when(varies, F.col("centre") + shift).otherwise(least).alias("mean"),
-        F.sqrt(ratio(F.when(varies, squares).otherwise(0.0), kept - 1)).alias("sd"),
-    )
+def _clip_bands(values: DataFrame, key: str, limit: float, resolution: float) -> DataFrame:
+    def clip(bands: pa.Table) -> pa.Table:
+        bands = bands.sort_by("least")
+        counts, means, variances, least, greatest = (bands[name].to_numpy() for name in names)
+        fit = {"rows": bands["rows"][0].as_py() or counts.sum()}
+        rounds = bands["rounds"][0].as_py()
+        while True:
+            kept, is_left = counts.sum(), counts > 0
+            smallest, largest = least[is_left][0], greatest[is_left][-1]
+            mean = np.clip(counts @ means / kept, smallest, largest)
+            squares = counts @ (variances + (means - mean) ** 2) if smallest < largest else 0.0
+            sd = math.sqrt(squares / (kept - 1)) if kept > 1 else None
+            low, high = mean - limit * (sd or 0), mean + limit * (sd or 0)
+            if not (smallest < low or largest > high):
+                fit.update(kept=kept, mean=mean, sd=sd)
+                break
+            rounds += 1
+            counts = counts * ((greatest >= low) & (least <= high))
+            if counts[(least < low) | (greatest > high)].any():
+                fit.update(low=max(low, smallest), high=min(high, largest))
+                break
+        result = pa.Table.from_pylist([{**fit, "rounds": rounds}], _FIT)
+        return result.add_column(0, key, bands[key][:1])
+
+    summary = {
+        "count": F.count("*"),
+        "mean": F.avg("value"),
+        "variance": F.var_pop("value"),
+        "least": F.min("value"),
+        "greatest": F.max("value"),
+    }
+    names = list(summary)
+    band = size_band("value", resolution).alias("band")
+    bands = values.groupBy(key, "rows", "rounds", band).agg(*named(summary))
+    schema = StructType([values.schema[key], *from_arrow_schema(_FIT)])
+    return bands.groupBy(key).applyInArrow(clip, schema)

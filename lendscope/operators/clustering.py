@@ -1,5 +1,6 @@
 """K-means over a few standardized features."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -7,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import record
+from lendscope.operators.convergence import warn_unconverged
 from lendscope.operators.sampling import DEFAULT_SEED
 from lendscope.workspace import materialize
 
-GRID_CELLS_PER_SD = 16
-SEEDING_CELLS = 20_000
+# The grid that seeding works on spans all rows, with as many steps per axis as this allows.
+GRID_CELLS = 64_000
 RESTARTS = 10
 MAX_PASSES = 100
 
@@ -63,14 +65,15 @@ def _nearest(axes: Sequence[Column], centres: Sequence[Sequence[float]]) -> Colu
 def _seed_centres(
     points: DataFrame, axes: Sequence[Column], k: int, seed: int
 ) -> list[list[float]]:
+    steps = max(round(GRID_CELLS ** (1 / len(axes))), 2)
     grid = [
-        F.floor(F.asinh(axis) * GRID_CELLS_PER_SD).alias(f"cell_{number}")
+        F.floor((F.atan(axis / 2) / math.pi + 0.5) * steps).alias(f"cell_{number}")
         for number, axis in enumerate(axes)
     ]
     summary = points.groupBy(*grid).agg(
         F.count("*").alias("rows"), F.array(*map(F.avg, axes)).alias("mean")
     )
-    cells = summary.orderBy(F.desc("rows"), *summary.columns).limit(SEEDING_CELLS).collect()
+    cells = sorted(summary.collect())
     means, rows = np.array([cell.mean for cell in cells]), np.array([cell.rows for cell in cells])
     generator = np.random.default_rng(seed)
     return min(_cluster_cells(means, rows, k, generator) for _ in range(RESTARTS))[1]
@@ -125,4 +128,5 @@ def _refine(
             return previous
         else:
             previous, centres = centres, means
+    warn_unconverged("K-means", MAX_PASSES)
     return centres

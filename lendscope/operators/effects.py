@@ -1,23 +1,22 @@
 """Additive effects of categorical columns on a number."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.numbers import or_zero, ratio
-from lendscope.operators.joins import join_null_safe
+from lendscope.operators.convergence import warn_unconverged
+from lendscope.operators.joins import join_measured
 from lendscope.operators.rows import stack_labelled
-from lendscope.operators.sizing import broadcast_if_small, measured_side
-from lendscope.workspace import TASK_ROWS, materialize
+from lendscope.operators.sizing import Measured, measure
+from lendscope.workspace import materialize
 
-# The dense system of this many unknowns takes 128 MB.
-MAX_SOLVED_LEVELS = 4096
+MAX_STEPS = 1_000
+
+# A fit is done when the levels' mean residuals are this small against the cells' means.
+TOLERANCE = 1e-12
 
 
 def two_way_effects(df: DataFrame, col: str, centred: str, other: str) -> DataFrame:
@@ -26,88 +25,73 @@ def two_way_effects(df: DataFrame, col: str, centred: str, other: str) -> DataFr
     Returns ``factor``, ``level``, ``rows`` and ``effect``. The effects of ``centred`` average
     zero, weighted by rows, within each set of levels that the other factor connects.
 
-    The fit is direct, with no iteration. The factor with more levels is eliminated in parallel
-    (Frisch-Waugh-Lovell), which leaves one equation per level of the smaller factor.
+    The rows are summed per pair of levels. The ``other`` factor is then eliminated (Frisch, Waugh
+    and Lovell) and the rest solved by conjugate gradients on that sparse table. Both factors stay
+    distributed, and may have any number of levels.
     """
-    spark = df.sparkSession
-    sums = [F.sum("rows").alias("rows"), F.sum("total").alias("total")]
     cells = materialize(
         df.dropna(subset=[col, centred, other])
-        .groupBy(centred, other)
-        .agg(F.count("*").alias("rows"), F.sum(col).alias("total"))
+        .groupBy(F.col(centred).alias("level"), F.col(other).alias("other"))
+        .agg(F.count("*").alias("count"), F.avg(col).alias("mean"))
     )
-    size = cells.agg(
-        *(F.count_distinct(factor).alias(factor) for factor in (centred, other)),
-        or_zero(ratio(F.sum("total"), F.sum("rows"))).alias("mean"),
+    count, mean = F.col("count"), F.col("mean")
+    overall, squares = cells.agg(
+        or_zero(ratio(F.sum(count * mean), F.sum(count))), or_zero(F.sum(count * mean * mean))
     ).first()
-    solved, absorbed = sorted((centred, other), key=lambda factor: size[factor])
-    if size[solved] > MAX_SOLVED_LEVELS:
-        raise ValueError(f"Both factors have more than {MAX_SOLVED_LEVELS} levels.")
-
-    cells = cells.withColumn("total", F.col("total") - F.col("rows") * size["mean"])
-    levels = cells.groupBy(solved).agg(*sums).toArrow()
-    tasks = max(1, math.ceil(size[solved] * size[absorbed] / TASK_ROWS))
-    projection = _eliminate(cells, absorbed, solved, levels[solved].to_pylist(), tasks)
-    effects = _solve(
-        projection, levels["rows"].to_numpy(), levels["total"].to_numpy(), solved == centred
-    )
-
-    solved_effects = spark.createDataFrame(levels.append_column("effect", pa.array(effects)))
-    unexplained = F.col("total") - F.col("rows") * F.col("effect")
-    absorbed_effects = (
-        cells.join(broadcast_if_small(solved_effects.select(solved, "effect")), solved)
-        .groupBy(absorbed)
-        .agg(F.sum("rows").alias("rows"), (F.sum(unexplained) / F.sum("rows")).alias("effect"))
+    solved = _conjugate_gradients(cells, TOLERANCE**2 * squares)
+    unexplained = F.sum(count * (mean - overall - F.col("effect"))) / F.sum(count)
+    eliminated = (
+        cells.join(solved, "level")
+        .groupBy("other")
+        .agg(F.sum(count).alias("rows"), unexplained.alias("effect"))
+        .withColumnRenamed("other", "level")
     )
-    by_factor = {
-        factor: table.select(F.col(factor).alias("level"), "rows", "effect")
-        for factor, table in ((solved, solved_effects), (absorbed, absorbed_effects))
-    }
-    return stack_labelled(by_factor, "factor")
+    return stack_labelled({centred: solved, other: eliminated}, "factor")
 
 
-def _eliminate(
-    cells: DataFrame, absorbed: str, solved: str, levels: list[str], tasks: int
-) -> np.ndarray:
-    """What the absorbed factor explains of the solved one's normal equations.
+def _conjugate_gradients(cells: DataFrame, allowed_error: float) -> DataFrame:
+    """Each ``level`` with its ``rows`` and ``effect``.
 
-    The last column belongs to their right-hand side. Tasks take whole absorbed levels, each of
-    which has at most one cell per solved level however many rows it stands for.
+    Starting from zero and scaling each level by its rows keeps every step's weighted mean at zero
+    within each connected set, so those sets need not be found.
     """
-
-    def project(block: pd.DataFrame) -> pd.DataFrame:
-        line = pd.factorize(block[absorbed])[0]
-        counts = np.zeros((line.max() + 1, len(levels)))
-        counts[line, pd.Index(levels).get_indexer(block[solved])] = block["rows"]
-        totals = np.bincount(line, weights=block["total"])
-        part = (counts.T / counts.sum(axis=1)) @ np.column_stack([counts, totals])
-        row, column = np.nonzero(part)
-        return pd.DataFrame({"i": row, "j": column, "value": part[row, column]})
-
-    entries = (
-        cells.groupBy(F.pmod(F.xxhash64(absorbed), F.lit(tasks)))
-        .applyInPandas(project, "i int, j int, value double")
-        .groupBy("i", "j")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
+    count, rows, effect, residual, direction, image = map(
+        F.col, ("count", "rows", "effect", "residual", "direction", "image")
     )
-    projection = np.zeros((len(levels), len(levels) + 1))
-    projection[entries["i"].to_numpy(), entries["j"].to_numpy()] = entries["value"].to_numpy()
-    return projection
 
+    def departure(name: str) -> Column:
+        alike, value = Window.partitionBy("other"), F.col(name)
+        return count * (value - F.sum(count * value).over(alike) / F.sum(count).over(alike))
 
-def _solve(
-    projection: np.ndarray, rows: np.ndarray, totals: np.ndarray, average_zero: bool
-) -> np.ndarray:
-    """The equations leave one constant free per connected set; its weighted mean pins that down."""
-    overlap, explained = projection[:, :-1], projection[:, -1]
-    connected = overlap > 0
-    while not np.array_equal(wider := connected.astype(np.float32) @ connected > 0, connected):
-        connected = wider
-    set_mean = connected * rows / (connected @ rows)[:, None]
-    system = np.diag(rows) - overlap + rows[:, None] * set_mean
-    effects = np.linalg.solve(system, totals - explained)
-    return effects if average_zero else effects + set_mean @ (totals / rows)
+    levels, is_small = measure(
+        cells.withColumn("part", departure("mean"))
+        .groupBy("level")
+        .agg(F.sum(count).alias("rows"), F.sum("part").alias("residual"))
+        .withColumns({"effect": F.lit(0.0), "direction": residual / rows})
+    )
+    for _ in range(MAX_STEPS):
+        stepped = materialize(
+            cells.join(F.broadcast(levels) if is_small else levels, "level")
+            .withColumn("part", departure("direction"))
+            .groupBy(*levels.columns)
+            .agg(F.sum("part").alias("image"))
+        )
+        products = (residual * residual, residual * image, image * image, rows * direction * image)
+        sums = stepped.agg(*(or_zero(F.sum(product / rows)) for product in products))
+        error, overlap, reach, curvature = sums.first()
+        if error <= allowed_error:
+            break
+        step = error / curvature
+        error_left = error - 2 * step * overlap + step * step * reach
+        levels = (
+            stepped.withColumn("effect", effect + step * direction)
+            .withColumn("residual", residual - step * image)
+            .withColumn("direction", residual / rows + max(error_left, 0) / error * direction)
+            .drop("image")
+        )
+    else:
+        warn_unconverged("The fit of two-way effects", MAX_STEPS)
+    return levels.select("level", "rows", "effect")
 
 
 @dataclass(frozen=True)
@@ -118,7 +102,7 @@ class AdditiveModel:
     """
 
     mean: float
-    effects: Sequence[tuple[Sequence[str], DataFrame]] = ()
+    effects: Sequence[tuple[Sequence[str], Measured]] = ()
 
     @classmethod
     def fit(
@@ -143,7 +127,7 @@ class AdditiveModel:
         unexplained = F.sum(F.col("_total") - F.col("_weight") * F.col("prediction"))
         effect = ratio(unexplained, F.sum("_weight") + prior_weight).alias("_effect")
         for factor in factors:
-            levels = measured_side(model.predict(cells).groupBy(*factor).agg(effect))
+            levels = measure(model.predict(cells).groupBy(*factor).agg(effect))
             model = cls(model.mean, (*model.effects, (factor, levels)))
         return model
 
@@ -152,7 +136,7 @@ class AdditiveModel:
         df = df.withColumn("prediction", F.lit(self.mean))
         for factor, levels in self.effects:
             df = (
-                join_null_safe(df, levels, factor, "left")
+                join_measured(df, levels, factor, "left")
                 .withColumn("prediction", F.col("prediction") + or_zero("_effect"))
                 .drop("_effect")
             )

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.operators.convergence import warn_unconverged
+
 # Bins are 0.1% wide, far narrower than the narrowest component. Amounts from one cent to the
 # largest that the money type holds fill at most 42,500 of them.
 BINS_PER_UNIT = 1024
@@ -14,7 +16,7 @@ BINS_PER_UNIT = 1024
 # Without a floor, a component would collapse onto a popular amount.
 MIN_SD = 0.05
 
-MAX_STEPS = 500
+MAX_STEPS = 10_000
 MIN_GAIN = 1e-7
 
 RESULT = pa.schema(
@@ -101,6 +103,8 @@ def _maximize(histogram: Histogram, mixture: Mixture) -> tuple[float, Mixture]:
         likelihood, membership = _expect(histogram, mixture)
         if likelihood - before < MIN_GAIN:
             break
+    else:
+        warn_unconverged("The mixture fit", MAX_STEPS)
     return likelihood, mixture
 
 

@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from lendscope.functions.columns import record
 from lendscope.functions.numbers import or_zero
 from lendscope.functions.text import words
-from lendscope.operators.sizing import measured_side
+from lendscope.operators.joins import join_measured
+from lendscope.operators.sizing import measure
 from lendscope.workspace import materialize
 
 # Every word counts as also seen this many times with the overall mix of labels, which keeps rare
 # words from deciding.
 PRIOR_SIGHTINGS = 20
 
-# A word seen once says next to nothing, and such words are most of the vocabulary.
-MIN_SIGHTINGS = 2
-
 # Stands for the text as a whole, so that the same pass counts words and examples.
 _ANY_TEXT = ""
 
@@ -41,17 +39,11 @@ def classify_by_words(df: DataFrame, examples: DataFrame, text: str, label: str)
         seen = or_zero(F.sum(F.when(F.col(label) == name, F.col("count"))))
         evidence.append(F.log1p(seen / (PRIOR_SIGHTINGS * prior)).alias(column))
         scores.append(record(score=or_zero(F.sum(column)) + math.log(prior), label=F.lit(name)))
-    vocabulary = (
-        sightings.groupBy("word")
-        .agg(F.sum("count").alias("seen"), *evidence)
-        .where(F.col("seen") >= MIN_SIGHTINGS)
-    )
+    vocabulary = measure(sightings.groupBy("word").agg(*evidence))
+    used_words = df.select(text).distinct().withColumn("word", F.explode_outer(words(text)))
     predictions = (
-        df.select(text)
-        .distinct()
-        .withColumn("word", F.explode_outer(words(text)))
-        .join(measured_side(vocabulary), "word", "left")
+        join_measured(used_words, vocabulary, ["word"], "left")
         .groupBy(text)
         .agg(F.array_max(F.array(*scores))["label"].alias("prediction"))
     )
-    return df.join(measured_side(predictions), text, "left")
+    return join_measured(df, measure(predictions), [text], "left")
