@@ -1,24 +1,31 @@
 """Random samples that depend only on the rows' values and a seed.
 
-Partitioning, row order and retried tasks therefore cannot change a result.
+Partitioning, row order and retried tasks therefore cannot change a result. Both samplers split a
+group by a hash of its values, share the draws out among the parts, and work on each part alone.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.numbers import dollars_per, size_band
+from lendscope.functions.numbers import CENTS_PER_DOLLAR, cents, dollars_per
 from lendscope.operators.joins import join_null_safe
 from lendscope.operators.profiling import category_counts
-from lendscope.operators.ranking import leading_rows
+from lendscope.operators.sizing import measured_side
+from lendscope.workspace import materialize
 
 DEFAULT_SEED = 20200630
 
-# Bands about 6% wide leave well under a thousandth of the variance of loan sizes within them.
-BOOTSTRAP_RESOLUTION = 16
+# With this many buckets per draw, about one row in eight lies in a bucket that is drawn from.
+BUCKETS_PER_DRAW = 8
+
+# The different amounts that one task resamples, and the resamples that it holds at once.
+BLOCK_AMOUNTS = 2_000
+RESAMPLES_AT_ONCE = 250
 
 
 def sample_per_group(
@@ -26,28 +33,42 @@ def sample_per_group(
 ) -> DataFrame:
     """Draw ``size`` rows per group without replacement, with a ``draw`` number and a ``weight``.
 
-    Every row gets a random exponential arrival time, and the earliest are drawn. Copies of a row
-    cannot be told apart, so they are counted and their sorted arrivals are generated directly
-    (Rényi's representation). Only rows whose first copy is early enough need the later ones.
+    A first pass counts each group's rows per bucket, and places are drawn at random among them, so
+    every copy of a row has its own chance. The second pass drops the buckets without a draw before
+    it shuffles, and sorts each of the others on its own.
     """
-    copy = F.col("_copy")
-
-    def wait_for(number: Column) -> Column:
-        random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *df.columns, number), 11)
-        uniform = (random_bits + 1) / 2.0**53
-        return -F.log(uniform) / (F.col("_copies") - number + 1)
-
-    distinct = category_counts(df, *df.columns, name="_copies")
-    earliest = leading_rows(distinct, [wait_for(F.lit(1))], size, by)
-    needed = F.least("_copies", size - F.col("rank") + 1).cast("int")
-    arrival = F.sum(wait_for(copy)).over(Window.partitionBy(*df.columns).orderBy(copy))
-    arrivals = earliest.withColumn("_copy", F.explode(F.sequence(F.lit(1), needed))).withColumn(
-        "_arrival", arrival
+    keys, bucket = list(by), [*by, "_bucket"]
+    values = df.drop(*by).columns
+
+    def draw_places(buckets: pd.DataFrame) -> pd.DataFrame:
+        buckets = buckets.sort_values("_bucket")
+        bounds = np.append(0, buckets["_rows"].cumsum())
+        generator = np.random.default_rng(abs(int(buckets["_seed"].iloc[0])))
+        places = generator.choice(bounds[-1], min(size, bounds[-1]), replace=False)
+        drawn_from = np.searchsorted(bounds, places, "right") - 1
+        return buckets[bucket].take(drawn_from).assign(
+            _place=places - bounds[drawn_from],
+            draw=np.arange(1, len(places) + 1),
+            weight=bounds[-1] / len(places),
+        )
+
+    if size < 1:
+        raise ValueError("A sample must have at least one row.")
+    rows = df.withColumn("_bucket", F.pmod(F.xxhash64(*df.columns), BUCKETS_PER_DRAW * size))
+    schema = f"{rows.select(*bucket).schema.toDDL()}, _place bigint, draw int, weight double"
+    draws = measured_side(
+        category_counts(rows, *bucket, name="_rows")
+        .withColumn("_seed", F.xxhash64(F.lit(seed), *keys))
+        .groupBy(*keys)
+        .applyInPandas(draw_places, schema)
     )
-    drawn = leading_rows(arrivals, ["_arrival", *df.columns], size, by)
-    weight = F.col("_rows") / F.least("_rows", F.lit(size))
-    return join_null_safe(drawn, category_counts(df, *by, name="_rows"), by).select(
-        *by, F.col("rank").alias("draw"), *df.drop(*by).columns, weight.alias("weight")
+    candidates = join_null_safe(rows, draws.select(*bucket), bucket, "left_semi")
+    end = F.sum("_copies").over(Window.partitionBy(*bucket).orderBy(*df.columns))
+    placed = category_counts(candidates, *bucket, *values, name="_copies").withColumn("_end", end)
+    return (
+        join_null_safe(placed, draws, bucket)
+        .where(F.col("_place").between(F.col("_end") - F.col("_copies"), F.col("_end") - 1))
+        .select(*by, "draw", *values, "weight")
     )
 
 
@@ -58,45 +79,80 @@ def bootstrap_mean(
     resamples: int = 1000,
     level: float = 0.95,
     seed: int = DEFAULT_SEED,
+    *,
+    block_amounts: int = BLOCK_AMOUNTS,
 ) -> DataFrame:
     """Per group: ``rows``, the exact ``mean`` amount and a percentile interval around it.
 
-    One pass reduces a group to a histogram of at most some 1,200 narrow bands. A resample draws
-    the group's number of rows from the bands, with replacement. What the draws from one band add
-    up to is taken from a normal with that band's own mean and variance, which is exact for a band
-    of one amount. So the cost of resampling does not grow with the number of rows.
+    Every resample draws the group's number of rows from its real amounts, with replacement. Rows
+    are counted per exact amount, and the amounts are dealt out to blocks. A resample's draws are
+    shared out among the blocks, each block makes its own, and Spark adds up the blocks' sums.
     """
-    tail = 100 * (1 - level) / 2
-    keys = list(by)
-
-    def resample(bands: pd.DataFrame) -> pd.DataFrame:
-        bands = bands.sort_values("least", ignore_index=True)
-        counts, means = bands["rows"].to_numpy(), bands["mean"].to_numpy()
-        least, greatest = bands["least"].to_numpy(), bands["greatest"].to_numpy()
-        rows = counts.sum()
-        generator = np.random.default_rng(abs(int(bands["seed"][0])))
-        draws = generator.multinomial(rows, counts / rows, size=resamples)
-        errors = bands["sd"].to_numpy() / np.sqrt(np.maximum(draws, 1))
-        drawn_means = generator.normal(means, errors).clip(least, greatest)
-        interval = np.percentile((draws * drawn_means).sum(axis=1) / rows, [tail, 100 - tail])
-        low, high, mean = np.clip([*interval, counts @ means / rows], least[0], greatest[-1])
-        return bands.loc[:0, keys].assign(rows=rows, mean=mean, ci_low=low, ci_high=high)
-
-    value = F.col(amount).cast("double")
-    histograms = (
-        df.where(value.isNotNull())
-        .groupBy(*by, size_band(value, BOOTSTRAP_RESOLUTION).alias("band"))
-        .agg(
-            F.count("*").alias("rows"),
-            dollars_per(F.sum(amount), F.count("*")).alias("mean"),
-            # Single precision hides the last bits, which vary with the order of summation.
-            F.stddev_pop(value).cast("decimal(20,3)").cast("float").alias("sd"),
-            F.min(value).alias("least"),
-            F.max(value).alias("greatest"),
+    counted = materialize(category_counts(df.dropna(subset=amount), *by, amount, name="copies"))
+    groups = measured_side(
+        counted.groupBy(*by).agg(
+            F.sum("copies").alias("rows"),
+            dollars_per(F.sum(F.col(amount) * F.col("copies")), F.sum("copies")).alias("mean"),
+            F.min(amount).cast("double").alias("least"),
+            F.max(amount).cast("double").alias("greatest"),
+            F.ceil(F.count("*") / block_amounts).alias("blocks"),
         )
+    )
+    amounts = join_null_safe(counted, groups, by).select(
+        *by,
+        F.pmod(F.xxhash64(amount), "blocks").alias("block"),
+        cents(amount).cast("double").alias("cents"),
+        "copies",
+    )
+    sums = _resampled_sums(amounts, by, resamples, seed).select(
+        *by, F.posexplode("sums").alias("resample", "cents")
+    )
+    tail = (1 - level) / 2
+    intervals = (
+        sums.groupBy(*by, "resample")
+        .agg(F.sum(F.col("cents").cast("decimal(38,0)")).alias("cents"))
+        .groupBy(*by)
+        .agg(F.percentile("cents", [tail, 1 - tail]).alias("ends"))
+    )
+    ends = (F.col("ends")[end] / (F.col("rows") * CENTS_PER_DOLLAR) for end in (0, 1))
+    low, high = (F.least(F.greatest(end, "least"), "greatest") for end in ends)
+    return join_null_safe(intervals, groups, by).select(
+        *by, "rows", "mean", low.alias("ci_low"), high.alias("ci_high")
+    )
+
+
+def _resampled_sums(amounts: DataFrame, by: Sequence[str], resamples: int, seed: int) -> DataFrame:
+    """Per block, the ``sums`` in cents of what each resample draws from it."""
+    keys, block = list(by), [*by, "block"]
+
+    def share_out(blocks: pd.DataFrame) -> pd.DataFrame:
+        blocks = blocks.sort_values("block")
+        rows = blocks["rows"].to_numpy()
+        generator = np.random.default_rng(abs(int(blocks["seed"].iloc[0])))
+        draws = generator.multinomial(rows.sum(), rows / rows.sum(), size=resamples)
+        seeds = generator.integers(2**63, size=len(rows))
+        return blocks[block].assign(draws=list(draws.T), seed=seeds)
+
+    def resample(own: pd.DataFrame, share: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("cents")
+        values, chances = own["cents"].to_numpy(), own["copies"].to_numpy() / own["copies"].sum()
+        generator = np.random.default_rng(share["seed"][0])
+        batches = np.array_split(share["draws"][0], math.ceil(resamples / RESAMPLES_AT_ONCE))
+        sums = [(generator.multinomial(draws, chances) * values).sum(axis=1) for draws in batches]
+        return share[keys].assign(sums=[np.concatenate(sums)])
+
+    key_types = amounts.select(*by).schema.toDDL()
+    shares = (
+        amounts.groupBy(*block)
+        .agg(F.sum("copies").alias("rows"))
         .withColumn("seed", F.xxhash64(F.lit(seed), *by))
+        .groupBy(*by)
+        .applyInPandas(share_out, f"{key_types}, block bigint, draws array<bigint>, seed bigint")
     )
-    key_types = df.select(*by).schema.toDDL()
-    return histograms.groupBy(*by).applyInPandas(
-        resample, f"{key_types}, rows bigint, mean double, ci_low double, ci_high double"
+    # Blocks are small in bytes but costly in time, so their partitions must not be merged.
+    tasks = 2 * amounts.sparkSession.sparkContext.defaultParallelism
+    own, share = (
+        side.toDF(*side.columns).repartition(tasks, *block).groupBy(*block)
+        for side in (amounts, shares)
     )
+    return own.cogroup(share).applyInPandas(resample, f"{key_types}, sums array<double>")

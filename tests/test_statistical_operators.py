@@ -9,14 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendscope.operators import normal_model, sketches
+from lendscope.operators import clustering, effects, mixture, normal_model, sketches
 from lendscope.operators.clipping import sigma_clip
 from lendscope.operators.clustering import k_means
+from lendscope.operators.convergence import NotConverged
 from lendscope.operators.effects import two_way_effects
 from lendscope.operators.histograms import histogram, joint_histogram
 from lendscope.operators.mixture import lognormal_mixture
 from lendscope.operators.regression import linear_relationship
 from lendscope.operators.sampling import bootstrap_mean, sample_per_group
+from lendscope.operators.word_classifier import classify_by_words
 from tests import brute_force
 from tests.support import assert_same_rows, tuples
 
@@ -97,8 +99,8 @@ def test_lines_through_degenerate_points(frame):
     )
 
 
-@pytest.mark.parametrize("task_values", [10_000, 100, 0])
-def test_clipping_is_the_same_in_tasks_and_by_passes(frame, task_values):
+@pytest.mark.parametrize("resolution", [2**14, 4, 0])
+def test_clipping_is_exact_however_wide_the_bands_are(frame, resolution):
     generator = np.random.default_rng(3)
     groups = {
         "heavy tails": generator.standard_t(3, 400).round(2).tolist(),
@@ -109,7 +111,7 @@ def test_clipping_is_the_same_in_tasks_and_by_passes(frame, task_values):
     table = frame([(g, x) for g, values in groups.items() for x in values], "g string, x double")
     wanted = [(name, *brute_force.sigma_clip(values, 3)) for name, values in groups.items()]
     assert wanted[0][3] > 2
-    assert_same_rows(sigma_clip(table, "x", "g", 3, task_values=task_values), wanted)
+    assert_same_rows(sigma_clip(table, "x", "g", 3, resolution=resolution), wanted)
 
 
 @pytest.mark.parametrize(("states", "industries"), [(3, 8), (8, 3)])
@@ -126,6 +128,41 @@ def test_effects_of_disconnected_and_chained_levels(frame, states, industries):
     assert_same_rows(two_way_effects(table, "y", "state", "industry"), brute_force.effects(data))
 
 
+def test_effects_of_two_factors_with_thousands_of_levels(spark):
+    a, b = F.col("id") % 5_000, F.col("id") % 2_500 + F.floor(F.col("id") / 5_000) * 2_500
+    y = F.when(a < 2_500, a).otherwise(2_500 - a) + (b - 2_499.5)
+    table = spark.range(10_000).select(a.cast("string"), b.cast("string"), y).toDF("a", "b", "y")
+    wanted = [("a", str(n), 2, float(n if n < 2_500 else 2_500 - n)) for n in range(5_000)]
+    wanted += [("b", str(n), 2, n - 2_499.5) for n in range(5_000)]
+    assert_same_rows(two_way_effects(table, "y", "a", "b"), wanted)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(frame, monkeypatch):
+    rows = [(f"a{n // 2}", f"b{(n + 1) // 2}", 1.5**n) for n in range(20)]
+    table = frame(rows, "a string, b string, y double")
+    for module, limit, fit in (
+        (effects, "MAX_STEPS", lambda: two_way_effects(table, "y", "a", "b")),
+        (clustering, "MAX_PASSES", lambda: k_means(table, ["y"], 3)),
+        (mixture, "MAX_STEPS", lambda: lognormal_mixture(table, "y", 3)),
+    ):
+        monkeypatch.setattr(module, limit, 1)
+        with pytest.warns(NotConverged):
+            fit()
+
+
+def test_a_word_seen_once_counts(frame):
+    examples = frame([("RARE", "a"), ("OTHER", "b")], "name string, label string")
+    predicted = classify_by_words(examples.select("name"), examples, "name", "label")
+    assert_same_rows(predicted, examples)
+
+
+def test_k_means_sees_a_few_far_points_on_the_coarsest_grid(frame, monkeypatch):
+    monkeypatch.setattr(clustering, "GRID_CELLS", 4)
+    points = [(n / 100,) for n in range(100)] * 5 + [(-500.0,), (500.0,)]
+    clusters = Counter(row.cluster for row in k_means(frame(points, "x double"), ["x"], 3).collect())
+    assert clusters == {1: 1, 2: 500, 3: 1}
+
+
 def test_k_means_uses_every_cluster_even_for_nearly_equal_points(frame):
     points = [(0.0, 7.0), (1e-6, 7.0), (2e-6, 7.0), (100.0, 7.0)]
     clustered = k_means(frame(points * 2, "x double, constant double"), ["x", "constant"], 4)
@@ -186,10 +223,24 @@ def test_bootstrap_agrees_with_resampling_single_rows(frame):
     values = np.concatenate([generator.lognormal(9, 1.3, 200).round(2), np.full(100, 21_500.0)])
     plain = np.percentile(generator.choice(values, (20_000, 300)).mean(axis=1), [2.5, 97.5])
     table = frame([("g", amount) for amount in money(values)], "g string, amount decimal(18,2)")
-    row = bootstrap_mean(table, "amount", ["g"], resamples=20_000).first()
+    row = bootstrap_mean(table, "amount", ["g"], resamples=20_000, block_amounts=30).first()
     assert [row.ci_low, row.ci_high] == pytest.approx(plain, abs=0.1 * values.std() / 300**0.5)
 
 
+def test_bootstrap_draws_only_real_amounts(frame):
+    rows = [(None, amount) for amount in money([100_000] * 3 + [101_000])]
+    intervals = bootstrap_mean(frame(rows, "g string, amount decimal(18,2)"), "amount", ["g"])
+    assert tuples(intervals) == [(None, 4, 100_250, 100_000, 100_750)]
+
+
+def test_quantiles_of_groups_far_larger_than_the_sketch(spark):
+    amount = (F.floor(F.col("id") / 2) * 7919 % 300_000).cast("decimal(18,2)")
+    table = spark.range(600_000, numPartitions=5).select(F.col("id") % 2, amount).toDF("g", "amount")
+    quantiles = sketches.money_quantiles(table, "amount", [25, 50, 99], ["g"]).collect()
+    assert len(quantiles) == 6
+    assert all(abs(row.quantile - 3_000 * row.percent) < 0.005 * row.rows for row in quantiles)
+
+
 def test_sketches_of_separate_deliveries_merge(frame):
     first = frame([("A", ""), ("A", "x"), ("B", "x")], "k string, v string")
     second = frame([("A", "x"), ("A", "y"), ("B", None)], "k string, v string")
