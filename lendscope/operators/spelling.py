@@ -7,7 +7,8 @@ Comparing all pairs would not survive a large group, so the search has two steps
 2. The texts of larger groups are filed under patterns with two gaps. Two texts are close exactly
    if they share a pattern, so only the heaviest of each pattern has to be looked at.
 
-The result is exact, and no text meets more than a fixed number of others per bucket.
+The result is exact, and no text meets more than a fixed number of others per bucket. A long text
+would have too many patterns, so those are searched by their segments instead.
 """
 
 from collections.abc import Sequence
@@ -16,12 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import record
+from lendscope.operators.long_spellings import search_by_segments
 from lendscope.operators.ranking import leading_rows
+from lendscope.operators.rows import union_shards
 from lendscope.operators.sizing import measured_side
 from lendscope.workspace import materialize
 
 MAX_EDITS = 2
 COMPARED_DIRECTLY = 64
+LONGEST_NAME = 32
 
 # A text has a hundred patterns or so, and a task can take only this many texts.
 TEXTS_PER_TASK = 20_000
@@ -40,9 +44,18 @@ def heaviest_close_texts(
     """
     # Entries sort best first, so the smallest of several is the one to choose.
     entry = record(lightness=-F.col(weight), text=text).alias("entry")
-    texts = materialize(df.select(*by, entry)).withColumns(
-        {"best": F.col("entry"), "bucket": F.xxhash64(*by)}
-    )
+    texts = materialize(df.select(*by, entry)).withColumn("best", F.col("entry"))
+    # The two searches overlap, so that both texts of any close pair take part in one of them.
+    length = F.length("entry.text")
+    names = texts.where(length <= LONGEST_NAME)
+    notes = texts.where(length > LONGEST_NAME - MAX_EDITS)
+    found = [_search_by_patterns(names, by, compared), notes, search_by_segments(notes, by)]
+    by_text = union_shards(found).groupBy(*by, F.col("entry.text").alias(text))
+    return by_text.agg(F.min("best")["text"].alias("heaviest"))
+
+
+def _search_by_patterns(texts: DataFrame, by: Sequence[str], compared: int) -> DataFrame:
+    texts = texts.withColumn("bucket", F.xxhash64(*by))
     found = materialize(_search(texts, texts, by, compared))
 
     unsure = F.coalesce(F.col("horizon") < F.col("best"), F.lit(False))
@@ -50,7 +63,7 @@ def heaviest_close_texts(
         patterns = materialize(_patterns(_spread(found.where(F.isnotnull("horizon"))), by))
         settled = _search(patterns.where(unsure), patterns, by, _COMPARED_PER_PATTERN)
         found = found.where(~unsure).unionByName(settled)
-    return found.select(*by, F.col("entry.text").alias(text), F.col("best.text").alias("heaviest"))
+    return found.select(*by, "entry", "best")
 
 
 def _search(seekers: DataFrame, filed: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
