@@ -1,14 +1,18 @@
 """Pairing removed rows with added ones, one to one, without comparing all of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import named, record
+from lendscope.functions.numbers import or_zero
+from lendscope.operators.joins import join_measured
 from lendscope.operators.rows import union_shards
 from lendscope.operators.running import running_totals
+from lendscope.operators.sizing import measure
 from lendscope.workspace import TASK_ROWS, materialize
 
 SIDES = ("removed", "added")
@@ -41,8 +45,46 @@ def pair_off(
 
     A link has the struct ``block``, the ``values`` of its ``removed`` and its ``added`` record as
     structs, and the number of ``copies`` that it stands for. Copies are never spelled out, so the
-    work depends only on the number of distinct records.
+    work depends only on the number of distinct records. Most blocks have one side only, or one
+    record on each; a single aggregate settles those, and only the others are queued.
     """
+    changes = materialize(changes)
+    own = {side: F.when(F.col(side) > 0, F.struct(*values)) for side in SIDES}
+    two_sided = measure(
+        changes.groupBy(*block)
+        .agg(
+            F.count("*").alias("records"),
+            F.least(*map(F.sum, SIDES)).alias("copies"),
+            *(F.min(own[side]).alias(f"{side}_values") for side in SIDES),
+        )
+        .where(F.col("copies") > 0)
+    )
+    records, copies = or_zero("records"), or_zero("copies")
+    direct = two_sided.table.where(records == 2).select(
+        F.struct(*block).alias("block"),
+        *(F.col(f"{side}_values").alias(side) for side in SIDES),
+        "copies",
+    )
+    sized = join_measured(changes, two_sided, block, "left")
+    left_over = (F.greatest(F.col(side) - copies, F.lit(0)).alias(side) for side in SIDES)
+    rest = sized.where(records <= 2).select(*block, *values, *left_over)
+    settled = Pairing(direct, rest.where(F.greatest(*SIDES) > 0))
+
+    largest = two_sided.table.agg(or_zero(F.max("records"))).first()[0]
+    if largest <= 2:
+        return settled
+    totals = partial(running_totals, by=QUEUE, task_rows=task_rows, bounded=largest <= task_rows)
+    queued = _pair_in_queues(sized.where(records > 2), block, values, preferred, totals)
+    return Pairing(*map(union_shards, zip(settled, queued, strict=True)))
+
+
+def _pair_in_queues(
+    changes: DataFrame,
+    block: Sequence[str],
+    values: Sequence[str],
+    preferred: Sequence[str],
+    totals: Callable[..., DataFrame],
+) -> Pairing:
     start = F.when(F.col("removed") > 0, F.col("removed_before")).otherwise(F.col("added_before"))
     linked = _linked("removed") + _linked("added")
     span = record(start=start, end=start + linked, values=F.struct(*values)).alias("span")
@@ -54,11 +96,11 @@ def pair_off(
         queue = record(turn=F.lit(turn), agreed=agreed.cast("string"), block=F.struct(*block))
         keys = named({"digest": F.xxhash64(queue), "queue": queue})
         queued = rest.select(*keys, *values, *SIDES)
-        placed = materialize(running_totals(queued, SIDES, values, QUEUE, task_rows=task_rows))
+        placed = materialize(totals(queued, SIDES, values))
         spans.append(placed.where(linked > 0).select(*QUEUE, span, *is_on_side))
         left_over = placed.withColumns(unlinked).where(F.greatest(*SIDES) > 0)
         rest = left_over.select("queue.block.*", *values, *SIDES)
-    return Pairing(_overlaps(union_shards(spans), task_rows), rest)
+    return Pairing(_overlaps(union_shards(spans), totals), rest)
 
 
 def _linked(side: str) -> Column:
@@ -67,13 +109,13 @@ def _linked(side: str) -> Column:
     return F.greatest(F.least(side, places_left), F.lit(0))
 
 
-def _overlaps(spans: DataFrame, task_rows: int) -> DataFrame:
+def _overlaps(spans: DataFrame, totals: Callable[..., DataFrame]) -> DataFrame:
     """Link the records whose spans of places overlap.
 
     Of two such records, the one that ends first finds the other: it is the next to end on the
     opposite side. So each record needs a single lookup, by the count of those that ended before.
     """
-    ended = running_totals(spans, SIDES, ["span.end", "added"], QUEUE, task_rows=task_rows)
+    ended = totals(spans, SIDES, ["span.end", "added"])
     is_removed = F.col("removed") == 1
     removed, added = (record(side=F.lit(side), number=f"{side}_before") for side in SIDES)
     seekers = ended.withColumn("place", F.when(is_removed, added).otherwise(removed))

@@ -21,13 +21,17 @@ def running_totals(
     by: Sequence[str] = (),
     *,
     task_rows: int = TASK_ROWS,
+    bounded: bool = False,
 ) -> DataFrame:
     """For each column ``c``, add ``c_before`` (the sum over earlier rows) and ``c_total``.
 
     A window would sort a whole group in one task, so it is used only if no group has more than
     ``task_rows`` rows. Otherwise the table is cut into consecutive slices, each slice is summed
-    on its own, and the sums of the slices before it are added on.
+    on its own, and the sums of the slices before it are added on. Pass ``bounded`` if the groups
+    are already known to be small.
     """
+    if bounded:
+        return _summed_in_window(df, columns, order, by)
     df = materialize(df)
     sizes = group_sizes(df, by)
     if sizes.largest <= task_rows:

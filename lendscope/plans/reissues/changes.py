@@ -17,12 +17,15 @@ RELEASE = ("state", "released_on", "previous_on")
 FIGURES = ("loan_amount", "jobs_retained")
 IDENTITY = tuple(name for name in LOANS.names if name not in (*FIGURES, "state"))
 
+# The longest list of states that is handed to the scan as a filter.
+PUSHED_STATES = 1_000
+
 
 def compare_versions(loans: DataFrame, reissues: DataFrame) -> DataFrame:
     """Per release and distinct loan: its copies ``before`` and ``after``.
 
     Loans have no key, so rows are compared whole. Each row is sent to the comparisons it takes
-    part in and counted there, which takes one shuffle and none for states without a reissue.
+    part in and counted there, which takes one shuffle. States without a reissue are not read.
     """
     by_date = Window.partitionBy("state").orderBy("released_on")
     releases = measured_side(
@@ -31,7 +34,8 @@ def compare_versions(loans: DataFrame, reissues: DataFrame) -> DataFrame:
         .withColumn("previous_on", F.lag("released_on").over(by_date))
         .withColumn("next_on", F.lead("released_on").over(by_date))
     )
-    first_versions = join_null_safe(loans, releases.where(F.isnull("previous_on")), ["state"])
+    first_releases = releases.where(F.isnull("previous_on"))
+    first_versions = join_null_safe(_pruned(loans, first_releases), first_releases, ["state"])
     roles = F.array(
         record(released_on="released_on", previous_on="previous_on", is_new=F.lit(True)),
         record(released_on="next_on", previous_on="released_on", is_new=F.lit(False)),
@@ -107,3 +111,12 @@ def match_corrected_loans(loans: DataFrame, reissues: DataFrame) -> DataFrame:
         *(F.col("added")[name].alias(name) for name in FIGURES),
         *IDENTITY,
     )
+
+
+def _pruned(loans: DataFrame, releases: DataFrame) -> DataFrame:
+    """Let the scan skip the files and row groups of states that a join would drop anyway."""
+    states = [state for (state,) in releases.select("state").take(PUSHED_STATES + 1)]
+    if len(states) > PUSHED_STATES:
+        return loans
+    is_listed = F.col("state").isin([state for state in states if state is not None])
+    return loans.where(is_listed | F.isnull("state") if None in states else is_listed)

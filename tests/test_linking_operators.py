@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
 from lendscope.operators.components import connected_components
+from lendscope.operators.long_spellings import search_by_segments
 from lendscope.operators.pairing import pair_off
-from lendscope.operators.spelling import heaviest_close_texts
+from lendscope.operators.spelling import LONGEST_NAME, heaviest_close_texts
 from tests import brute_force
 from tests.support import assert_same_rows, tuples
 
@@ -45,6 +47,7 @@ def test_heaviest_close_text_equals_comparing_all_pairs(frame, compared):
 
     # Made-up names with made-up typing errors.
     stems = ["", "AB", "ABBA", "PORT ABÉ", "PORT BÉA FALLS", "A LONG NAME THAT MANY OF THEM SHARE"]
+    stems.append(stems[-1][:LONGEST_NAME])
     texts = {(chance.choice("gggh"), mistype(chance.choice(stems))) for _ in range(330)}
     rows = [(group, text, chance.randint(1, 6)) for group, text in sorted(texts)]
     best_first = sorted(rows, key=lambda row: (-row[2], row[1]))
@@ -74,6 +77,35 @@ def test_many_long_texts_that_differ_only_in_the_middle(frame):
     assert_same_rows(heaviest_close_texts(table, "t", "n", ["g"]), wanted)
 
 
+def test_a_thousand_mistyped_copies_of_one_long_note(frame):
+    chance = random.Random(0)
+    note = "".join(chance.choices("ABCDEFGH ", k=1_000))
+    # Made-up typing errors, far enough apart for a distance to be the number of places that differ.
+    typos = {}
+    while len(typos) < 1_000:
+        places = chance.sample(range(0, 1_000, 10), chance.randint(1, 3))
+        changes = {at: chance.choice(["X", "É"]) for at in places}
+        typos["".join(changes.get(at, letter) for at, letter in enumerate(note))] = changes
+    rows = [("g", text, chance.randint(1, 9)) for text in typos]
+    rows.sort(key=lambda row: (-row[2], row[1]))
+
+    def distance(first, second):
+        return len({at for at, _ in typos[first].items() ^ typos[second].items()})
+
+    wanted = [(t, next(other for _, other, _ in rows if distance(t, other) <= 2)) for t in typos]
+    table = frame(rows, "g string, t string, n bigint")
+    assert_same_rows(heaviest_close_texts(table, "t", "n", ["g"]).drop("g"), wanted)
+
+
+def test_segments_find_every_shift_and_length_across_tiles(frame):
+    texts = ["".join(letters) for length in range(3, 8) for letters in product("AB", repeat=length)]
+    entries = list(enumerate(random.Random(1).sample(texts, len(texts))))
+    table = frame(entries, "lightness long, text string").selectExpr("struct(*) AS entry")
+    found = search_by_segments(table, [], tile_texts=100).groupBy("entry").agg({"best": "min"})
+    best = {entry: next(e for e in entries if is_close(e[1], entry[1])) for entry in entries}
+    assert dict(found.collect()) == {entry: to for entry, to in best.items() if to != entry}
+
+
 def is_close(first, second):
     return abs(len(first) - len(second)) <= 2 and brute_force.edit_distance(first, second) <= 2
 
