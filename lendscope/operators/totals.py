@@ -14,10 +14,13 @@ from lendscope.workspace import materialize
 TOTALS = ("loan_count", "loan_amount", "jobs")
 
 
-def loan_totals() -> list[Column]:
-    """Aggregates over single loans: their number, dollars and jobs."""
+def loan_totals(*, every_row: bool = False) -> list[Column]:
+    """Aggregates over single loans: their number, dollars and jobs.
+
+    A loan without an amount would lower the average, so it is counted only with ``every_row``.
+    """
     return [
-        F.count("*").alias("loan_count"),
+        F.count("*" if every_row else "loan_amount").alias("loan_count"),
         money_sum("loan_amount").alias("loan_amount"),
         or_zero(F.sum("jobs_retained")).alias("jobs"),
     ]
@@ -37,9 +40,9 @@ def pooled_totals() -> dict[str, Column]:
     return {"pooled_count": F.sum("loan_count"), "pooled_amount": F.sum("loan_amount")}
 
 
-def group_totals_raw(df: DataFrame, *keys: ColumnLike) -> DataFrame:
+def group_totals_raw(df: DataFrame, *keys: ColumnLike, every_row: bool = False) -> DataFrame:
     """Per group: ``loan_count``, exact ``loan_amount`` in dollars, and ``jobs``."""
-    return df.groupBy(*keys).agg(*loan_totals())
+    return df.groupBy(*keys).agg(*loan_totals(every_row=every_row))
 
 
 def scale_totals(totals: DataFrame) -> DataFrame:
@@ -83,7 +86,8 @@ def attach_aggregates(
 
     The groups are aggregated and joined back, so none is ever gathered in one task. That reads
     ``df`` twice; materialize it first if it is costly. Pass ``bounded`` only for a summary whose
-    size is limited by a lookup or the calendar: a window then does the same in a single reading.
+    size is limited by a lookup, a list of categories or the calendar: a window then does the same
+    in a single reading.
     """
     if bounded:
         group = Window.partitionBy(*by)

@@ -65,7 +65,7 @@ def latest_release_totals(reissues: DataFrame, folder: str) -> DataStreamWriter:
     """Keep each state's totals at its newest release, and count the rows of all older ones."""
 
     def fold(rows: DataFrame, batch_id: int) -> None:
-        releases = group_totals_raw(rows, "state", "released_on")
+        releases = group_totals_raw(rows, "state", "released_on", every_row=True)
         summary = _newest_release(releases.withColumn("superseded_count", F.lit(0)))
         table = stored_totals(rows.sparkSession, folder)
         fold_batch(table, batch_id, summary, "state", _newest_release)

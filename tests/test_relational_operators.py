@@ -62,7 +62,9 @@ def test_group_totals_in_large_units(frame):
         [("a", Decimal(1_500_000), 300), ("a", Decimal(500_000), 200), ("b", None, None)],
         "k string, loan_amount decimal(18,2), jobs_retained int",
     )
-    assert_same_rows(totals.group_totals(loans, "k"), [("a", 2, 2.0, 0.5), ("b", 1, 0.0, 0.0)])
+    assert_same_rows(totals.group_totals(loans, "k"), [("a", 2, 2.0, 0.5), ("b", 0, 0.0, 0.0)])
+    rows = totals.group_totals_raw(loans, "k", every_row=True)
+    assert_same_rows(rows.select("k", "loan_count"), [("a", 2), ("b", 1)])
 
 
 @pytest.mark.parametrize("bounded", [False, True])
