@@ -1,71 +1,68 @@
 """Industry totals that follow the reissued files, with their history."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators.hierarchy import Classification
+from lendscope.operators.joins import join_null_safe
 from lendscope.operators.profiling import distinct_values
-from lendscope.operators.totals import TOTALS, group_totals_raw, merged_totals
+from lendscope.operators.sizing import measured_side
+from lendscope.operators.totals import group_totals_raw, merged_totals
 from lendscope.plans.cleaning.clean import clean_loans
 from lendscope.sources.stored import StoredTable
 
-FIRST_EDITION = "first"
+RELEASE = ["state", "released_on"]
 
 
 class IndustryTotals:
-    """A stored table with one edition for the first delivery and one per release date.
+    """The national totals as of every release date, and the parts that they are added up from.
 
-    An edition holds the national totals and, beside them, each state's part. A refresh swaps the
-    parts of the reissued states, and so reads no loan of any other.
+    A part is the totals of one release, which is one state's file of one date. Each release is
+    counted once, whenever it arrives, and the history is then added up again from the parts alone.
+    So a refresh reads no other loans, and a late release corrects every date that it bears on.
     """
 
-    def __init__(self, table: StoredTable, lookups: Classification) -> None:
-        self._table = table
+    def __init__(self, spark: SparkSession, folder: str, lookups: Classification) -> None:
+        self._parts = StoredTable(spark, f"{folder}/industry_totals_by_release")
+        self._history = StoredTable(spark, f"{folder}/industry_totals")
         self._lookups = lookups
 
     def start(self, loans: DataFrame) -> None:
-        """Store the totals of the first delivery, unless that is done."""
-        if not self._table.exists:
-            self._store(self._state_parts(loans), None, [])
-
-    def refresh_all(self, reissues: DataFrame) -> None:
-        """Merge in every release that is not yet merged, oldest first."""
-        for (released_on,) in sorted(distinct_values(reissues, "released_on").collect()):
-            release = reissues.where(F.col("released_on") == released_on).drop("released_on")
-            self.refresh(release, released_on)
+        """Store the parts of the first delivery, which has no date, unless that is done."""
+        if not self._parts.exists:
+            parts = group_totals_raw(clean_loans(loans, self._lookups), "state", "industry")
+            undated = parts.withColumn("released_on", F.lit(None).cast("date"))
+            self._parts.replace(undated, notes={"refreshes": 0})
 
-    def refresh(self, release: DataFrame, released_on: date) -> None:
-        """Add one date's edition from that day's state files; a repeat does nothing."""
-        merged, day = self._table.notes["releases"], released_on.isoformat()
-        if day in merged:
-            return
-        if merged and day < merged[-1]:
-            raise ValueError(f"The release of {day} is older than the totals of {merged[-1]}.")
-        before = self._table.read(edition=merged[-1] if merged else FIRST_EDITION)
-        unchanged = (
-            before.where(F.isnotnull("state"))
-            .drop("as_of")
-            .join(distinct_values(release, "state"), "state", "left_anti")
-        )
-        self._store(unchanged.unionByName(self._state_parts(release)), released_on, [*merged, day])
+    def refresh(self, reissues: DataFrame) -> None:
+        """Merge in the releases that are not merged yet, in whatever order they have come."""
+        merged = self._parts.read().select(*RELEASE).distinct()
+        releases = reissues.select(*RELEASE).distinct()
+        new = measured_side(join_null_safe(releases, merged, RELEASE, "left_anti"))
+        if not new.isEmpty():
+            clean = clean_loans(join_null_safe(reissues, new, RELEASE, "left_semi"), self._lookups)
+            # A row without an industry records each release, even one that has no clean loan.
+            parts = group_totals_raw(clean, *RELEASE, "industry").unionByName(new, True)
+            self._parts.append(parts, notes={"refreshes": self._parts.notes["refreshes"] + 1})
+        if self._history.notes != self._parts.notes:
+            self._history.replace(_totals_by_date(self._parts.read()), notes=self._parts.notes)
 
     def history(self) -> DataFrame:
         """The national totals per industry ``as_of`` every release date."""
-        editions = self._table.read()
-        national = editions.where(F.isnotnull("as_of") & F.isnull("state"))
-        return national.select("as_of", "industry", *TOTALS)
+        return self._history.read()
 
-    def _state_parts(self, loans: DataFrame) -> DataFrame:
-        return group_totals_raw(clean_loans(loans, self._lookups), "state", "industry")
 
-    def _store(self, parts: DataFrame, as_of: date | None, releases: list[str]) -> None:
-        """Cleaned loans all have a state, so a null one marks the national rows."""
-        edition = (
-            parts.groupingSets([["state", "industry"], ["industry"]], "state", "industry")
-            .agg(*merged_totals())
-            .withColumn("as_of", F.lit(as_of).cast("date"))
-        )
-        name = F.lit(as_of.isoformat() if as_of else FIRST_EDITION)
-        self._table.append(edition, {"edition": name}, notes={"releases": releases})
+def _totals_by_date(parts: DataFrame) -> DataFrame:
+    """A release is in force until its state's next one. The calendar bounds the list of dates."""
+    dates = distinct_values(parts, "released_on").agg(F.collect_list("released_on")).scalar()
+    next_on = F.lead("released_on").over(Window.partitionBy("state").orderBy("released_on"))
+    in_force = (
+        parts.select(*RELEASE)
+        .distinct()
+        .withColumns({"next_on": next_on, "dates": dates})
+        .withColumn("as_of", F.explode("dates"))
+        .where("(as_of < released_on OR as_of >= next_on) IS NOT TRUE")
+        .select(*RELEASE, "as_of")
+    )
+    dated = join_null_safe(parts.where(F.isnotnull("industry")), in_force, RELEASE)
+    return dated.groupBy("as_of", "industry").agg(*merged_totals())

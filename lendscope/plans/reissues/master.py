@@ -1,11 +1,9 @@
 """The master table of loans, in which a reissued file replaces its state's rows."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.functions.text import relabel
 from lendscope.operators.sizing import spread_if_small
 from lendscope.schemas import LOANS
 from lendscope.sources.by_state import state_key
@@ -21,22 +19,17 @@ def create_master(master: StoredTable, loans: DataFrame) -> None:
 
 
 def apply_releases(master: StoredTable, reissues: DataFrame) -> None:
-    """Apply every release, newest first, so that no file is written only to be superseded."""
-    releases = reissues.groupBy("released_on").agg(F.collect_set(state_key())).collect()
-    for released_on, state_keys in sorted(releases, reverse=True):
-        _apply_release(master, reissues, released_on, state_keys)
-
+    """Replace, in one commit, every state that has a release newer than the one in force.
 
-def _apply_release(
-    master: StoredTable, reissues: DataFrame, released_on: date, state_keys: Collection[str]
-) -> None:
-    """Replace, in one commit, the states for which the release is newer than the one in force."""
-    in_force, day = master.notes["in_force"], released_on.isoformat()
-    outdated = [key for key in state_keys if in_force.get(key, "") < day]
+    Only each state's newest file is written. The commit notes one date per folder of the table.
+    """
+    in_force = master.notes["in_force"]
+    newest = reissues.groupBy(state_key()).agg(F.max("released_on").cast("string"))
+    outdated = {key: day for key, day in newest.collect() if in_force.get(key, "") < day}
     if outdated:
-        rows = reissues.where((F.col("released_on") == released_on) & state_key().isin(outdated))
+        is_newest = relabel(state_key(), outdated) == F.col("released_on").cast("string")
         master.replace_partitions(
-            rows.select(*LOANS.names, "released_on"),
+            reissues.where(is_newest).select(*LOANS.names, "released_on"),
             {"state_key": state_key()},
-            notes={"in_force": {**in_force, **dict.fromkeys(outdated, day)}},
+            notes={"in_force": in_force | outdated},
         )

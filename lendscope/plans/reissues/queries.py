@@ -26,10 +26,9 @@ def refresh_industry_totals(
 ) -> DataFrame:
     """Update stored industry totals release by release, and return them as of each date."""
     tables = LoanTables(spark, data_dir)
-    stored = StoredTable(spark, f"{output_folder(spark, output_dir)}/industry_totals")
-    totals = IndustryTotals(stored, tables.classification())
+    totals = IndustryTotals(spark, output_folder(spark, output_dir), tables.classification())
     totals.start(tables.read("loans"))
-    totals.refresh_all(tables.read("loan_reissues"))
+    totals.refresh(tables.read("loan_reissues"))
     return totals.history()
 
 
