@@ -8,7 +8,7 @@ from lendscope.sources.by_state import read_state, state_key
 from lendscope.sources.records import BAD, GOOD, bad_lines, good_records
 from lendscope.sources.stored import Notes, StoredTable
 
-RECORDS, QUARANTINE = "records", "quarantine"
+RECORDS, QUARANTINE, SKIPPED = "records", "quarantine", "skipped"
 
 
 class Delivery:
@@ -23,13 +23,19 @@ class Delivery:
         self.table = table
         self._by_state = by_state
 
-    def replace(self, parsed: DataFrame) -> None:
-        """Store parsed lines in place of whatever was stored before."""
-        self.table.replace(_worth_storing(parsed), self._partitions())
+    def replace(self, parsed: DataFrame, notes: Notes | None = None) -> None:
+        """Store the good and the bad lines in place of whatever was stored before."""
+        lines = _worth_storing(parsed.where(F.col("kind").isin(GOOD, BAD)))
+        self.table.replace(lines, self._partitions(), notes)
 
-    def append(self, parsed: DataFrame, notes: Notes) -> None:
-        """Add parsed lines to those stored before."""
-        self.table.append(_worth_storing(parsed), self._partitions(), notes)
+    def append(self, parsed: DataFrame, batch: int, notes: Notes) -> None:
+        """Add a numbered batch. Its blank and header lines go to a third section, to be counted."""
+        partitions = {"batch": F.lit(batch), **self._partitions()}
+        self.table.append(_worth_storing(parsed), partitions, notes)
+
+    def lines_of(self, batch: int) -> DataFrame:
+        """Every line of an appended batch, with its ``kind``."""
+        return self.table.read(batch=str(batch))
 
     def records(self) -> DataFrame:
         """The typed table of good lines."""
@@ -46,8 +52,9 @@ class Delivery:
         return bad_lines(self.table.read(section=QUARANTINE))
 
     def _partitions(self) -> dict[str, Column]:
-        section = {"section": F.when(F.col("kind") == GOOD, RECORDS).otherwise(QUARANTINE)}
-        return {**section, "state_key": state_key()} if self._by_state else section
+        kind = F.col("kind")
+        section = F.when(kind == GOOD, RECORDS).when(kind == BAD, QUARANTINE).otherwise(SKIPPED)
+        return {"section": section} | ({"state_key": state_key()} if self._by_state else {})
 
 
 def _worth_storing(parsed: DataFrame) -> DataFrame:
@@ -56,4 +63,4 @@ def _worth_storing(parsed: DataFrame) -> DataFrame:
     fields = parsed.drop("kind", *FILE_LINES.names).columns
     values = {name: F.when(is_good, F.col(name)) for name in fields}
     text = {"line": F.when(is_bad, F.col("line"))}
-    return parsed.where(F.col("kind").isin(GOOD, BAD)).withColumns(values | text)
+    return parsed.withColumns(values | text)

@@ -29,23 +29,19 @@ def intake_accounts(spark: SparkSession, folder: str) -> StoredTable:
 def file_intake(lines: DataFrame, folder: str, csv_dir: str | None = None) -> DataStreamWriter:
     """Store the good lines of state files as loans, quarantine the bad, and count all per file.
 
-    ``lines`` are numbered lines, or with ``csv_dir`` the ``open_text`` stream of that folder. The
-    two tables each remember their last batch, so a stop between their writes is made good by the
-    replay.
+    ``lines`` are numbered lines, or with ``csv_dir`` the ``open_text`` stream of that folder. A
+    batch is parsed once, and its account is taken from what was written. The two tables each
+    remember their last batch, so a stop between their writes is made good by the replay.
     """
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = number_lines(batch, csv_dir) if csv_dir else spread_if_small(batch, "file_name")
-        parsed = parse_state_files(batch).persist()
-        try:
-            delivery = intake_delivery(spark, folder)
-            if not has_batch(delivery.table, batch_id):
-                delivery.append(parsed, batch_notes(batch_id))
-            accounts = intake_accounts(spark, folder)
-            fold_batch(accounts, batch_id, _account(parsed), "file_name", _add_accounts)
-        finally:
-            parsed.unpersist()
+        delivery = intake_delivery(spark, folder)
+        if not has_batch(delivery.table, batch_id):
+            batch = number_lines(batch, csv_dir) if csv_dir else spread_if_small(batch, "file_name")
+            delivery.append(parse_state_files(batch), batch_id, batch_notes(batch_id))
+        account = _account(delivery.lines_of(batch_id))
+        fold_batch(intake_accounts(spark, folder), batch_id, account, "file_name", _add_accounts)
 
     return resumable(lines, folder).foreachBatch(take_in)
 

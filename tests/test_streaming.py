@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,6 +20,7 @@ from tests.support import (
     loan_line,
     stop_at_commit,
     tuples,
+    write_tables,
 )
 
 SOURCES = {
@@ -66,7 +68,9 @@ def test_shuffled_batches_with_a_replay(spark, awkward_dir, tmp_path, query, tab
     assert_matches_sql(result, query.__name__, awkward_dir)
 
 
-def test_intake_stopped_between_its_two_tables(spark, awkward_dir, tmp_path):
+def test_intake_stopped_between_its_two_tables(spark, awkward_dir, tmp_path, monkeypatch):
+    for caching in ("cache", "persist"):
+        monkeypatch.setattr(type(spark.range(1)), caching, None)
     inbox, output = Inbox(tmp_path / "in", "loan_lines"), str(tmp_path / "out")
     inbox.deliver(inbox.thirds[0])
     queries.stream_file_intake(spark, inbox.data_dir, output)
@@ -96,6 +100,18 @@ def test_intake_of_csv_files_even_if_they_are_backdated(spark, tmp_path):
     assert_same_rows(quarantine, [(name, 3, "cut,off") for name in names])
 
 
+@pytest.mark.parametrize("query", [query for query, table in SOURCES.items() if table == "loans"])
+def test_loans_may_arrive_as_csv_but_must_arrive_as_something(spark, tmp_path, query):
+    data_dir = write_tables(tmp_path / "parquet", loans=[loan(100), loan(300, state="BB")])
+    inbox = tmp_path / "csv"
+    shutil.copytree(data_dir, inbox, ignore=shutil.ignore_patterns("loans.parquet"))
+    with pytest.raises(FileNotFoundError, match="no table loans"):
+        query(spark, str(inbox))
+    lines = [STATE_FILE_HEADER, loan_line("100"), STATE_FILE_HEADER, loan_line("300", state="BB")]
+    (inbox / "loans.csv").write_text("\n".join(lines))
+    assert_matches_sql(query(spark, str(inbox)), query.__name__, data_dir)
+
+
 def test_a_newer_release_replaces_and_an_older_one_only_counts(spark, tmp_path):
     inbox = Inbox(tmp_path / "in", "loan_reissues")
     steps = [
