@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import UnionType
+from typing import get_args, get_origin
 
 import lendscope
 from lendscope.catalog import Query, all_queries
@@ -13,26 +15,32 @@ OPTION_HELP = {
     "output_dir": "folder for the job's tables; name it again to resume or update them",
     "csv_dir": "read the delivered CSV files from this folder instead of their table of lines",
     "labels": "a JSON object from names to their short labels",
+    "states": "use only the loans of these states",
 }
 
-# How an option is read, by the type of its default; all others are text.
-OPTION_PARSERS = {int: int, float: float, dict: json.loads}
+# How an option is read, by the type of its parameter; all others are text.
+OPTION_FORMS = {
+    int: {"type": int},
+    float: {"type": float},
+    Mapping: {"type": json.loads},
+    Sequence: {"nargs": "*"},
+}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Query]) -> argparse.ArgumentParser:
     """Describe every query as a sub-command."""
     parser = argparse.ArgumentParser("lendscope", description=lendscope.__doc__.splitlines()[0])
     commands = parser.add_subparsers(required=True, metavar="QUERY")
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         description = inspect.getdoc(query)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), query)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one query, and show or save its result."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, queries: Mapping[str, Query] | None = None) -> None:
+    """Run one of ``queries``, by default the loan queries, and show or save its result."""
+    options = vars(build_parser(queries or all_queries()).parse_args(argv))
     query, save_to, show = (options.pop(name) for name in ("query", "save", "show"))
     result = query(build_session(), **options)
     if save_to:
@@ -52,7 +60,12 @@ def _add_arguments(command: argparse.ArgumentParser, query: Query) -> None:
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 default=default,
-                type=OPTION_PARSERS.get(type(default), str),
-                nargs="*" if isinstance(default, tuple) else None,
                 help=OPTION_HELP.get(name, "default: %(default)s"),
+                **_option_form(parameter.annotation),
             )
+
+
+def _option_form(annotation: object) -> Mapping[str, object]:
+    if isinstance(annotation, UnionType):
+        annotation = get_args(annotation)[0]
+    return OPTION_FORMS.get(get_origin(annotation) or annotation, {})

@@ -33,9 +33,9 @@ def select_as(df: DataFrame, mapping: Mapping[str, ColumnLike]) -> DataFrame:
     return df.select(*named(mapping))
 
 
-def slice_by(df: DataFrame, key: str, values: Collection[object]) -> DataFrame:
-    """Keep the rows whose key is one of ``values``. A null key is never kept."""
-    return df.where(F.col(key).isin(list(values)))
+def slice_by(df: DataFrame, key: str, values: Collection[object] | None) -> DataFrame:
+    """Keep the rows whose key is one of ``values``, which a null key never is; all for ``None``."""
+    return df if values is None else df.where(F.col(key).isin(list(values)))
 
 
 def exclude_groups(df: DataFrame, key: str, values: Collection[object]) -> DataFrame:

@@ -14,7 +14,6 @@ from lendscope.operators.joins import join_denominator
 from lendscope.operators.ranking import bottom_k, sort_by_key, sort_by_metric, top_k
 from lendscope.operators.totals import group_totals_raw, scale_totals, share_of_total
 from lendscope.schemas import COUNT_TABLES, DEMOGRAPHICS
-from lendscope.workspace import materialize
 
 # The column that each report groups by, with the report's name.
 REPORT_NAMES = {
@@ -63,9 +62,9 @@ def present_totals(totals: DataFrame, key: str, counts: DataFrame | None = None)
     if key in DEMOGRAPHICS:
         return sort_by_key(totals, key)
     if key == "business_type":
-        return commonest_groups(materialize(totals), key)
+        return commonest_groups(totals, key)
     if key == "non_profit":
-        return split_of_totals(materialize(totals), key)
+        return split_of_totals(totals, key)
     raise ValueError(f"There is no report by {key}; choose one of {', '.join(REPORT_NAMES)}.")
 
 
@@ -91,8 +90,8 @@ def compare_with_businesses(totals: DataFrame, key: str, counts: DataFrame) -> D
 
 
 def commonest_groups(totals: DataFrame, key: str, k: int = 10) -> DataFrame:
-    """The ``k`` groups with most loans, smallest first, with shares taken before the cut."""
-    shares = share_of_total(scale_totals(totals), {"loan_share": "loan_count"})
+    """The ``k`` categories with most loans, smallest first, with shares taken before the cut."""
+    shares = share_of_total(scale_totals(totals), {"loan_share": "loan_count"}, bounded=True)
     smallest_first = bottom_k(top_k(shares, "loan_count", key, k), "loan_count", key, k)
     report = smallest_first.select(
         key,
@@ -110,7 +109,7 @@ def commonest_groups(totals: DataFrame, key: str, k: int = 10) -> DataFrame:
 
 
 def split_of_totals(totals: DataFrame, key: str) -> DataFrame:
-    """Every group with its share of all loans and of all dollars."""
+    """Every category with its share of all loans and of all dollars."""
     shares = {"loan_share": "loan_count", "amount_share": "loan_amount"}
-    report = share_of_total(scale_totals(totals), shares)
+    report = share_of_total(scale_totals(totals), shares, bounded=True)
     return sort_by_key(report.select(key, "loan_count", "loan_amount_m", "jobs_k", *shares), key)

@@ -1,15 +1,22 @@
-"""Entry points for the reports."""
+"""Entry points for the reports. Given ``states``, a report covers only the loans of those."""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendscope.operators.rows import sql_over_view
-from lendscope.plans.cleaning.clean import read_clean_loans
+from lendscope.operators.joins import join_null_safe
+from lendscope.operators.rows import slice_by, sql_over_view
+from lendscope.operators.sizing import broadcast_if_small
+from lendscope.plans.cleaning.clean import clean_loans, read_clean_loans
 from lendscope.plans.reports.builders import report_by
-from lendscope.plans.reports.study import run_study
-from lendscope.schemas import COUNT_TABLES
+from lendscope.plans.reports.study import delivered_loans, run_study
+from lendscope.schemas import COUNT_TABLES, LOOKUPS
 from lendscope.sources.tables import LoanTables
 from lendscope.workspace import output_folder
 
+States = Sequence[str] | None
+
 DISTRICT_TOTALS = """
     SELECT state, cd,
            count(*) AS loan_count,
@@ -22,61 +29,82 @@ DISTRICT_TOTALS = """
 
 
 def run_loan_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_dir: str | None = None,
+    states: States = None,
 ) -> DataFrame:
-    """Run the study from state files to written reports; a second run finishes a stopped one."""
+    """Run the study from state files to written reports; a second run finishes a stopped one.
+
+    Bad lines go to a quarantine. Outputs made from other files or states are made again.
+    """
     tables = LoanTables(spark, data_dir)
-    return run_study(
-        tables.file_lines("loan_lines", csv_dir, "small/*"),
-        tables.classification(),
-        tables.all_business_counts(),
-        f"{output_folder(spark, output_dir)}/study",
-    )
+    folder = f"{output_folder(spark, output_dir)}/study"
+    source = ("loan_lines", csv_dir, "small/*")
+    files = {"files": tables.lines_fingerprint(*source)}
+    loans = delivered_loans(spark, partial(tables.file_lines, *source), folder, files)
+    clean = clean_loans(slice_by(loans, "state", states), tables.classification())
+    inputs = {**files, "lookups": tables.fingerprint(LOOKUPS), "states": _as_set(states)}
+    return run_study(clean, tables.all_business_counts(), folder, inputs)
 
 
-def state_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_chosen_states(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, states: States = None
+) -> DataFrame:
+    """Run the study on some states of the master table; by default, those with business counts."""
+    tables = LoanTables(spark, data_dir)
+    counts = tables.all_business_counts()
+    clean = slice_by(read_clean_loans(tables), "state", states)
+    if states is None:
+        clean = join_null_safe(clean, broadcast_if_small(counts["state"]), ["state"], "left_semi")
+    inputs = {"tables": tables.fingerprint(["loans", *LOOKUPS]), "states": _as_set(states)}
+    return run_study(clean, counts, f"{output_folder(spark, output_dir)}/state_study", inputs)
+
+
+def state_report(spark: SparkSession, data_dir: str, states: States = None) -> DataFrame:
     """Compare each state's loans with its number of businesses and the national average loan."""
-    return _report(spark, data_dir, "state")
+    return _report(spark, data_dir, "state", states)
 
 
-def sector_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_report(spark: SparkSession, data_dir: str, states: States = None) -> DataFrame:
     """Compare each sector's loans with its number of businesses and the overall average loan."""
-    return _report(spark, data_dir, "sector")
+    return _report(spark, data_dir, "sector", states)
 
 
-def industry_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_group_report(spark: SparkSession, data_dir: str, states: States = None) -> DataFrame:
     """Compare each industry group's loans with its businesses and the overall average loan."""
-    return _report(spark, data_dir, "industry_group")
+    return _report(spark, data_dir, "industry_group", states)
 
 
-def industry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_report(spark: SparkSession, data_dir: str, states: States = None) -> DataFrame:
     """Compare each industry's loans with its number of businesses and the overall average loan."""
-    return _report(spark, data_dir, "industry")
+    return _report(spark, data_dir, "industry", states)
 
 
-def business_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def business_type_report(spark: SparkSession, data_dir: str, states: States = None) -> DataFrame:
     """Tabulate the ten legal forms with most loans, ready for display."""
-    return _report(spark, data_dir, "business_type")
+    return _report(spark, data_dir, "business_type", states)
 
 
-def race_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def race_report(spark: SparkSession, data_dir: str, states: States = None) -> DataFrame:
     """Add up loans, dollars and jobs for each race or ethnicity of owner."""
-    return _report(spark, data_dir, "race_ethnicity")
+    return _report(spark, data_dir, "race_ethnicity", states)
 
 
-def gender_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_report(spark: SparkSession, data_dir: str, states: States = None) -> DataFrame:
     """Add up loans, dollars and jobs for each gender of owner."""
-    return _report(spark, data_dir, "gender")
+    return _report(spark, data_dir, "gender", states)
 
 
-def veteran_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def veteran_report(spark: SparkSession, data_dir: str, states: States = None) -> DataFrame:
     """Add up loans, dollars and jobs for each veteran status of owner."""
-    return _report(spark, data_dir, "veteran")
+    return _report(spark, data_dir, "veteran", states)
 
 
-def nonprofit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def nonprofit_report(spark: SparkSession, data_dir: str, states: States = None) -> DataFrame:
     """Show how loans, dollars and jobs divide between businesses and non-profits."""
-    return _report(spark, data_dir, "non_profit")
+    return _report(spark, data_dir, "non_profit", states)
 
 
 def sql_over_clean_loans(
@@ -86,7 +114,11 @@ def sql_over_clean_loans(
     return sql_over_view(read_clean_loans(LoanTables(spark, data_dir)), view, statement)
 
 
-def _report(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+def _report(spark: SparkSession, data_dir: str, key: str, states: States) -> DataFrame:
     tables = LoanTables(spark, data_dir)
     counts = tables.business_counts(key) if key in COUNT_TABLES else None
-    return report_by(read_clean_loans(tables), key, counts)
+    return report_by(slice_by(read_clean_loans(tables), "state", states), key, counts)
+
+
+def _as_set(states: States) -> list[str] | None:
+    return None if states is None else sorted(set(states))

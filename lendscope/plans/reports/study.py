@@ -1,4 +1,8 @@
-"""The whole study as one restartable job: state files in, cleaned loans and reports out."""
+"""The whole study as one restartable job: loans in, cleaned loans and reports out.
+
+Each output is a stored table that notes the ``inputs`` it was made from. It is made again only if
+those have changed, so running the job anew finishes a stopped study and never returns a stale one.
+"""
 
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -7,62 +11,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators import metrics
-from lendscope.operators.hierarchy import Classification
 from lendscope.operators.rows import stack_labelled, union_shards
 from lendscope.operators.totals import TOTALS, totals_by_each
-from lendscope.plans.cleaning.clean import clean_loans
+from lendscope.plans.intake.deliveries import Delivery
 from lendscope.plans.reports.builders import REPORT_NAMES, present_totals
 from lendscope.plans.states import rates
 from lendscope.schemas import COUNT_TABLES
-from lendscope.sources.records import good_records, parse_state_files
-from lendscope.sources.stored import StoredTable
+from lendscope.sources.records import parse_state_files
+from lendscope.sources.stored import Notes, StoredTable
 from lendscope.workspace import run_together
 
 
+def delivered_loans(
+    spark: SparkSession, read_lines: Callable[[], DataFrame], folder: str, inputs: Notes
+) -> DataFrame:
+    """The loans of the state files, parsed once into ``folder`` with bad lines in quarantine."""
+    delivery = Delivery(StoredTable(spark, f"{folder}/state_files"), by_state=False)
+    if not delivery.table.is_made_from(inputs):
+        delivery.replace(parse_state_files(read_lines()), {"inputs": inputs})
+    return delivery.records()
+
+
 def run_study(
-    lines: DataFrame, lookups: Classification, counts: Mapping[str, DataFrame], folder: str
+    clean: DataFrame, counts: Mapping[str, DataFrame], folder: str, inputs: Notes
 ) -> DataFrame:
     """Write the cleaned loans, the nine reports and the state outlier and density tables.
 
-    The loans are parsed once and totalled once; every report is made from the stored totals.
-    Each output is a stored table under ``folder``, and one that is already committed is not made
-    again, so running the job anew finishes an interrupted study. Returns the totals behind the
-    reports, one row per ``report`` and ``group_key``.
+    The loans are totalled once. Every report is made from the stored totals, and the outlier and
+    density tables from the stored state report. Returns the totals behind the reports, one row per
+    ``report`` and ``group_key``.
     """
-    spark = lines.sparkSession
-    output = partial(_stored_once, spark, folder)
-    clean = output(
-        "clean_loans",
-        lambda: clean_loans(good_records(parse_state_files(lines)), lookups),
-        counted=True,
-    )
-    totals = output("report_totals", lambda: _report_totals(clean))
+    spark = clean.sparkSession
+
+    def output(name: str, build: Callable[[], DataFrame], counted: bool = False) -> DataFrame:
+        table = StoredTable(spark, f"{folder}/{name}")
+        if not table.is_made_from(inputs):
+            table.replace(build(), notes={"inputs": inputs}, counted=counted)
+        return table.read()
+
+    stored = output("clean_loans", lambda: clean, counted=True)
+    totals = output("report_totals", partial(_report_totals, stored))
 
     def report(key: str) -> DataFrame:
         own = totals.where(F.col("report") == key).select(F.col("group_key").alias(key), *TOTALS)
-        return present_totals(own, key, counts.get(key))
-
-    by_state = report("state")
-    builders = {
-        **{name: partial(report, key) for key, name in REPORT_NAMES.items()},
-        **{f"{rate}_outliers": partial(rates.outliers, by_state, rate) for rate in rates.RATES},
-        "state_density_curves": partial(rates.density_curves, by_state),
-    }
-    run_together(spark, lambda name: output(name, builders[name]), builders)
-    return _overview(totals, counts)
-
+        return output(REPORT_NAMES[key], partial(present_totals, own, key, counts.get(key)))
 
-def _stored_once(
-    spark: SparkSession,
-    folder: str,
-    name: str,
-    build: Callable[[], DataFrame],
-    counted: bool = False,
-) -> DataFrame:
-    table = StoredTable(spark, f"{folder}/{name}")
-    if not table.exists:
-        table.replace(build(), counted=counted)
-    return table.read()
+    reports = dict(zip(REPORT_NAMES, run_together(spark, report, REPORT_NAMES), strict=True))
+    by_state = reports["state"]
+    fits = {f"{rate}_outliers": partial(rates.outliers, by_state, rate) for rate in rates.RATES}
+    fits["state_density_curves"] = partial(rates.density_curves, by_state)
+    run_together(spark, lambda name: output(name, fits[name]), fits)
+    return _overview(totals, counts)
 
 
 def _report_totals(clean: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def _overview(totals: DataFrame, counts: Mapping[str, DataFrame]) -> DataFrame:
         totals.join(listed, ["report", "group_key"], "left")
         .where(F.col("is_listed") | ~F.col("report").isin(list(counts)))
         .transform(metrics.funded_rate)
-        .transform(metrics.overall_avg, by=["report"])
+        .transform(metrics.overall_avg, by=["report"], bounded=True)
         .transform(metrics.group_avg)
         .transform(metrics.avg_index)
         .select("report", "group_key", *TOTALS, "business_count", "funded_rate", "avg_index")
