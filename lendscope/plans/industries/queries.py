@@ -14,19 +14,12 @@ from lendscope.workspace import materialize
 
 RANKED_LEVELS = ("industry_group", "industry")
 
-# Chart labels for the sectors whose names are too long for an axis.
-SECTOR_LABELS = {
-    "Orchards, Herds, Nets and Timber": "Orchards & Herds",
-    "Advice, Design, and Laboratory Work": "Advice & Design",
-    "Cleaning, Guarding, Staffing and Refuse Handling": "Cleaning & Staffing",
-}
-
 
 def sector_funding_split(
-    spark: SparkSession, data_dir: str, labels: Mapping[str, str] = SECTOR_LABELS
+    spark: SparkSession, data_dir: str, labels: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Cut each sector's average-loan index at parity, for a stacked bar chart."""
-    return comparisons.funding_split(sector_report(spark, data_dir), labels)
+    return comparisons.funding_split(sector_report(spark, data_dir), labels or {})
 
 
 def industry_rankings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

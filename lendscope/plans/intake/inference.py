@@ -1,10 +1,13 @@
-"""Inferring the column types of every delivered file at once."""
+"""Inferring column types from the values in delivered files."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions import csv_text
-from lendscope.functions.columns import computed_once
+from lendscope.functions.columns import computed_once, named, record
+from lendscope.operators.profiling import distinct_counts
 from lendscope.operators.sizing import measured_side
 
 # Each type holds every value of those before it.
@@ -50,6 +53,39 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_inferred_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Split well-formed lines into columns, each of the narrowest type that fits all its values."""
+    fields = lines.select(computed_once(csv_text.line_content("line")).alias("content")).select(
+        computed_once(csv_text.field_values("content")).alias("fields")
+    )
+    values = fields.select(F.posexplode("fields").alias("index", "value")).dropna()
+    widest = values.groupBy("index").agg(F.max(_type_number(F.col("value")))).collect()
+    types = {index: TYPES_BY_WIDTH[number] for index, number in widest}
+    typed = {name: F.get("fields", n).cast(types.get(n, "string")) for n, name in enumerate(names)}
+    return fields.select(*named(typed))
+
+
+def describe_columns(table: DataFrame) -> DataFrame:
+    """Per column: its type, its numbers of values and of different ones, and any ``total``."""
+    numbers = [name for name, data_type in table.dtypes if data_type != "string"]
+    summaries = (
+        record(
+            position=F.lit(position),
+            column_name=F.lit(name),
+            inferred_type=F.lit(data_type),
+            row_count=F.count("*"),
+            non_null_count=F.count(name),
+            total=F.sum((F.col(name) if name in numbers else F.lit(None)).cast("double")),
+        )
+        for position, (name, data_type) in enumerate(table.dtypes, start=1)
+    )
+    described = table.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+    # Adding zero turns a negative zero into the same number as zero.
+    comparable = table.withColumns({name: F.col(name) + 0 for name in numbers})
+    counted = described.join(distinct_counts(comparable, table.columns), "column_name")
+    return counted.select(*described.drop("total").columns, "distinct_count", "total")
+
+
 def _type_number(value: Column) -> Column:
     """The place in ``TYPES_BY_WIDTH`` of the narrowest type that holds a value."""
     # Most text starts with a letter, which a comparison tells far more cheaply than the pattern.

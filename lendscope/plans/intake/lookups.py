@@ -4,7 +4,6 @@ The seven lookups are handled as one table of entries: a ``lookup_key`` with eit
 (code tables) or a ``business_count`` (count tables).
 """
 
-import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -46,17 +45,21 @@ def good_entries(parsed: DataFrame) -> DataFrame:
 def load_lookup_files(lines: DataFrame, folder: str) -> DataFrame:
     """Write one typed table per file and a quarantine of bad lines; return all good entries.
 
-    Keys may repeat within a file, so each table keeps where its rows came from. A file that is
-    none of the seven lookups is stored under a digest, since its name need not be a safe path.
+    Keys may repeat within a file, so each table keeps where its rows came from. Files that are none
+    of the seven lookups are written in one go, each to a folder named by a digest of its name.
     """
     parsed = materialize(parse_lookup_files(lines))
     entries = good_entries(parsed)
+    is_lookup = F.col("file_name").isin(list(LOOKUP_OF_FILE))
     outputs = {QUARANTINE: bad_lines(parsed)}
-    for (file_name,) in parsed.select("file_name").distinct().collect():
-        table = LOOKUP_OF_FILE.get(file_name) or hashlib.sha224(file_name.encode()).hexdigest()
-        in_file = entries.where(F.col("file_name") == file_name)
-        columns = {**_declared_columns(table), "file_name": "file_name", "line_no": "line_no"}
-        outputs[f"lookup_files/{table}"] = select_as(in_file, columns)
+    for (file_name,) in parsed.select(F.when(is_lookup, F.col("file_name"))).distinct().collect():
+        if table := LOOKUP_OF_FILE.get(file_name):
+            in_file = entries.where(F.col("file_name") == file_name)
+            columns = {**_declared_columns(table), "file_name": "file_name", "line_no": "line_no"}
+            outputs[f"lookup_files/{table}"] = select_as(in_file, columns)
+        else:
+            others = StoredTable(lines.sparkSession, f"{folder}/lookup_files/other_files")
+            others.replace(entries.where(~is_lookup), {"file": F.sha2("file_name", 224)})
     _write_tables(outputs, folder)
     return entries
 
@@ -101,8 +104,6 @@ def upsert_lookups(initial: Mapping[str, DataFrame], lines: DataFrame, folder: s
 
 def _declared_columns(lookup: str) -> dict[str, str]:
     """A lookup's own column names, each with the entry column that fills it."""
-    if lookup not in LOOKUPS:
-        return {name: name for name in ENTRY_COLUMNS}
     key, value = LOOKUPS[lookup].names
     return {key: "lookup_key", value: _entry_column(value)}
 

@@ -3,21 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.functions.text import strip_prefix
 from lendscope.operators.rows import exclude_groups, select_as, slice_by
 from lendscope.plans.intake import inference, lookups
 from lendscope.plans.intake.deliveries import Delivery
-from lendscope.schemas import LOOKUPS
+from lendscope.schemas import LOAN_HEADER, LOOKUPS
 from lendscope.sources.csv_files import export_csv
-from lendscope.sources.records import parse_large_loan_files, parse_state_files
+from lendscope.sources.folders import Folder
+from lendscope.sources.records import GOOD, parse_large_loan_files, parse_state_files
 from lendscope.sources.stored import StoredTable
 from lendscope.sources.tables import LoanTables
 from lendscope.workspace import output_folder
 
-EXTRACT_STATES = ("QB",)
-EXTRACT_EXCLUDED_TYPES = ("Held Estate", "Shared Tenure", "Paired Undertaking")
-
 # The columns of an extract, each with the loan column it shows.
 EXTRACT_COLUMNS = {
     "state": "state",
@@ -80,17 +79,30 @@ def infer_file_schemas(spark: SparkSession, data_dir: str, csv_dir: str | None =
     return inference.infer_file_schemas(lines)
 
 
+def load_inferred_loans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Load the state files with types inferred from their values, and describe each column."""
+    lines = LoanTables(spark, data_dir).file_lines("loan_lines", csv_dir, "small/*")
+    good_lines = parse_state_files(lines).where(F.col("kind") == GOOD)
+    loaded = StoredTable(spark, f"{output_folder(spark, output_dir)}/inferred_loans")
+    loaded.replace(inference.with_inferred_types(good_lines, LOAN_HEADER.split(",")))
+    return inference.describe_columns(loaded.read())
+
+
 def state_extract(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    states: Sequence[str] = EXTRACT_STATES,
-    excluded_types: Sequence[str] = EXTRACT_EXCLUDED_TYPES,
+    states: Sequence[str] | None = None,
+    excluded_types: Sequence[str] = (),
 ) -> DataFrame:
     """Export some states' uncleaned loans as CSV, leaving out chosen business types.
 
-    An earlier export in the same folder is never overwritten; the job fails instead.
+    Each run writes the next numbered folder, which is complete once it has a ``_SUCCESS`` file.
     """
     loans = slice_by(LoanTables(spark, data_dir).read("loans"), "state", states)
     extract = select_as(exclude_groups(loans, "business_type", excluded_types), EXTRACT_COLUMNS)
-    return export_csv(extract, f"{output_folder(spark, output_dir)}/state_extract")
+    exports = Folder(spark, f"{output_folder(spark, output_dir)}/state_extract")
+    newest = max(exports.find("v" + "[0-9]" * 6), default="v0")
+    return export_csv(extract, f"{exports.path}/v{int(newest[1:]) + 1:06d}")

@@ -2,10 +2,11 @@
 
 import pytest
 
-from lendscope.catalog import all_queries, sql_files
+from lendscope import examples
+from lendscope.catalog import all_queries, queries_of, sql_files
 from tests.support import assert_matches_sql, loan, write_tables
 
-QUERIES = all_queries()
+QUERIES = all_queries() | queries_of(examples)
 STATED = [name for name in QUERIES if name in sql_files()]
 OPEN = [name for name in QUERIES if name not in STATED]
 

@@ -60,6 +60,45 @@ def test_reports_come_in_order(spark, awkward_dir, key, name):
     assert values == sorted(values)
 
 
+@pytest.fixture(scope="module")
+def four_loans(tmp_path_factory):
+    """One state with $100,000 in all, so its average loan is $25,000."""
+    loans = [
+        loan(10_000, city="OAKDALE", lender="A", jobs_retained=1, gender="F"),
+        loan(20_000, city="OAKDALE", lender="A", jobs_retained=2, gender="M"),
+        loan(30_000, city="OAKDAEL", lender="B", jobs_retained=15, gender="M"),
+        loan(40_000, zip="2", lender="C", jobs_retained=2, gender="F", naics_code="311111"),
+    ]
+    return write_tables(tmp_path_factory.mktemp("four"), loans=loans)
+
+
+WORKED_BY_HAND = {
+    "city_report": [("AA", "OAKDALE", 3, 60_000, 18, 1, 0.8), ("AA", "ELM", 1, 40_000, 2, 0, 1.6)],
+    "zip_report": [
+        ("AA", "00101", "OAKDALE", "A", 3, 60_000, 18, 2, (2 / 3) ** 2 + (1 / 3) ** 2, 0.8),
+        ("AA", "2", "ELM", "C", 1, 40_000, 2, 1, 1.0, 1.6),
+    ],
+    "like_for_like_owner_index": [
+        ("gender", "F", 2, 25_000, 30_000, 25 / 30),
+        ("gender", "M", 2, 25_000, 20_000, 25 / 20),
+        ("race_ethnicity", "Unanswered", 4, 25_000, 25_000, 1),
+        ("veteran", "Unanswered", 4, 25_000, 25_000, 1),
+        ("non_profit", "N", 4, 25_000, 25_000, 1),
+    ],
+    "lender_influence_on_state": [
+        ("AA", 1, "B", 1, 0.3, 0.2, 5 / 70),
+        ("AA", 2, "C", 1, 0.4, 0.2, 18 / 60),
+        ("AA", 3, "A", 2, 0.3, 0.2, 17 / 70),
+    ],
+    "amount_distribution_by_state": [("AA", 4, 13_000, 25_000, 37_000, 39_700, 0.25)],
+}
+
+
+@pytest.mark.parametrize("name", WORKED_BY_HAND)
+def test_results_worked_out_by_hand(spark, four_loans, name):
+    assert_same_rows(all_queries()[name](spark, four_loans), WORKED_BY_HAND[name])
+
+
 def test_a_report_straight_from_concatenated_csv_files(spark, tmp_path):
     lines = [STATE_FILE_HEADER, loan_line("100"), STATE_FILE_HEADER, loan_line("300", state="BB")]
     (tmp_path / "loans.csv").write_text("\n".join(lines))
