@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.operators.hierarchy import Classification
+from lendscope.operators.sizing import spread_if_small
 from lendscope.plans.cleaning import losses
-from lendscope.plans.cleaning.clean import read_clean_loans, store_clean_loans
+from lendscope.plans.cleaning.clean import INPUTS, read_clean_loans, store_clean_loans
+from lendscope.plans.cleaning.editions import ClassifiedLoans
+from lendscope.plans.intake.lookups import upsert_lookups
 from lendscope.sources.stored import StoredTable
 from lendscope.sources.tables import LoanTables
 from lendscope.workspace import output_folder
@@ -27,6 +31,31 @@ def rejected_loans(spark: SparkSession, data_dir: str, output_dir: str | None =
     return quarantine.read()
 
 
+def reclassify_loans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Carry a new edition of the classification into the stored loans, and list what it changes.
+
+    Cleaned loans get their new names, and quarantined ones whose codes are now known are recovered.
+    """
+    tables = LoanTables(spark, data_dir)
+    folder = f"{output_folder(spark, output_dir)}/reclassified"
+    loans = ClassifiedLoans(StoredTable(spark, f"{folder}/loans"))
+    first_edition, inputs = tables.classification(), {"tables": tables.fingerprint(INPUTS)}
+    if not loans.table.is_made_from(inputs):
+        delivered = spread_if_small(tables.read("loans"), "state")
+        loans.store(delivered, first_edition, {"inputs": inputs})
+
+    source = ("lookup_lines", csv_dir, "*.csv")
+    notes = {"inputs": inputs, "edition": tables.lines_fingerprint(*source)}
+    if loans.table.notes != notes:
+        lookups = f"{folder}/lookups/from_{abs(inputs['tables'])}"
+        upsert_lookups(first_edition._asdict(), tables.file_lines(*source), lookups)
+        merged = (StoredTable(spark, f"{lookups}/{name}").read() for name in first_edition._fields)
+        loans.reclassify(Classification(*merged), notes)
+    return loans.changes()
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the loans that are left after each stage of cleaning."""
     tables = LoanTables(spark, data_dir)

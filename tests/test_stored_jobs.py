@@ -7,11 +7,12 @@ import pytest
 
 from lendscope.plans.cleaning import queries as cleaning
 from lendscope.plans.cleaning.clean import INPUTS
+from lendscope.plans.cleaning.editions import ClassifiedLoans
 from lendscope.plans.intake import queries as intake
 from lendscope.plans.intake.deliveries import Delivery
 from lendscope.plans.reissues import queries as reissues
 from lendscope.plans.reports.builders import REPORT_NAMES
-from lendscope.plans.reports.queries import run_loan_study, state_report
+from lendscope.plans.reports.queries import run_loan_study, state_report, study_chosen_states
 from lendscope.schemas import LOOKUPS
 from lendscope.sources.stored import StoredTable
 from lendscope.sources.tables import LoanTables
@@ -133,10 +134,57 @@ def test_a_second_run_finishes_a_stopped_study_of_csv_files(spark, sample_dir, t
     for name in ["clean_loans", *REPORT_NAMES.values(), *distributions]:
         assert_matches_sql(StoredTable(spark, f"{out}/study/{name}").read(), name, data_dir)
     clean = StoredTable(spark, f"{out}/study/clean_loans")
-    assert clean.notes == {"row_count": clean.read().count()}
+    assert clean.notes["row_count"] == clean.read().count()
     assert {path.name for path in tmp_path.rglob("_commits/*.json")} == {"000001.json"}
 
 
+def test_the_study_follows_changed_files_and_quarantines_bad_lines(spark, tmp_path, out):
+    def study(*lines):
+        files = numbered({"small/AA-001.csv": [STATE_FILE_HEADER, *lines]})
+        data_dir = write_tables(tmp_path / "in", loan_lines=files)
+        totals = run_loan_study(spark, data_dir, out, states=["AA"]).where("report = 'gender'")
+        return totals.first().loan_amount
+
+    assert study(loan_line("1")) == 1
+    # The cut-off line is made up for the test.
+    assert study(loan_line("20"), "cut,off", loan_line("300"), loan_line(state="BB")) == 320
+    quarantine = Delivery(StoredTable(spark, f"{out}/study/state_files")).quarantine()
+    assert tuples(quarantine) == [("small/AA-001.csv", 3, "cut,off")]
+    assert StoredTable(spark, f"{out}/study/state_report").read().first().loan_count == 2
+
+
+def test_a_study_of_other_states_is_made_anew(spark, tmp_path, out):
+    loans = [loan(1), loan(20, state="BB"), loan(300, state="TT")]
+    data_dir = write_tables(tmp_path / "in", loans=loans)
+    for states, dollars in ((["AA"], 1), (["TT", "BB"], 320), (["BB", "TT", "BB"], 320)):
+        study_chosen_states(spark, data_dir, out, states)
+        report = StoredTable(spark, f"{out}/state_study/gender_report").read()
+        assert report.first().loan_amount == dollars
+    assert max(path.name for path in tmp_path.rglob("_commits/*.json")) == "000002.json"
+
+
+def test_an_extract_can_be_run_again(spark, tmp_path, out):
+    data_dir = write_tables(tmp_path / "in", loans=[loan(), loan(state="BB")])
+    assert intake.state_extract(spark, data_dir, out).count() == 2
+    assert intake.state_extract(spark, data_dir, out, states=["BB"]).count() == 1
+
+
+def test_a_new_edition_relabels_and_recovers_loans(spark, tmp_path, out):
+    codes = ["722511", "311111", "722512", "990000", "880000"]
+    loans = [*(loan(naics_code=code) for code in codes), loan(naics_code="722512", city=None)]
+    edition = {
+        "industry_codes.csv": ["Code,Name", "722511,Bistros", "722512,Stalls"],
+        "sector_codes.csv": ["Code,Name", "99,Other"],
+    }
+    data_dir = write_tables(tmp_path / "in", loans=loans, lookup_lines=numbered(edition))
+    changes = cleaning.reclassify_loans(spark, data_dir, out)["change", "industry", "old_industry"]
+    assert_same_rows(changes, [("relabelled", "Bistros", "Diners"), ("recovered", "Stalls", None)])
+    stored = ClassifiedLoans(StoredTable(spark, f"{out}/reclassified/loans"))
+    reasons = ["incomplete", "unknown_sector", "unknown_group", "unknown_industry"]
+    assert [stored.quarantined(reason).count() for reason in reasons] == [1, 1, 1, 0]
+    assert stored.cleaned().count() == 3
+
+
 @pytest.mark.parametrize("days", [(JULY, AUGUST, SEPTEMBER), (SEPTEMBER, JULY, AUGUST, JULY)])
 def test_releases_in_any_order_spare_other_states(spark, awkward_dir, tmp_path, out, days):
     folders_of_cc = set()
@@ -148,9 +196,18 @@ def test_releases_in_any_order_spare_other_states(spark, awkward_dir, tmp_path,
     assert len(folders_of_cc) == 1
 
 
-@pytest.mark.parametrize("query", [reissues.apply_reissued_files, reissues.refresh_industry_totals])
-def test_a_stopped_update_resumes_and_a_repeat_writes_nothing(spark, awkward_dir, tmp_path, query):
-    with stop_at_commit(3):
+@pytest.mark.parametrize(
+    ("query", "last_commit"),
+    [
+        (reissues.apply_reissued_files, 2),
+        (reissues.refresh_industry_totals, 3),
+        (cleaning.reclassify_loans, 5),
+    ],
+)
+def test_a_stopped_update_resumes_and_a_repeat_writes_nothing(
+    spark, awkward_dir, tmp_path, query, last_commit
+):
+    with stop_at_commit(last_commit):
         query(spark, awkward_dir, str(tmp_path))
     query(spark, awkward_dir, str(tmp_path))
     files = set(tmp_path.rglob("*"))
@@ -165,10 +222,21 @@ def test_a_refresh_needs_only_its_own_release(spark, awkward_dir, tmp_path, out)
     assert_matches_sql(history, "refresh_industry_totals", awkward_dir)
 
 
-def test_a_release_older_than_the_totals_is_refused(spark, tmp_path, out):
-    reissues.refresh_industry_totals(spark, with_releases(tmp_path / "first", [AUGUST]), out)
-    with pytest.raises(ValueError, match="older"):
-        reissues.refresh_industry_totals(spark, with_releases(tmp_path / "late", [JULY]), out)
+def test_totals_equal_a_recount_however_releases_arrive(spark, tmp_path, out):
+    steps = [
+        (AUGUST, loan(200), {AUGUST: 210}),
+        (AUGUST, loan(5_000, state="BB"), {AUGUST: 5_200}),
+        (JULY, loan(70, state="BB"), {JULY: 71, AUGUST: 5_200}),
+        (JULY, loan(None), {JULY: 70, AUGUST: 5_200}),
+    ]
+    for day, row, dollars in steps:
+        data_dir = write_tables(
+            tmp_path / "in",
+            loans=[loan(1), loan(10, state="BB")],
+            loan_reissues=[{"released_on": day, **row}],
+        )
+        history = reissues.refresh_industry_totals(spark, data_dir, out)
+        assert dict(tuples(history["as_of", "loan_amount"])) == dollars
 
 
 def test_corrections_are_told_from_withdrawals_and_late_reports(spark, tmp_path):
