@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.functions.columns import computed_once
 from lendscope.functions.text import plain_spelling
 from lendscope.operators.components import connected_components
 from lendscope.operators.profiling import category_counts
@@ -16,19 +17,20 @@ PLACEHOLDERS = ("", "N/A")
 
 def borrower_groups(large_loans: DataFrame) -> DataFrame:
     """One row per state and borrower, with the name, size and loans of the borrower's group."""
+    named_loans = drop_incomplete(large_loans, ["state", "business_name"]).select(
+        "state",
+        "zip",
+        plain_spelling("address").alias("address"),
+        computed_once(plain_spelling("business_name")).alias("borrower"),
+    )
     listings = materialize(
-        drop_incomplete(large_loans, ["state", "business_name"]).select(
-            "state",
-            "zip",
-            plain_spelling("address").alias("address"),
-            plain_spelling("business_name").alias("borrower"),
-        )
-    ).where(_is_given("borrower"))
+        category_counts(named_loans.where(_is_given("borrower")), *named_loans.columns)
+    )
     components = connected_components(_links(listings), ["state"])
     borrowers = materialize(
-        category_counts(listings, "borrower", "state").join(
-            components.withColumnRenamed("node", "borrower"), ["borrower", "state"], "left"
-        )
+        listings.groupBy("borrower", "state")
+        .agg(F.sum("loan_count").alias("loan_count"))
+        .join(components.withColumnRenamed("node", "borrower"), ["borrower", "state"], "left")
     )
 
     linked = borrowers.where(F.isnotnull("component"))

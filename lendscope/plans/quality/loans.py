@@ -8,6 +8,7 @@ from lendscope.functions.numbers import ratio
 from lendscope.functions.text import plain_spelling
 from lendscope.operators.profiling import category_counts
 from lendscope.operators.rows import drop_incomplete, is_complete
+from lendscope.operators.sizing import measured_side
 from lendscope.operators.spelling import heaviest_close_texts
 from lendscope.operators.totals import share_of_total
 from lendscope.plans.cleaning.clean import required_columns
@@ -16,10 +17,16 @@ from lendscope.workspace import materialize
 
 
 def repeated_loans(loans: DataFrame) -> DataFrame:
-    """The rows that occur more than once, with their ``copies`` and the surplus dollars."""
+    """The rows that occur more than once, with their ``copies`` and the surplus dollars.
+
+    Only hashes are shuffled to find the few rows that may repeat. Those are then compared whole.
+    """
+    hashed = loans.withColumn("_hash", F.xxhash64(*loans.columns))
+    repeated = measured_side(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    suspects = hashed.join(repeated, "_hash", "left_semi")
     surplus = (F.col("loan_amount") * (F.col("copies") - 1)).cast(MONEY_TOTAL)
     return (
-        category_counts(loans, *loans.columns, name="copies")
+        category_counts(suspects, *loans.columns, name="copies")
         .where(F.col("copies") > 1)
         .withColumn("surplus_amount", surplus)
     )

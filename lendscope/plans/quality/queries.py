@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.plans.cleaning.clean import read_clean_loans
-from lendscope.plans.quality import loans, lookups
+from lendscope.plans.quality import drift, loans, lookups
+from lendscope.sources.records import good_records, parse_state_files
 from lendscope.sources.tables import LoanTables
 
 
@@ -32,3 +33,10 @@ def lender_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def unify_city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the usual spelling of every city name, so that variants can be totalled together."""
     return loans.unify_city_spellings(LoanTables(spark, data_dir).read("loans"))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Measure, per state and column, how far a new delivery departs from the loans already held."""
+    tables = LoanTables(spark, data_dir)
+    delivered = good_records(parse_state_files(tables.file_lines("loan_lines", csv_dir, "small/*")))
+    return drift.delivery_drift(tables.read("loans"), delivered)

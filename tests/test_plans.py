@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from lendscope.catalog import all_queries
 from lendscope.operators import sizing
+from lendscope.operators.joins import join_measured
 from lendscope.operators.ranking import top_k
 from lendscope.operators.totals import attach_aggregates
 from lendscope.plans.cleaning.clean import read_clean_loans
+from lendscope.plans.reports.builders import REPORT_NAMES
 from lendscope.sources.records import good_records, parse_state_files
 from lendscope.sources.tables import LoanTables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 QUERIES = all_queries()
 
@@ -71,6 +73,34 @@ def test_top_k_is_cut_before_the_shuffle(spark, plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(top_k(table, "id", "id", 3, ["g"])))
 
 
+def test_only_reissued_states_are_scanned(spark, awkward_dir, plan_of):
+    plan = plan_of(QUERIES["reissue_changes"](spark, awkward_dir))
+    assert re.search(r"/loans.parquet\]\s+PushedFilters: \[Or\(In\(state.*IsNull\(state\)", plan)
+
+
+def test_a_large_sample_sorts_no_whole_state(spark, tiny_dir, plan_of):
+    plan = plan_of(QUERIES["scatter_sample"](spark, tiny_dir, size=2000))
+    shuffles = re.findall(r"hashpartitioning\(.*", plan)
+    assert shuffles and all("_bucket" in keys for keys in shuffles)
+    assert "LeftSemi" in plan
+
+
+@pytest.mark.parametrize("name", REPORT_NAMES.values())
+def test_reports_need_no_checkpoint_and_scan_only_their_states(spark, tiny_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, tiny_dir, states=["AA"]))
+    assert "ExistingRDD" not in plan and plan.count("/loans.parquet") == 1
+    assert "EqualTo(state,AA)" in plan
+
+
+def test_hot_keys_are_salted_when_a_side_cannot_be_broadcast(unaided, plan_of):
+    row = F.col("id")
+    rows = unaided.range(900).withColumn("k", F.when(row % 3 == 0, 1).when(row % 3 == 1, row))
+    side = unaided.range(500).select(F.when(row > 0, row).alias("k"), row.alias("v"))
+    salted = join_measured(rows, sizing.Measured(side, False), ["k"], "left", task_rows=50)
+    assert re.search(r"hashpartitioning\(.*_salt", plan_of(salted))
+    assert_same_rows(salted, join_measured(rows, sizing.Measured(side, True), ["k"], "left"))
+
+
 def test_a_side_is_broadcast_only_while_it_is_small(unaided, plan_of):
     def joined(rows):
         side = unaided.range(rows).withColumn("text", F.repeat(F.lit("x"), 2**20))
