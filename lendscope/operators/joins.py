@@ -23,30 +23,42 @@ def join_null_safe(
 
 
 def join_measured(
+    rows: DataFrame, side: Measured, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left ``join_null_safe`` that broadcasts a small side and salts a large one."""
+    if side.is_small:
+        return join_null_safe(rows, F.broadcast(side.table), keys, how)
+    return join_salted(rows, side.table, keys, how)
+
+
+def join_salted(
     rows: DataFrame,
-    side: Measured,
+    side: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
+    sizes: DataFrame | None = None,
     task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """An inner or left ``join_null_safe`` in which no key of ``rows`` can overload a task.
 
-    A small side is broadcast. Otherwise the keys with more than ``task_rows`` rows are salted, and
-    their rows of the side are repeated for each salt.
+    Keys with more than ``task_rows`` rows are salted, and their rows of the side are repeated for
+    each salt. Pass ``sizes``, the keys with their ``count``, if the rows are already counted.
     """
-    if side.is_small:
-        return join_null_safe(rows, F.broadcast(side.table), keys, how)
-    key = F.xxhash64(*keys)
-    sizes = rows.groupBy(key.alias("_key")).agg(F.ceil(F.count("*") / task_rows).alias("_salts"))
-    hot = materialize(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS))
+    key, count = F.xxhash64(*keys), F.col("count")
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    hottest = sizes.where(count > task_rows).orderBy(count.desc()).limit(SALTED_KEYS)
+    salts = F.ceil(F.max(count) / task_rows).alias("_salts")
+    hot = materialize(hottest.groupBy(key.alias("_key")).agg(salts))
+    if hot.isEmpty():
+        return join_null_safe(rows, side, keys, how)
     left, right = (
         df.withColumn("_key", key).join(F.broadcast(hot), "_key", "left").fillna({"_salts": 1})
-        for df in (rows, side.table)
+        for df in (rows, side)
     )
     left = left.select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_salts").alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
-    right = right.select(*side.table.columns, every_salt)
+    right = right.select(*side.columns, every_salt)
     return join_null_safe(left, right, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendscope.catalog import all_queries
 from lendscope.operators import sizing
-from lendscope.operators.joins import join_measured
+from lendscope.operators.joins import join_null_safe, join_salted
 from lendscope.operators.ranking import top_k
 from lendscope.operators.totals import attach_aggregates
 from lendscope.plans.cleaning.clean import read_clean_loans
@@ -96,9 +96,9 @@ def test_hot_keys_are_salted_when_a_side_cannot_be_broadcast(unaided, plan_of):
     row = F.col("id")
     rows = unaided.range(900).withColumn("k", F.when(row % 3 == 0, 1).when(row % 3 == 1, row))
     side = unaided.range(500).select(F.when(row > 0, row).alias("k"), row.alias("v"))
-    salted = join_measured(rows, sizing.Measured(side, False), ["k"], "left", task_rows=50)
+    salted = join_salted(rows, side, ["k"], "left", task_rows=50)
     assert re.search(r"hashpartitioning\(.*_salt", plan_of(salted))
-    assert_same_rows(salted, join_measured(rows, sizing.Measured(side, True), ["k"], "left"))
+    assert_same_rows(salted, join_null_safe(rows, side, ["k"], "left"))
 
 
 def test_a_side_is_broadcast_only_while_it_is_small(unaided, plan_of):
