@@ -1,5 +1,7 @@
 """The text operators applied to whole tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(
     spark: SparkSession,
     data_dir: str,
-    allow: tuple[str, ...] = ("com/", "www.example.com/en/"),
-    block: tuple[str, ...] = ("example.com/en/", "net/es/", "net/fr/"),
+    allow: Sequence[str] = ("com/", "www.example.com/en/"),
+    block: Sequence[str] = ("example.com/en/", "net/es/", "net/fr/"),
 ) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL; without one, allow it."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
