@@ -24,7 +24,8 @@ from lendscope.llm.arrays import small_batches
 from lendscope.llm.columns import id_and_text, or_empty, text_hash
 from lendscope.llm.text_features import Features
 from lendscope.llm.url_filter import url_host, url_path
-from lendscope.operators.sizing import measured_side
+from lendscope.operators.joins import join_measured
+from lendscope.operators.sizing import measure
 from lendscope.workspace import materialize
 
 MAX_LABELS = 20_000
@@ -118,12 +119,12 @@ def classify_documents(
     rates = {fault: 1 / (1 + F.exp(-F.col(f"{fault}_log_odds"))) for fault in faults}
     totals = (F.sum(rates[fault]).alias(f"path_{fault}_sum") for fault in faults)
     paths = materialize(scored.groupBy("host", "path").agg(F.count("*").alias("path_n"), *totals))
-    hosts = _rolled_up(paths.groupBy("host"), "path", "host", faults)
-    corpus = _rolled_up(paths, "path", "corpus", faults).first()
-    sites = paths.join(hosts, "host")
+    hosts = measure(_rolled_up(paths.groupBy("host"), "host", faults))
+    corpus = _rolled_up(paths.groupBy(), "corpus", faults).first()
+    sites = measure(join_measured(paths, hosts, ["host"]))
     overall = {name: F.lit(value or 0) for name, value in corpus.asDict().items()}
-    host_strength = _strengths(hosts.withColumns(overall), "host", "corpus", faults)
-    path_strength = _strengths(sites, "path", "host", faults)
+    host_strength = _strengths(hosts.table.withColumns(overall), "host", "corpus", faults)
+    path_strength = _strengths(sites.table, "path", "host", faults)
 
     results = {}
     for fault, model in models.items():
@@ -137,7 +138,7 @@ def classify_documents(
         results[f"{fault}_prior"] = prior
         results[f"{fault}_probability"] = prior / (prior + (1 - prior) * F.exp(-evidence))
     kept = all_of(results[f"{fault}_probability"] <= threshold for fault in faults)
-    return scored.join(measured_side(sites), ["host", "path"]).select(
+    return join_measured(scored, sites, ["host", "path"]).select(
         "doc_id", kept.alias("kept"), *named(results), "host", "path", "text_hash"
     )
 
@@ -210,9 +211,9 @@ def _log_odds(
     return id_and_text(docs, *named(site)).mapInArrow(score, schema)
 
 
-def _rolled_up(sites: GroupedData, level: str, parent: str, faults: Sequence[str]) -> DataFrame:
+def _rolled_up(sites: GroupedData, parent: str, faults: Sequence[str]) -> DataFrame:
     totals = ["n", *(f"{fault}_sum" for fault in faults)]
-    return sites.agg(*(F.sum(f"{level}_{name}").alias(f"{parent}_{name}") for name in totals))
+    return sites.agg(*(F.sum(f"path_{name}").alias(f"{parent}_{name}") for name in totals))
 
 
 def _strengths(
