@@ -1,5 +1,7 @@
 """The text tables of a data folder, and the settings that the queries and the pipeline share."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def check_sql(query: str) -> str:
+    """The DuckDB statement that a query is tested against, over views named after the tables."""
+    return Path(__file__).with_name(f"{query}.sql").read_text("utf-8")
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> DataFrame:
     """Classify documents for the two faults that ``labels`` records: junk and toxic language.
 
