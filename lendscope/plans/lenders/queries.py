@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendscope.operators.sketches import frequent_values
 from lendscope.plans.cleaning.clean import read_clean_loans
 from lendscope.plans.lenders import profiles
+from lendscope.plans.lenders.competitors import closest_competitors
 from lendscope.sources.tables import LoanTables
 
 
@@ -23,6 +24,11 @@ def lender_influence_on_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.influence_on_states(read_clean_loans(LoanTables(spark, data_dir)))
 
 
+def lender_competitors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Name each lender's closest competitors: those with most nearly the same loans per zip."""
+    return closest_competitors(read_clean_loans(LoanTables(spark, data_dir)), k)
+
+
 def approx_leading_lenders(
     spark: SparkSession, data_dir: str, min_share: float = 0.01
 ) -> DataFrame:

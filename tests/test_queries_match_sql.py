@@ -4,6 +4,9 @@ import pytest
 
 from lendscope import examples
 from lendscope.catalog import all_queries, queries_of, sql_files
+from lendscope.plans.cleaning.clean import read_clean_loans
+from lendscope.plans.lenders.competitors import closest_competitors
+from lendscope.sources.tables import LoanTables
 from tests.support import assert_matches_sql, loan, write_tables
 
 QUERIES = all_queries() | queries_of(examples)
@@ -48,3 +51,9 @@ def test_extreme_amounts_that_add_up_to_nothing(spark, tmp_path, name):
     loans = [loan(amount, jobs_retained=2**31 - 1) for amount in amounts] * 20
     data_dir = write_tables(tmp_path, loans=loans)
     assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+
+def test_competitors_are_found_across_blocks(spark, sample_dir):
+    clean = read_clean_loans(LoanTables(spark, sample_dir))
+    competitors = closest_competitors(clean, 5, block_cells=4_000)
+    assert_matches_sql(competitors, "lender_competitors", sample_dir)
