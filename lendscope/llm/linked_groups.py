@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.operators.joins import join_measured
+from lendscope.operators.sizing import measure
 from lendscope.workspace import materialize
 
 
@@ -26,8 +28,8 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    least = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
-    moved = links.join(least, F.col("low") == F.col("node"), "left")
+    least = links.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
+    moved = join_measured(links, measure(least), ["low"], "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 

@@ -28,6 +28,8 @@ from lendscope.llm.columns import id_and_text, text_hash
 from lendscope.llm.linked_groups import smallest_reachable
 from lendscope.llm.scratch import Scratch
 from lendscope.llm.shingles import Comparer, Similarity, shingle_sets
+from lendscope.operators.joins import join_measured, join_salted
+from lendscope.operators.sizing import measure
 from lendscope.workspace import materialize
 
 # The text in one block. A member counts for at least the second size, which limits their number.
@@ -57,15 +59,10 @@ def near_duplicate_groups(
         distinct = scratch.table("distinct", _distinct_sets(linkable))
         lists = scratch.table("lists", _inverted_lists(distinct, similarity))
         members = scratch.table("members", _teams(lists).join(docs, "doc_id").distinct())
-        sizes = members.groupBy("hub").agg(_blocks_needed(block_bytes).alias("blocks"))
-        members = members.join(sizes, "hub")
+        members = _with_block_counts(members, block_bytes)
 
         within = scratch.table("links", _links_within_blocks(members, similarity))
-        links = within.select("high", "low").union(
-            linkable.select("digest", F.col("doc_id").alias("high"))
-            .join(distinct, "digest")
-            .select("high", F.col("doc_id").alias("low"))
-        )
+        links = within.select("high", "low").union(_links_of_equal_sets(linkable, distinct))
         crowds = scratch.table("crowds", _unsettled_crowds(members, within))
         if not crowds.isEmpty():
             hopeful = scratch.table("hopeful", _without_loners(crowds, similarity))
@@ -118,7 +115,15 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     alike = (F.any_value(name).alias(name) for name in ("n_shingles", "sketch"))
-    return sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
+    return sketches.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike
+    )
+
+
+def _links_of_equal_sets(sketches: DataFrame, distinct: DataFrame) -> DataFrame:
+    firsts = measure(distinct.where("copies > 1").select("digest", F.col("doc_id").alias("low")))
+    copies = sketches.select("digest", F.col("doc_id").alias("high"))
+    return join_measured(copies, firsts, ["digest"]).select("high", "low")
 
 
 def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -126,8 +131,8 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     exact_overlap = F.expr(f"(n_shingles * {similarity.percent} + 99) DIV 100")
     overlap = F.least(exact_overlap, F.lit(similarity.least_overlap)).cast("int").alias("overlap")
     entries = sketches.select("doc_id", overlap, F.explode("sketch").alias("value"))
-    shared = entries.groupBy("value").count().where("count > 1")
-    by_document = entries.join(shared, "value").groupBy("doc_id").agg(
+    shared = materialize(entries.groupBy("value").count().where("count > 1"))
+    by_document = join_salted(entries, shared, ["value"], sizes=shared).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("count", "value")))["value"].alias("rarest_first"),
         (F.count("*") - F.min("overlap") + 1).cast("int").alias("listed"),
         F.sum("count").alias("typicality"),
@@ -138,8 +143,15 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _teams(lists: DataFrame) -> DataFrame:
     hub = F.min(record(oddness=-F.col("typicality"), doc_id="doc_id"))["doc_id"]
-    hubs = lists.groupBy("value").agg(hub.alias("hub"), F.count("*").alias("length"))
-    return lists.join(hubs.where("length > 1"), "value").select("hub", "doc_id").distinct()
+    hubs = lists.groupBy("value").agg(hub.alias("hub"), F.count("*").alias("count"))
+    hubs = materialize(hubs.where("count > 1"))
+    return join_salted(lists, hubs, ["value"], sizes=hubs).select("hub", "doc_id").distinct()
+
+
+def _with_block_counts(members: DataFrame, block_bytes: int) -> DataFrame:
+    sizes = members.groupBy("hub").agg(_blocks_needed(block_bytes).alias("blocks"))
+    large = measure(sizes.where("blocks > 1"))
+    return join_measured(members, large, ["hub"], "left").fillna({"blocks": 1})
 
 
 def _blocks_needed(block_bytes: int, counted: Column | None = None) -> Column:
@@ -164,9 +176,9 @@ def _unsettled_crowds(members: DataFrame, links: DataFrame) -> DataFrame:
     """The teams of several blocks in which some member is not ``settled``, or tied to the hub."""
     by_member = links.groupBy("hub", F.col("high").alias("doc_id"))
     flags = by_member.agg(F.max("settled").alias("settled"))
+    unsettled = measure(flags.where("NOT settled").select("hub").distinct())
     return (
-        members.where("blocks > 1")
-        .join(flags.where("NOT settled").select("hub").distinct(), "hub")
+        join_measured(members.where("blocks > 1"), unsettled, ["hub"])
         .join(flags, ["hub", "doc_id"])
         .select("hub", "doc_id", "text", "settled", text_hash().alias("text_hash"))
     )
@@ -207,7 +219,7 @@ def _links_across_blocks(crowds: DataFrame, similarity: Similarity, block_bytes:
     block = F.when(settled, loose + _one_of(tied)).otherwise(_one_of(loose))
     partners = F.sequence(F.lit(0), F.when(settled, loose).otherwise(loose + tied) - 1)
     placed = (
-        crowds.join(sizes.where(loose > 0), "hub")
+        join_measured(crowds, measure(sizes.where(loose > 0)), ["hub"])
         .withColumn("partner", F.explode(partners))
         .select("hub", "doc_id", "text", "settled", block.alias("block"), "partner")
     )
@@ -216,14 +228,15 @@ def _links_across_blocks(crowds: DataFrame, similarity: Similarity, block_bytes:
 
 def _link_tiles(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """Link the members of each tile: one block of a team, or a pair of its blocks."""
-    ends = {"first": F.least("block", "partner"), "second": F.greatest("block", "partner")}
-    tiles = placed.withColumns(ends).groupBy("hub", "first", "second")
-    return tiles.applyInArrow(lambda key, members: _link_tile(similarity, key, members), _LINKS)
+    # One combined key, or Spark could leave all tiles of a team where a join by hub had put them.
+    tile = F.array("hub", F.least("block", "partner"), F.greatest("block", "partner"))
+    tiles = placed.withColumn("tile", tile).groupBy("tile")
+    return tiles.applyInArrow(lambda members: _link_tile(similarity, members), _LINKS)
 
 
-def _link_tile(similarity: Similarity, key: tuple, members: pa.Table) -> pa.Table:
+def _link_tile(similarity: Similarity, members: pa.Table) -> pa.Table:
     """Link each member to the least id that it is found to be connected with."""
-    hub, first, second = (part.as_py() for part in key)
+    hub, first, second = members["tile"][0].as_py()
     ids, blocks, settled = (members[name].to_numpy() for name in ("doc_id", "block", "settled"))
     comparer = Comparer(shingle_sets(members["text"], similarity.width), similarity)
     least = np.where(settled, ids[settled].min(initial=hub), ids)
