@@ -63,9 +63,9 @@ def fit_fault_models(
 ) -> dict[str, FaultModel]:
     """Fit one model for each of ``faults``, which are true, false or null on rows of ``labels``.
 
-    At most ``max_labels`` labelled ids are used, chosen by a hash of ``doc_id``, and copies of a
-    text count once. Where labels disagree the fault wins, and null labels are left out. A fault
-    without examples gets a model that finds no evidence in any text.
+    At most ``max_labels`` labelled ids are used, chosen by a hash of ``doc_id``, with one text
+    each. Copies of a text count once. Where labels disagree the fault wins, and null labels are
+    left out. A fault without examples gets a model that finds no evidence in any text.
     """
     marks = [f"fault_{number}" for number in range(len(faults))]
     worst = [F.max(mark).alias(mark) for mark in marks]
@@ -78,7 +78,8 @@ def fit_fault_models(
         .limit(max_labels)
     )
     labelled = id_and_text(docs).join(F.broadcast(sample), "doc_id")
-    examples = materialize(labelled.groupBy("text").agg(*worst))
+    one_text_each = labelled.groupBy("doc_id", *marks).agg(F.max("text").alias("text"))
+    examples = materialize(one_text_each.groupBy("text").agg(*worst))
     cues = _cue_words(examples, marks)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
