@@ -59,7 +59,7 @@ def test_the_machine_agrees_with_a_regular_expression_across_blocks(frame, monke
     monkeypatch.setattr(chat_format, "TURNS_PER_BLOCK", 2)
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "n": None}
     orders = ["".join(order) for length in range(1, 6) for order in product(roles, repeat=length)]
-    rows = [(n, at - 1, roles[r], "") for n, order in enumerate(orders) for at, r in enumerate(order)]
+    rows = [(n, at - 1, roles[r], "") for n, o in enumerate(orders) for at, r in enumerate(o)]
     patterns = ("s|s?u(a[ut])*a?", "s?u(a[ut])*a")
     wanted = [(n, *(bool(re.fullmatch(p, o)) for p in patterns)) for n, o in enumerate(orders)]
     assert_same_rows(validate_order(frame(rows, TURNS)), wanted)

@@ -23,7 +23,8 @@ GOOD, BAD, DOUBTFUL = "aaaa", "!!!!", "aaa!"
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
-    judged = {row.doc_id: row for row in judge_quality(docs, labels.where("doc_id % 3 > 0")).collect()}
+    training = labels.where("doc_id % 3 > 0")
+    judged = {row.doc_id: row for row in judge_quality(docs, training).collect()}
     held_out = stored_rows(sample_dir, "labels", "doc_id", "quality", "toxic")
     held_out = [(judged[n], good, toxic) for n, good, toxic in held_out if n % 3 == 0]
     assert len(judged) == docs.count()

@@ -88,18 +88,23 @@ def test_the_sample_is_packed_whole_and_tightly(spark, tiny_dir):
 def test_odd_documents_come_back_out_of_their_sequences(frame):
     docs = frame([(*row, "clash") for row in ODD_ROWS], f"{DOCS}, length string")
     packed = packing.pack_pieces(packing.cut_pieces(docs, tokenizer_path(WORD_BPE), 2, 24), 24)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(packed, 7, 24).collect()}
+    sequences = dict(packing.assemble_sequences(packed, 7, 24)["sequence_id", "ids"].collect())
     found = [
-        (p.doc_id, p.start, sequences[p.sequence_id].ids[4 * p.offset :][: 4 * p.length])
+        (p.doc_id, p.start, sequences[p.sequence_id][4 * p.offset :][: 4 * p.length])
         for p in packed.collect()
     ]
     encoded = [(doc_id, whole_text_ids(WORD_BPE, text, 2)) for doc_id, text in ODD_ROWS]
-    wanted = [(n, at, as_bytes(ids[at:][:24])) for n, ids in encoded for at in range(0, len(ids), 24)]
+    wanted = [
+        (doc_id, start, as_bytes(ids[start : start + 24]))
+        for doc_id, ids in encoded
+        for start in range(0, len(ids), 24)
+    ]
     assert_same_rows(found, wanted)
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(frame):
-    rows = [(0, 0, 4, as_bytes([1, 2, 3, 4])), (1, 2, 1, as_bytes([3])), (1, 0, 2, as_bytes([1, 2]))]
+    pieces = [(0, 0, [1, 2, 3, 4]), (1, 2, [3]), (1, 0, [1, 2])]
+    rows = [(sequence, offset, len(ids), as_bytes(ids)) for sequence, offset, ids in pieces]
     packed = frame(rows, "sequence_id long, offset long, length long, ids binary")
     wanted = [(0, 4, [0], as_bytes([1, 2, 3, 4])), (1, 3, [0, 2], as_bytes([1, 2, 3, 9, 9, 9]))]
     assert_same_rows(packing.assemble_sequences(packed, 9, 6), wanted)

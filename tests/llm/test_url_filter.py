@@ -41,7 +41,7 @@ def test_odd_urls_and_tied_rules(spark, frame, trie_bytes):
     paths = ["", "/", "/en", "/en/", "/EN/x", "/es/?a=/", "?/en/", "#x", "/ab", "/a/b/c", "//en/"]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)]
     urls += [None, None, "", "example.com/en/", "a?b=://x.net/fr/\n", "://" + "a." * 999 + "com/"]
-    pages = frame([(url, "kept", "replaced") for url in urls], "url string, best string, rule string")
+    pages = frame([(url, "kept", "lost") for url in urls], "url string, best string, rule string")
     judged = judge_urls(pages, rule_table(spark, allow, block), trie_bytes=trie_bytes)
     assert_same_rows(judged, [(url, "kept", *try_every_rule(url, allow, block)) for url in urls])
 
