@@ -159,8 +159,8 @@ def test_a_word_seen_once_counts(frame):
 def test_k_means_sees_a_few_far_points_on_the_coarsest_grid(frame, monkeypatch):
     monkeypatch.setattr(clustering, "GRID_CELLS", 4)
     points = [(n / 100,) for n in range(100)] * 5 + [(-500.0,), (500.0,)]
-    clusters = Counter(row.cluster for row in k_means(frame(points, "x double"), ["x"], 3).collect())
-    assert clusters == {1: 1, 2: 500, 3: 1}
+    clustered = k_means(frame(points, "x double"), ["x"], 3).collect()
+    assert Counter(row.cluster for row in clustered) == {1: 1, 2: 500, 3: 1}
 
 
 def test_k_means_uses_every_cluster_even_for_nearly_equal_points(frame):
@@ -235,8 +235,8 @@ def test_bootstrap_draws_only_real_amounts(frame):
 
 def test_quantiles_of_groups_far_larger_than_the_sketch(spark):
     amount = (F.floor(F.col("id") / 2) * 7919 % 300_000).cast("decimal(18,2)")
-    table = spark.range(600_000, numPartitions=5).select(F.col("id") % 2, amount).toDF("g", "amount")
-    quantiles = sketches.money_quantiles(table, "amount", [25, 50, 99], ["g"]).collect()
+    table = spark.range(600_000, numPartitions=5).select(F.col("id") % 2, amount).toDF("g", "x")
+    quantiles = sketches.money_quantiles(table, "x", [25, 50, 99], ["g"]).collect()
     assert len(quantiles) == 6
     assert all(abs(row.quantile - 3_000 * row.percent) < 0.005 * row.rows for row in quantiles)
 
