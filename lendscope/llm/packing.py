@@ -22,7 +22,7 @@ from lendscope.workspace import materialize
 SEQUENCE_TOKENS = 4096
 
 # Pieces of one length are ranked in groups of about this many, so no length is left to one task.
-RANKED_TOGETHER = 1_000
+RANKED_TOGETHER = 200
 MOST_GROUPS = 100_000
 
 
