@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Mapping, Sequence
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 import lendscope
@@ -27,9 +27,9 @@ OPTION_FORMS = {
 }
 
 
-def build_parser(queries: Mapping[str, Query]) -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Query], package: ModuleType) -> argparse.ArgumentParser:
     """Describe every query as a sub-command."""
-    parser = argparse.ArgumentParser("lendscope", description=lendscope.__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser(package.__name__, description=package.__doc__.splitlines()[0])
     commands = parser.add_subparsers(required=True, metavar="QUERY")
     for name, query in queries.items():
         description = inspect.getdoc(query)
@@ -38,9 +38,13 @@ def build_parser(queries: Mapping[str, Query]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, queries: Mapping[str, Query] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    queries: Mapping[str, Query] | None = None,
+    package: ModuleType = lendscope,
+) -> None:
     """Run one of ``queries``, by default the loan queries, and show or save its result."""
-    options = vars(build_parser(queries or all_queries()).parse_args(argv))
+    options = vars(build_parser(queries or all_queries(), package).parse_args(argv))
     query, save_to, show = (options.pop(name) for name in ("query", "save", "show"))
     result = query(build_session(), **options)
     if save_to:
