@@ -1,8 +1,9 @@
 """Runs a text query: ``python -m lendscope.llm QUERY DATA``."""
 
+from lendscope import llm
 from lendscope.catalog import queries_of
 from lendscope.cli import main
 from lendscope.llm import queries
 
 if __name__ == "__main__":
-    main(queries=queries_of(queries))
+    main(queries=queries_of(queries), package=llm)
