@@ -145,25 +145,17 @@ def _vocabulary_size(tokens: DataFrame) -> DataFrame:
 
 def _gram_logs(grams: DataFrame, order: int, buckets: int) -> DataFrame:
     def add_up(reports: pa.Table) -> pa.Table:
-        keys, counts, _ = _totals(reports)
-        return pa.table({"gram": keys.astype(np.int64), "count": counts.astype(np.int64)})
-
-    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["gram"].to_numpy().view(np.uint64)
-            logs = batch["log_probability"].to_numpy()
-            yield from pack("bucket", bucket_of(keys, buckets), keys=keys, logs=logs).to_batches()
-
-    def answer(reports: pa.Table, known: pa.Table) -> pa.Table:
-        keys, asked = unpack(known["keys"], np.uint64), unpack(reports["keys"], np.uint64)
-        entry = pd.Index(keys).get_indexer(asked)
-        return _answer(reports, unpack(known["logs"], np.float64)[entry])
-
-    counts = regrouped(grams, "bucket").applyInArrow(add_up, "gram long, count long")
-    model = ppm.gram_probabilities(counts, order, buckets)
-    addressed = model.mapInArrow(address, "bucket long, keys binary, logs binary")
-    asked_and_known = regrouped(grams, "bucket").cogroup(addressed.groupBy("bucket"))
-    return asked_and_known.applyInArrow(answer, _ANSWERS)
+        keys, counts = (values.astype(np.int64) for values in _totals(reports)[:2])
+        bucket = pa.repeat(reports["bucket"][0], len(keys))
+        return pa.table({"bucket": bucket, "gram": keys, "count": counts})
+
+    def answer(reports: pa.Table, model: pa.Table) -> pa.Table:
+        entry = pd.Index(model["gram"].to_numpy()).get_indexer(unpack(reports["keys"], np.int64))
+        return _answer(reports, model["log_probability"].to_numpy()[entry])
+
+    counts = regrouped(grams, "bucket").applyInArrow(add_up, "bucket long, gram long, count long")
+    model = ppm.gram_probabilities(counts, order, buckets).groupBy("bucket")
+    return regrouped(grams, "bucket").cogroup(model).applyInArrow(answer, _ANSWERS)
 
 
 def _add_up(

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendscope.llm.arrays import Texts, bytes_of, framed
 from lendscope.llm.shards import regrouped
@@ -42,7 +43,7 @@ def grams_of(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def gram_probabilities(counts: DataFrame, order: int, parts: int) -> DataFrame:
-    """Give each ``gram`` its ``log_probability``, from its ``count`` in training, which may be 0.
+    """Add each ``gram``'s ``log_probability``, from its ``count`` in training, which may be 0.
 
     The trie is split below its second level, and the subtrees are dealt out to ``parts`` tasks.
     Each task also gets the counts of the top of the trie, at most 65,536, to back off into.
@@ -60,10 +61,10 @@ def gram_probabilities(counts: DataFrame, order: int, parts: int) -> DataFrame:
         # No real context holds END, so these stand-ins for the other subtrees add only to the top.
         stand_ins = END << 16 | pairs
         logs = log_probabilities(np.append(grams, stand_ins), np.append(seen, elsewhere), order)
-        return pa.table({"gram": grams, "log_probability": logs[: len(grams)]})
+        return own.drop_columns("part").append_column("log_probability", [logs[: len(grams)]])
 
     dealt = regrouped(counts.withColumn("part", F.pmod(F.xxhash64(subtree), F.lit(parts))), "part")
-    schema = "gram long, log_probability double"
+    schema = StructType([*counts.schema]).add("log_probability", "double")
     return dealt.cogroup(tops.groupBy("part")).applyInArrow(estimate, schema)
 
 
