@@ -65,7 +65,8 @@ def near_duplicate_groups(
         links = within.select("high", "low").union(_links_of_equal_sets(linkable, distinct))
         crowds = scratch.table("crowds", _unsettled_crowds(members, within))
         if not crowds.isEmpty():
-            hopeful = scratch.table("hopeful", _without_loners(crowds, similarity))
+            counted = scratch.table("counted", _with_own_shingles(crowds, similarity))
+            hopeful = _without_loners(counted, similarity)
             links = links.union(_links_across_blocks(hopeful, similarity, block_bytes))
 
         groups = smallest_reachable(links).withColumnRenamed("high", "doc_id")
@@ -184,8 +185,8 @@ def _unsettled_crowds(members: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _without_loners(crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop members with so many shingles of their own that nobody in the team can be similar."""
+def _with_own_shingles(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add how many shingles are a member's ``own`` in its team and, if any are, its ``size``."""
 
     def add_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -194,8 +195,7 @@ def _without_loners(crowds: DataFrame, similarity: Similarity) -> DataFrame:
 
     member = ["hub", "doc_id", "text_hash"]
     sole_holder = (F.min(name).alias(name) for name in ("doc_id", "text_hash", "size"))
-    size = F.col("size").cast("long")
-    loners = (
+    own = (
         crowds.select(*member, "text")
         .mapInArrow(add_shingles, "hub long, doc_id long, text_hash long, shingles array<long>")
         .select(*member, F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
@@ -203,10 +203,17 @@ def _without_loners(crowds: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.count("*").alias("holders"), *sole_holder)
         .where("holders = 1")
         .groupBy(*member, "size")
-        .count()
-        .where(100 * (size - F.col("count")) < similarity.percent * size)
+        .agg(F.count("*").alias("own"))
     )
-    return crowds.join(loners, member, "left_anti")
+    return crowds.join(own, member, "left").fillna({"own": 0})
+
+
+def _without_loners(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop members whose own shingles, with the fewest that any partner has, rule out a link."""
+    fewest = measure(crowds.groupBy("hub").agg(F.min("own").alias("fewest")))
+    size, own = F.col("size"), F.col("own")
+    may_link = 100 * (size - own) >= similarity.percent * (size + F.col("fewest"))
+    return join_measured(crowds, fewest, ["hub"]).where((own == 0) | may_link)
 
 
 def _links_across_blocks(crowds: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:

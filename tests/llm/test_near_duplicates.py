@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from lendscope.llm import queries
+from lendscope.llm import near_duplicates, queries
 from lendscope.llm.linked_groups import smallest_reachable
 from lendscope.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from lendscope.llm.shingles import Comparer, Similarity
@@ -60,6 +60,19 @@ def test_crowds_chains_and_odd_texts_in_small_blocks(frame):
     assert_same_rows(groups, groups_by_all_pairs(rows, 85))
 
 
+def test_a_crowd_that_just_misses_the_threshold_is_not_compared_across_blocks(frame, monkeypatch):
+    def count_members(crowds, *_):
+        compared.append(crowds.count())
+        return frame([], "high long, low long")
+
+    compared = []
+    monkeypatch.setattr(near_duplicates, "_links_across_blocks", count_members)
+    rows = [(n, f"{prose(100, 'form')} {prose(10, n)}") for n in range(60)]
+    groups = near_duplicate_groups(frame(rows, DOCS), Similarity(85), block_bytes=20_000)
+    assert_same_rows(groups, groups_by_all_pairs(rows, 85))
+    assert compared == [0]
+
+
 def test_one_row_of_each_group_stays_whatever_its_id_and_columns(frame):
     text, other = prose(100, 1), prose(100, 2)
     rows = [(2, text, "a"), (1, f"{text} end", "b"), (None, text, "c"), (4, None, None)]
