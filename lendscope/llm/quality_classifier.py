@@ -24,6 +24,7 @@ from lendscope.llm.arrays import small_batches
 from lendscope.llm.columns import id_and_text, or_empty, text_hash
 from lendscope.llm.text_features import Features
 from lendscope.llm.url_filter import url_host, url_path
+from lendscope.operators.convergence import warn_unconverged
 from lendscope.operators.joins import join_measured
 from lendscope.operators.sizing import measure
 from lendscope.workspace import materialize
@@ -190,9 +191,11 @@ def _fit(cues: np.ndarray, examples: pd.DataFrame) -> FaultModel:
             step /= 2
         weights -= step
         if np.abs(step).max() < 1e-7:
-            slopes = weights[1:] / scale
-            return FaultModel(cues, slopes, float(base + weights[0] - slopes @ centre), base)
-    raise ArithmeticError(f"The classifier did not converge in {NEWTON_STEPS} steps.")
+            break
+    else:
+        warn_unconverged("The quality classifier", NEWTON_STEPS)
+    slopes = weights[1:] / scale
+    return FaultModel(cues, slopes, float(base + weights[0] - slopes @ centre), base)
 
 
 def _log_odds(

@@ -28,8 +28,8 @@ SHARDS_PER_BUCKET = 2
 class Shards:
     """Documents dealt out by a hash of ``doc_id`` and ``text``, about ``shard_bytes`` to a shard.
 
-    Copies of a text are spread like any other documents. Every pass sees a shard's rows in the
-    same order, and the passes of one query all read the same shuffle.
+    Copies of a text are spread like any other documents, unless they share their id too. Every pass
+    sees a shard's rows in the same order, and the passes of one query all read the same shuffle.
     """
 
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> None:
