@@ -47,6 +47,10 @@ UNITS = frozenset(
     """.split()
 )
 
+# The filter of benchmark windows has at most this many blocks of 64 bits, whatever their number.
+# With four million windows it lets through under one in a hundred of the others.
+FILTER_BLOCKS = 2**20
+
 # The placeholders. Any other token stands for itself, as a 64-bit hash.
 _NUMBER, _NAME, _UNIT = 1, 2, 3
 _ROW = ["doc_id", "text_hash"]
@@ -77,13 +81,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, the ``coverage`` of the item's tokens, and the
     ``changed_slots`` of its most altered occurrence. The benchmark's windows are broadcast if they
-    measure small enough, and then only matches are shuffled.
+    measure small enough. If not, only the documents' windows that pass a filter are shuffled.
     """
     index = measured_side(_item_windows(benchmark, matching))
     widths = F.lit([row["width"] for row in index.select("width").distinct().collect()])
     tokens = _tokenised(id_and_text(docs, text_hash().alias("text_hash")), matching)
     windows = _windows(tokens.withColumn("width", F.explode(widths.cast("array<int>"))))
-    hits = windows.select(*_ROW, "at", "key", "found").join(index, "key")
+    hits = _probably_in(windows.select(*_ROW, "at", "key", "found"), index).join(index, "key")
 
     fills = F.transform(
         "slots",
@@ -204,6 +208,15 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
+def _probably_in(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Keep every window whose key is in ``index``, and a few others, by a blocked Bloom filter."""
+    block = F.pmod(F.shiftright("key", 24), FILTER_BLOCKS)
+    mask = F.expr("1L << int(key & 63) | 1L << int(key >> 8 & 63) | 1L << int(key >> 16 & 63)")
+    bloom = F.broadcast(index.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("bits")))
+    is_set = (block == F.col("block")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return windows.join(bloom, is_set, "left_semi")
+
+
 def _united(arrays: Column) -> Column:
     """Aggregate to the different elements of arrays, whose number an item's length bounds."""
     return F.array_distinct(F.flatten(F.collect_set(arrays)))

@@ -1,8 +1,13 @@
 """Benchmark items are found, unchanged or with new values. The questions here are made up."""
 
-from lendscope.llm import queries
+import re
+
+import pytest
+
+from lendscope.llm import decontamination, queries
 from lendscope.llm.decontamination import drop_contaminated, flag_contaminated
-from tests.llm.texts import DOCS, ODD_TEXTS, prose, runs_python, stored_rows, words
+from lendscope.operators import sizing
+from tests.llm.texts import DOCS, ODD_TEXTS, plan_of, prose, runs_python, stored_rows, words
 from tests.support import assert_same_rows
 
 ITEMS = "item_id long, text string"
@@ -63,6 +68,16 @@ def test_odd_rows_on_both_sides(frame):
     assert sorted(counts) == [0] * len(clean) + [1] * len(leaks)
 
 
+@pytest.mark.parametrize("filter_blocks", [1, decontamination.FILTER_BLOCKS])
+def test_a_large_benchmark_is_joined_behind_a_filter(frame, monkeypatch, filter_blocks):
+    monkeypatch.setattr(sizing, "BROADCAST_ROW_BYTES", -1)
+    monkeypatch.setattr(decontamination, "FILTER_BLOCKS", filter_blocks)
+    docs = frame([(1, ORIGINAL), (2, prose(500, 2))], DOCS)
+    leaks = decontamination.find_leaks(docs, frame([(7, ORIGINAL)], ITEMS))
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan_of(leaks))
+    assert_same_rows(leaks.drop("text_hash"), [(1, 7, 1.0, 0)])
+
+
 def test_empty_tables(frame):
     docs, benchmark = frame([(1, ORIGINAL)], DOCS), frame([(1, ORIGINAL)], ITEMS)
     assert not flag_contaminated(docs, frame([], ITEMS)).first().contaminated
