@@ -1,7 +1,7 @@
 """Decisions that depend on the size of a table, each taken only after checking that size.
 
-A join side that is too large to broadcast gets no hint. Spark then shuffles both sides, and
-adaptive execution splits the partitions of hot keys.
+A join side that is too large to broadcast gets no hint. Spark then shuffles both sides, and hot
+keys are split by ``joins.join_measured`` or by adaptive execution.
 """
 
 from collections.abc import Sequence

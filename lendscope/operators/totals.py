@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import ColumnLike, named, record
 from lendscope.functions.numbers import MILLION, THOUSAND, money_sum, or_zero, ratio, scale_units
-from lendscope.operators.joins import join_null_safe
-from lendscope.operators.sizing import measured_side
+from lendscope.operators.joins import join_measured
+from lendscope.operators.sizing import measure
 from lendscope.workspace import materialize
 
 TOTALS = ("loan_count", "loan_amount", "jobs")
@@ -93,7 +93,7 @@ def attach_aggregates(
         group = Window.partitionBy(*by)
         return df.withColumns({name: value.over(group) for name, value in aggregates.items()})
     if by:
-        return join_null_safe(df, measured_side(df.groupBy(*by).agg(*named(aggregates))), by)
+        return join_measured(df, measure(df.groupBy(*by).agg(*named(aggregates))), by)
     overall = df.agg(record(**aggregates)).scalar()
     return df.withColumn("_overall", overall).select(*df.columns, "_overall.*")
 
