@@ -2,7 +2,7 @@
 
 ``functions`` holds column expressions, ``operators`` general DataFrame transformations,
 ``sources`` readers and stored tables, ``plans`` the batch jobs and ``streaming`` their
-incremental counterparts.
+incremental counterparts. The optional ``llm`` prepares text for language-model training.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
