@@ -31,11 +31,9 @@ from lendscope.workspace import materialize
 
 MAX_LABELS = 20_000
 
-# A cue word occurs in this share of a fault's examples, and three of them at least; and it is
-# surely more often a sign of the fault than not.
-CUE_SUPPORT = 0.03
-CUE_EXAMPLES = 3
-CUE_WORDS = 1_000
+# A cue word is surely more often a sign of a fault than not, however few of the fault's examples
+# are in its language. A model holds the best attested ones, which bounds what each task is sent.
+CUE_WORDS = 10_000
 
 RIDGE = 1.0
 NEWTON_STEPS = 100
@@ -156,12 +154,10 @@ def _cue_words(examples: DataFrame, marks: Sequence[str]) -> list[np.ndarray]:
     schema = ", ".join([*(f"{mark} boolean" for mark in marks), "words array<long>"])
     tallies = [F.count_if(mark).alias(f"{mark}_with") for mark in marks]
     tallies += [F.count(mark).alias(f"{mark}_all") for mark in marks]
-    totals = examples.agg(*tallies).first()
     is_cue = {}
     for mark in marks:
         faulty, seen = F.col(f"{mark}_with"), F.col(f"{mark}_all")
-        common = faulty >= max(CUE_SUPPORT * totals[f"{mark}_with"], CUE_EXAMPLES)
-        is_cue[mark] = common & (faulty - seen / 2 >= F.sqrt(seen))
+        is_cue[mark] = (faulty > 0) & (faulty - seen / 2 >= F.sqrt(seen))
     words = examples.mapInArrow(list_words, schema).withColumn("word", F.explode("words"))
     found = materialize(words.groupBy("word").agg(*tallies).where(reduce(or_, is_cue.values())))
     best = (found.where(is_cue[mark]).orderBy(F.desc(f"{mark}_with"), "word") for mark in marks)

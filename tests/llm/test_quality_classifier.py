@@ -33,6 +33,17 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     assert np.mean([row.kept for row, good, toxic in held_out if good and not toxic]) > 0.96
 
 
+def test_the_insults_of_a_small_language_are_learnt_too(frame):
+    # Both insults are made up for the test. The second is in under 2% of the toxic examples.
+    endings = ["zorp zorp"] * 400 + ["blix blix"] * 7 + ["fine fine"] * 400
+    labels = [(n, 1, int(ending != "fine fine")) for n, ending in enumerate(endings)]
+    unlabelled = {-1: "blix blix", -2: "fine fine"}
+    texts = dict(enumerate(endings)) | unlabelled
+    rows = [(n, f"{prose(30, n)} {ending}", "site", "en") for n, ending in texts.items()]
+    judged = judge_quality(frame(rows, SITED_DOCS), frame(labels, LABELS)).where("doc_id < 0")
+    assert dict(judged.select("doc_id", "kept").collect()) == {-1: False, -2: True}
+
+
 def test_large_sites_set_their_own_prior_and_small_ones_borrow_it(frame):
     sites = {
         "spam.test/a": [BAD] * 60,
