@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lendscope.functions.numbers import or_zero
 from lendscope.llm.arrays import binary_array, bytes_of, mix, run_bounds
 from lendscope.llm.columns import or_empty
+from lendscope.operators.sizing import measured_side
+from lendscope.workspace import materialize
 
 SHARD_BYTES = 4 * 2**20
 SMALLEST_SHARD_BYTES = 128 * 2**10
@@ -28,17 +31,24 @@ SHARDS_PER_BUCKET = 2
 class Shards:
     """Documents dealt out by a hash of ``doc_id`` and ``text``, about ``shard_bytes`` to a shard.
 
-    Copies of a text are spread like any other documents, unless they share their id too. Every pass
-    sees a shard's rows in the same order, and the passes of one query all read the same shuffle.
+    Copies of a text are spread like any other documents. So is a *crowd*: rows equal in both id and
+    text that would overfill a shard. Every pass sees a shard's texts in the same order, and the
+    passes of one query all read the same shuffle.
     """
 
     def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> None:
-        size = docs.agg(F.sum(F.octet_length(or_empty("text")) + ROW_BYTES)).first()[0] or 0
+        rows = docs.withColumn("lot", F.xxhash64("doc_id", "text"))
+        row_bytes = F.octet_length(or_empty("text")) + ROW_BYTES
+        lots = rows.groupBy("lot").agg(F.sum(row_bytes).alias("bytes"), F.count("*").alias("rows"))
+        is_crowd = (F.col("rows") > 1) & (F.col("bytes") > shard_bytes)
+        size, crowds = lots.agg(or_zero(F.sum("bytes")), F.count_if(is_crowd)).first()
+        if crowds:
+            rows = _scatter_crowds(rows, lots.where(is_crowd).select("lot"))
         cores = docs.sparkSession.sparkContext.defaultParallelism
         for_all_cores = min(2 * cores, size // SMALLEST_SHARD_BYTES)
         self.count = max(math.ceil(size / shard_bytes), for_all_cores, 1)
         self.buckets = math.ceil(self.count / SHARDS_PER_BUCKET)
-        self._rows = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), self.count))
+        self._rows = rows.withColumn("shard", F.pmod("lot", self.count)).drop("lot")
 
     def map(self, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``work(shard, docs)`` to every shard."""
@@ -101,5 +111,13 @@ def senders(messages: pa.Table) -> np.ndarray:
     return np.repeat(messages["shard"].to_numpy(), entries)
 
 
+def _scatter_crowds(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Give each row of a crowd its own lot, stored so that a repeated task cannot draw another."""
+    crowds = measured_side(crowds)
+    own_lot = F.xxhash64(F.monotonically_increasing_id())
+    scattered = materialize(rows.join(crowds, "lot", "left_semi").withColumn("lot", own_lot))
+    return rows.join(crowds, "lot", "left_anti").unionByName(scattered)
+
+
 def _in_order(docs: pa.Table) -> pa.Table:
     return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])

@@ -65,6 +65,12 @@ def test_long_texts_odd_ids_and_repeated_rows(frame):
     assert_matches_counting(frame, rows, 35, shard_bytes=100_000)
 
 
+def test_identical_rows_in_different_shards_are_still_copies(frame):
+    notice = prose(40, "notice")
+    rows = [(None, notice)] * 100 + [(1, prose(500, 1))] * 2 + [(2, f"{prose(50, 2)} {notice}")]
+    assert_matches_counting(frame, rows + [(None, None)] * 100, 35, shard_bytes=3_000)
+
+
 def test_a_passage_does_not_match_across_two_documents(frame):
     rows = [(1, "x a b"), (2, "c d y"), (3, "a b c d"), (4, "a b c d")]
     assert_matches_counting(frame, rows, 4)
