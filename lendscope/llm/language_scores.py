@@ -27,17 +27,11 @@ from lendscope.llm.arrays import (
     sums,
 )
 from lendscope.llm.columns import id_and_text
-from lendscope.llm.shards import (
-    SHARD_BYTES,
-    Shards,
-    bucket_of,
-    pack,
-    regrouped,
-    senders,
-    to_buckets,
-    unpack,
-)
+from lendscope.llm.shards import Shards, bucket_of, pack, regrouped, senders, to_buckets, unpack
 
+ORDER = 5
+# Most grams recur, so the larger a shard is, the fewer it reports for each byte of its text.
+SHARD_BYTES = 8 * 2**20
 # What the baseline adds to every token's count, and gives to the one class of unknown tokens.
 PSEUDO_COUNT = 0.5
 # A gram takes eight bytes for each byte of text, so a shard is worked through in small parts.
@@ -53,7 +47,7 @@ _SUMS = (
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, order: int = 4, *, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, held_out: Column, order: int = ORDER, *, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Learn from all documents that are not ``held_out``, and score every document.
 

@@ -1,9 +1,9 @@
-"""Prediction by partial matching over bytes, with escape method C and symbol exclusion.
+"""Prediction by partial matching over bytes, with escape method D and symbol exclusion.
 
 A *gram* is a symbol with the ``order`` bytes before it, held in one number whose lowest byte is the
 symbol. The trie of contexts is implicit in those numbers: its root is the empty context, and the
 path to a node spells the context backwards, so dropping a gram's highest byte leads to its parent.
-See Cleary and Witten (1984) and Moffat (1990).
+See Cleary and Witten (1984) and Howard (1993).
 """
 
 import numpy as np
@@ -19,6 +19,9 @@ from lendscope.llm.shards import regrouped
 SYMBOLS = 256
 HIGHEST_ORDER = 6
 
+# The part of a symbol's first sighting in a context that counts towards the escape instead.
+ESCAPE_SHARE = 0.5
+
 # Two bytes that UTF-8 never uses: one fills the context before a text, the other ends the text.
 START = 0xFE
 END = 0xFF
@@ -48,7 +51,7 @@ def gram_probabilities(counts: DataFrame, order: int, parts: int) -> DataFrame:
     The trie is split below its second level, and the subtrees are dealt out to ``parts`` tasks.
     Each task also gets the counts of the top of the trie, at most 65,536, to back off into.
     """
-    gram = F.col("gram")
+    gram, parts = F.col("gram"), min(parts, SYMBOLS**2)
     subtree = F.shiftright(gram, 8).bitwiseAND(_TWO_BYTES)
     top = counts.groupBy(gram.bitwiseAND(_TWO_BYTES).alias("pair")).agg(F.sum("count").alias("n"))
     packed_top = top.agg(F.collect_list(F.struct("pair", "n"))).scalar()
@@ -72,8 +75,8 @@ def log_probabilities(grams: np.ndarray, counts: np.ndarray, order: int) -> np.n
     """The log10 probability of each gram's symbol after its context, given all the grams' counts.
 
     Coding starts at the longest context. Where that has not seen the symbol, an escape is coded,
-    weighted by the number of different symbols, and the next shorter context is tried without the
-    symbols that are now ruled out. Below the root, all symbols still possible are equally likely.
+    weighted by half the number of different symbols, and the next shorter context is tried without
+    those now ruled out. Below the root, all symbols still possible are equally likely.
     """
     grams = grams.astype(np.uint64)
     logs = np.zeros(len(grams))
@@ -90,7 +93,8 @@ def log_probabilities(grams: np.ndarray, counts: np.ndarray, order: int) -> np.n
             total = total - ruled_out[longer.context_of[node_of]]
             kinds = kinds - longer.kinds[longer.context_of[node_of]]
         coded = pending & (kinds > 0)
-        logs[coded] += np.log10(np.where(count > 0, count, kinds)[coded] / (total + kinds)[coded])
+        weight = np.where(count > 0, count - ESCAPE_SHARE, kinds * ESCAPE_SHARE)
+        logs[coded] += np.log10(weight[coded] / total[coded])
         pending &= count == 0
         grams, counts, node_of, longer = level.grams, level.counts, parent_of, level
     logs[pending] -= np.log10(SYMBOLS - longer.kinds[longer.context_of[node_of[pending]]])

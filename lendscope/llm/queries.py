@@ -9,7 +9,7 @@ from lendscope.llm import packing, quality_classifier, quality_rules, token_reco
 from lendscope.llm.chat_format import format_conversations
 from lendscope.llm.columns import words_of
 from lendscope.llm.decontamination import flag_contaminated
-from lendscope.llm.language_scores import score_documents
+from lendscope.llm.language_scores import ORDER, score_documents
 from lendscope.llm.near_duplicates import near_duplicate_groups
 from lendscope.llm.repeated_passages import remove_repeated_passages
 from lendscope.llm.shingles import Similarity
@@ -59,7 +59,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, window: int = 35) -> D
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
-def ppm_scores(spark: SparkSession, data_dir: str, order: int = 4) -> DataFrame:
+def ppm_scores(spark: SparkSession, data_dir: str, order: int = ORDER) -> DataFrame:
     """Score every document under a PPM model learnt from four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return score_documents(read_table(spark, data_dir, "documents"), held_out, order)

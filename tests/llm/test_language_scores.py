@@ -34,9 +34,9 @@ def plain_scores(rows, order):
         for dropped in range(order + 1):
             seen = {s: n for s, n in trie[context[dropped:]].items() if s not in excluded}
             if symbol in seen:
-                return math.log10(chance * seen[symbol] / (sum(seen.values()) + len(seen)))
+                return math.log10(chance * (seen[symbol] - 0.5) / sum(seen.values()))
             if seen:
-                chance *= len(seen) / (sum(seen.values()) + len(seen))
+                chance *= len(seen) / 2 / sum(seen.values())
                 excluded |= set(seen)
         return math.log10(chance / (256 - len(excluded)))
 
@@ -53,7 +53,7 @@ def plain_scores(rows, order):
 def test_the_sample_matches_a_plain_trie(spark, tiny_dir):
     docs = stored_rows(tiny_dir, "documents", "doc_id", "text")
     rows = [(doc_id, text, zlib.crc32(str(doc_id).encode()) % 5 == 1) for doc_id, text in docs]
-    assert_same_rows(queries.ppm_scores(spark, tiny_dir), plain_scores(rows, 4))
+    assert_same_rows(queries.ppm_scores(spark, tiny_dir), plain_scores(rows, 5))
 
 
 @pytest.mark.parametrize("order", [2, 6])
@@ -65,10 +65,17 @@ def test_odd_rows_across_many_shards(frame, order):
     assert_same_rows(scores, plain_scores(rows, order))
 
 
+def test_every_one_of_a_crowd_of_identical_rows_is_learnt_from(frame):
+    rows = [(None, prose(9, "crowd"), False)] * 300 + [(n, prose(9, n), n < 9) for n in range(30)]
+    docs = frame(rows, f"{DOCS}, held_out boolean")
+    scores = score_documents(docs, F.col("held_out"), shard_bytes=5_000)
+    assert_same_rows(scores, plain_scores(rows, 5))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "ab c", True)]])
 def test_nothing_to_learn_from(frame, rows):
     scores = score_documents(frame(rows, f"{DOCS}, held_out boolean"), F.col("held_out"))
-    assert_same_rows(scores, plain_scores(rows, 4))
+    assert_same_rows(scores, plain_scores(rows, 5))
 
 
 @pytest.mark.parametrize("context", [b"bra", b"zra", b"zza", b"zzz"])
