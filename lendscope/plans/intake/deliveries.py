@@ -33,8 +33,12 @@ class Delivery:
         partitions = {"batch": F.lit(batch), **self._partitions()}
         self.table.append(_worth_storing(parsed), partitions, notes)
 
+    def compact(self) -> None:
+        """Merge the small batches appended so far, section by section."""
+        self.table.compact(self._partitions())
+
     def lines_of(self, batch: int) -> DataFrame:
-        """Every line of an appended batch, with its ``kind``."""
+        """Every line of a batch appended since the last ``compact``, with its ``kind``."""
         return self.table.read(batch=str(batch))
 
     def records(self) -> DataFrame:

@@ -26,6 +26,10 @@ class Folder:
         paths = (status.getPath().toString() for status in found or ())
         return sorted(path.removeprefix(f"{self.path}/") for path in paths)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all the files below a folder."""
+        return self._fs.getContentSummary(self._path_class(f"{self.path}/{name}")).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path_class(f"{self.path}/{name}"))

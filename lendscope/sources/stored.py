@@ -22,6 +22,9 @@ from pyspark.sql.types import StructType
 from lendscope.operators.joins import join_null_safe
 from lendscope.sources.folders import Folder, escape_glob
 
+# Folders below this size are worth merging, into files of about this size.
+COMPACT_BYTES = 128 * 2**20
+
 Notes = Mapping[str, Any]
 Partitions = Mapping[str, Column]
 
@@ -103,6 +106,16 @@ class StoredTable:
             df = df.unionByName(join_null_safe(self.read(), df.select(*keys), keys, "left_anti"))
         self.replace(df, notes=notes)
 
+    def compact(self, partitions: Partitions | None = None) -> None:
+        """Merge the small folders into few files. Large folders, the rows and the notes stay."""
+        sizes = {name: self._root.size(name) for name in self.folders()}
+        small = {name: size for name, size in sizes.items() if size < COMPACT_BYTES}
+        if len(small) < 2:
+            return
+        rows = self._open(list(small), StructType.fromJson(self._commit["schema"]))
+        merged = self._write(rows.coalesce(sum(small.values()) // COMPACT_BYTES + 1), partitions)
+        self._publish(rows, [name for name in sizes if name not in small] + merged, self.notes)
+
     def _open(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = (escape_glob(f"{self._root.path}/{name}") for name in folders)
         return self.spark.read.schema(schema).parquet(*paths)

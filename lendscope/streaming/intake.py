@@ -15,6 +15,8 @@ from lendscope.sources.records import GOOD, LINE_KINDS, parse_state_files
 from lendscope.sources.stored import StoredTable
 from lendscope.streaming.runtime import batch_notes, fold_batch, has_batch, resumable
 
+BATCHES_PER_COMPACTION = 16
+
 
 def intake_delivery(spark: SparkSession, folder: str) -> Delivery:
     """The loans and the quarantined lines that ``file_intake`` has stored in ``folder``."""
@@ -32,6 +34,9 @@ def file_intake(lines: DataFrame, folder: str, csv_dir: str | None = None) -> Da
     ``lines`` are numbered lines, or with ``csv_dir`` the ``open_text`` stream of that folder. A
     batch is parsed once, and its account is taken from what was written. The two tables each
     remember their last batch, so a stop between their writes is made good by the replay.
+
+    Once they are accounted for, small batches are merged from time to time, so the number of
+    folders follows the amount of data and not the age of the stream.
     """
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
@@ -42,6 +47,8 @@ def file_intake(lines: DataFrame, folder: str, csv_dir: str | None = None) -> Da
             delivery.append(parse_state_files(batch), batch_id, batch_notes(batch_id))
         account = _account(delivery.lines_of(batch_id))
         fold_batch(intake_accounts(spark, folder), batch_id, account, "file_name", _add_accounts)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            delivery.compact()
 
     return resumable(lines, folder).foreachBatch(take_in)
 

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lendscope.schemas import LOOKUPS
+from lendscope.sources import stored
 from lendscope.streaming import intake, queries
 from tests.awkward import AUGUST, JULY, awkward_tables
 from tests.support import (
@@ -85,6 +86,34 @@ def test_intake_stopped_between_its_two_tables(spark, awkward_dir, tmp_path, mon
     assert delivery.quarantine().count() == sum(row.bad_lines for row in accounts.collect())
 
 
+def test_intake_merges_small_batches_even_with_a_replay(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(intake, "BATCHES_PER_COMPACTION", 3)
+    inbox, output = Inbox(tmp_path / "in", "loan_lines"), tmp_path / "out"
+    for rows in inbox.thirds:
+        inbox.deliver(rows)
+        queries.stream_file_intake(spark, inbox.data_dir, str(output))
+    forget_batch(output, 2)
+    accounts = queries.stream_file_intake(spark, inbox.data_dir, str(output))
+
+    delivery = intake.intake_delivery(spark, f"{output}/stream_file_intake")
+    assert len(delivery.table.read().inputFiles()) == len(delivery.table.folders()) == 3
+    assert_matches_sql(accounts, "stream_file_intake", awkward_dir)
+    assert_matches_sql(delivery.records(), "merge_state_files", awkward_dir)
+    assert delivery.quarantine().count() == sum(row.bad_lines for row in accounts.collect())
+
+
+def test_compaction_leaves_large_folders_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_BYTES", 20_000)
+    table = stored.StoredTable(spark, str(tmp_path))
+    for start, end in ((0, 20_000), (20_000, 20_001), (20_001, 20_003)):
+        table.append(spark.range(start, end), notes={"end": end})
+    large = table.folders()[0]
+    table.compact()
+    assert len(table.folders()) == 2 and large in table.folders()
+    assert table.notes == {"end": 20_003}
+    assert sorted(row.id for row in table.read().collect()) == list(range(20_003))
+
+
 def test_intake_of_csv_files_even_if_they_are_backdated(spark, tmp_path):
     inbox, output = tmp_path / "files", str(tmp_path / "out")
     (inbox / "small").mkdir(parents=True)
