@@ -21,10 +21,17 @@ from pyspark.sql.types import StructType
 
 from lendscope.operators.joins import join_null_safe
 from lendscope.sources.folders import Folder, escape_glob
+from lendscope.workspace import with_settings
 
 # Folders below this size are worth merging, into files of about this size.
 COMPACT_BYTES = 128 * 2**20
 
+# By default a task sorts all its rows by sub-folder before it writes any, and uncompressed rows
+# take many times the room of their files. So a task keeps a file open for each of this many
+# sub-folders and buffers only their compressed row groups. Beyond that, Spark sorts what is left.
+OPEN_FILES = 128
+ROW_GROUP_BYTES = 16 * 2**20
+
 Notes = Mapping[str, Any]
 Partitions = Mapping[str, Column]
 
@@ -126,7 +133,10 @@ class StoredTable:
         if not partitions:
             df.write.parquet(path)
             return [folder]
-        df.withColumns(dict(partitions)).write.partitionBy(*partitions).parquet(path)
+        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}
+        with with_settings(df.withColumns(dict(partitions)), unsorted) as rows:
+            writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+            writer.partitionBy(*partitions).parquet(path)
         return self._root.find("/".join([folder, *(f"{name}=*" for name in partitions)]))
 
     def _publish(self, df: DataFrame, folders: list[str], notes: Notes | None) -> None:

@@ -1,11 +1,13 @@
 """The shared folder that holds checkpoints and the outputs of jobs run without a destination."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -48,6 +50,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """Lend ``df`` to a copy of its session, so that ``settings`` affect no other job."""
+    spark = df.sparkSession
+    session = spark.newSession()
+    defaults = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if defaults.get(name) != value:
+            # Spark refuses the settings of the whole application, which both sessions share anyway.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
+    view = f"lendscope_{uuid.uuid4().hex}"
+    df.createGlobalTempView(view)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

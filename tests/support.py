@@ -1,18 +1,20 @@
 """Building small tables, and comparing results with DuckDB."""
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lendscope.catalog import check_sql
@@ -158,6 +160,35 @@ def stop_at_commit(number: int) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def recorded_work(spark: SparkSession, folder: Path) -> Iterator[SimpleNamespace]:
+    """Log a block's events. After it, ``plans`` and ``tasks`` hold its plans and task metrics."""
+    folder.mkdir()
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    work = SimpleNamespace()
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = [json.loads(line) for line in (folder / "events").read_bytes().splitlines()]
+    work.plans, work.tasks = (
+        [event[field] for event in events if field in event]
+        for field in ("physicalPlanDescription", "Task Metrics")
+    )
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values lead, so that rounding noise in doubles cannot reorder the rows."""
     exact = [str(value) for value in row if not isinstance(value, float | int | Decimal)]

@@ -12,7 +12,7 @@ from lendscope.sources import csv_files
 from lendscope.sources.by_state import read_state, state_key
 from lendscope.sources.stored import StoredTable
 from lendscope.sources.tables import LoanTables
-from lendscope.workspace import shared_folder
+from lendscope.workspace import shared_folder, with_settings
 from tests.awkward import BOM
 from tests.support import STATE_FILE_HEADER, assert_same_rows, loan_line, numbered, tuples
 
@@ -171,3 +171,16 @@ class TestSharedFolder:
     def test_without_the_setting_the_warehouse_is_used(self, master, warehouse):
         session = self.session(master, {"spark.sql.warehouse.dir": warehouse})
         assert shared_folder(session) == f"{warehouse}/lendscope-work"
+
+
+def test_other_settings_apply_to_a_copy_of_the_session(spark):
+    zone, partitions = "spark.sql.session.timeZone", "spark.sql.shuffle.partitions"
+    session = spark.newSession()
+    session.conf.set(zone, "Asia/Tokyo")
+    session.conf.set(partitions, "3")
+    with with_settings(session.range(2), {partitions: "7"}) as rows:
+        assert rows.sparkSession.conf.get(zone) == "Asia/Tokyo"
+        assert rows.sparkSession.conf.get(partitions) == "7"
+        assert session.conf.get(partitions) == "3"
+        assert tuples(rows) == [(0,), (1,)]
+    assert session.catalog.listTables("global_temp") == []

@@ -25,6 +25,7 @@ from tests.support import (
     loan,
     loan_line,
     numbered,
+    recorded_work,
     stop_at_commit,
     tuples,
     write_tables,
@@ -185,6 +186,17 @@ def test_a_new_edition_relabels_and_recovers_loans(spark, tmp_path, out):
     assert stored.cleaned().count() == 3
 
 
+def test_loans_are_reclassified_without_being_sorted(spark, awkward_dir, tmp_path, out):
+    settings = spark.conf.getAll
+    with recorded_work(spark, tmp_path / "log") as work:
+        changes = cleaning.reclassify_loans(spark, awkward_dir, out)
+    writes = [plan for plan in work.plans if "WriteFiles" in plan and "loan_amount" in plan]
+    assert writes
+    assert not any("Sort" in plan for plan in writes)
+    assert spark.conf.getAll == settings
+    assert_matches_sql(changes, "reclassify_loans", awkward_dir)
+
+
 @pytest.mark.parametrize("days", [(JULY, AUGUST, SEPTEMBER), (SEPTEMBER, JULY, AUGUST, JULY)])
 def test_releases_in_any_order_spare_other_states(spark, awkward_dir, tmp_path, out, days):
     folders_of_cc = set()
