@@ -1,27 +1,35 @@
 """The lenders that make most nearly the same numbers of loans in the same places.
 
 A row for every two lenders in a market would not survive a crowded one. So the lenders are dealt
-out to blocks, and a task takes two blocks, with only the markets in which both are present. It
-goes through its lenders one at a time and returns just the best few competitors of each.
+out to blocks, and each block is stored once, as one row of arrays. Tasks read the stored blocks in
+tiles of two, so that no block is shuffled again for each of its partners. A tile compares only the
+markets in which both are present, and returns just the best few competitors of each lender.
 """
 
 import math
+from collections.abc import Iterator
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lendscope.operators.joins import join_measured
 from lendscope.operators.profiling import category_counts
 from lendscope.operators.ranking import top_k
-from lendscope.operators.sizing import measure
 from lendscope.workspace import materialize
 
-MARKET = ["state", "zip"]
+# A cell is one lender's count in one market, so even the largest lender has few. Packed, a cell
+# takes twelve bytes.
+BLOCK_CELLS = 1_000_000
 
-# A cell is one lender's count in one market, so even the largest lender has few.
-BLOCK_CELLS = 50_000
+# A block's partners are shared among this many tasks, each of which shuffles k rows per lender.
+TASKS_PER_BLOCK = 4
+
+# A tile is worked through a few lenders at a time, in steps of about this many pairs of cells.
+STEP_PAIRS = 100_000
 
 _MEASURES = {"shared_markets": "bigint", "shared_loans": "bigint", "overlap": "double"}
 
@@ -32,44 +40,85 @@ def closest_competitors(clean: DataFrame, k: int, *, block_cells: int = BLOCK_CE
     ``shared_loans`` adds up the smaller of the two lenders' counts over the ``shared_markets``.
     ``overlap`` is the weighted Jaccard index: that sum over the sum of the larger counts.
     """
-    cells = materialize(category_counts(clean, *MARKET, "lender", name="loans"))
-    blocks = max(math.ceil(cells.count() / block_cells), 1)
-    cells = cells.withColumn("block", F.pmod(F.xxhash64("lender"), blocks))
-    totals = cells.groupBy("lender").agg(F.sum("loans").alias("total"))
-    present = cells.groupBy(*MARKET).agg(F.collect_set("block").alias("partner"))
-    tiles = (
-        join_measured(join_measured(cells, measure(totals), ["lender"]), measure(present), MARKET)
-        .withColumn("partner", F.explode("partner"))
-        .groupBy(F.sort_array(F.array("block", "partner")))
-    )
+    # The length tells where the state ends, whatever characters it holds.
+    market = F.concat_ws(":", F.length("state"), "state", "zip").alias("market")
+    cells = materialize(category_counts(clean, market, "lender", name="loans"))
+    count = max(math.ceil(cells.count() / block_cells), TASKS_PER_BLOCK)
+    cells = cells.withColumn("block", F.pmod(F.xxhash64("lender"), count).cast("int"))
+    blocks = materialize(_packed(cells.repartitionById(count, "block").groupBy("block")))
+    own, partners = (blocks.select(F.struct("*").alias(side)) for side in ("own", "partner"))
+    # Spark holds the right side's partition, which is one block, and streams the left side past it.
+    tiles = partners.coalesce(TASKS_PER_BLOCK).crossJoin(own.hint("shuffle_replicate_nl"))
     best = top_k(_best_in_tiles(tiles, k), "overlap", "competitor", k, by=["lender"])
     return best.select("lender", "rank", "competitor", *_MEASURES)
 
 
-def _best_in_tiles(tiles: GroupedData, k: int) -> DataFrame:
-    def best_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        # Cells are filed by market and block, and each looks up its market under the other block.
-        market, block, partner = tile.groupby(MARKET).ngroup(), tile["block"], tile["partner"]
-        filed, sought = 2 * market + (block > partner), 2 * market + (partner > block)
-        tile = tile.assign(filed=filed, sought=sought).sort_values("filed", ignore_index=True)
-        first, end = (tile["filed"].searchsorted(tile["sought"], at) for at in ("left", "right"))
-        number, names = pd.factorize(tile["lender"].to_numpy(), sort=True)
-        loans, totals = tile["loans"].to_numpy(), tile.groupby(number)["total"].max().to_numpy()
-
-        rows = []
-        for lender, own in tile.groupby(number).indices.items():
-            sizes = end[own] - first[own]
-            met = np.repeat(end[own] - sizes.cumsum(), sizes) + np.arange(sizes.sum())
-            markets = np.bincount(number[met], minlength=len(names))
-            markets[lender] = 0
-            rivals = np.flatnonzero(markets)
-            smaller = np.minimum(loans[met], np.repeat(loans[own], sizes))
-            shared = np.bincount(number[met], smaller)[rivals].astype(np.int64)
-            overlap = shared / (totals[lender] + totals[rivals] - shared)
-            for at in np.argsort(-overlap, kind="stable")[:k]:
-                rival = rivals[at]
-                rows.append((names[lender], names[rival], markets[rival], shared[at], overlap[at]))
-        return pd.DataFrame(rows, columns=["lender", "competitor", *_MEASURES])
+def _packed(blocks: GroupedData) -> DataFrame:
+    """One row per block, with its sorted ``names`` and their ``totals``, and its cells by market.
+
+    Each of the ``markets`` has ``sizes`` cells, whose ``lenders`` are positions among the names.
+    """
+
+    def pack(cells: pa.Table) -> pa.Table:
+        names, markets = pc.unique(cells["lender"]).sort(), pc.unique(cells["market"])
+        lender = pc.index_in(cells["lender"], names).to_numpy()
+        market = pc.index_in(cells["market"], markets).to_numpy()
+        loans, order = cells["loans"].to_numpy(), np.argsort(market)
+        arrays = {
+            "names": names,
+            "totals": np.bincount(lender, loans).astype(np.int64),
+            "markets": markets,
+            "sizes": np.bincount(market),
+            "lenders": lender[order],
+            "loans": loans[order],
+        }
+        row = [pa.ListArray.from_arrays([0, len(values)], values) for values in arrays.values()]
+        return pa.table(row, names=list(arrays))
+
+    return blocks.applyInArrow(
+        pack,
+        "names array<string>, totals array<bigint>, markets array<string>, sizes array<bigint>, "
+        "lenders array<int>, loans array<bigint>",
+    )
+
+
+def _best_in_tiles(tiles: DataFrame, k: int) -> DataFrame:
+    def unpack(block: pa.StructScalar) -> SimpleNamespace:
+        texts = {name: block[name].values for name in ("names", "markets")}
+        numbers = {name: block[name].values.to_numpy() for name in block if name not in texts}
+        return SimpleNamespace(**texts, **numbers)
+
+    def best_in_tile(own: SimpleNamespace, partner: SimpleNamespace) -> Iterator[pa.RecordBatch]:
+        itself = pc.index_in(own.names, partner.names).fill_null(-1).to_numpy()
+        market = pc.index_in(own.markets, partner.markets).fill_null(-1).to_numpy()
+        market, ends, width = market.repeat(own.sizes), partner.sizes.cumsum(), len(partner.names)
+        common = np.flatnonzero(market >= 0)
+        if not len(common):
+            return
+        common = common[np.argsort(own.lenders[common])]
+        pair_counts = np.bincount(own.lenders[common], partner.sizes[market[common]])
+        step = (pair_counts.cumsum() // STEP_PAIRS)[own.lenders[common]]
+
+        for cells in np.split(common, np.flatnonzero(np.diff(step)) + 1):
+            sizes = partner.sizes[market[cells]]
+            met = np.repeat(ends[market[cells]] - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+            first_pair = own.lenders[cells].astype(np.int64) * width
+            pair, pairs = pd.factorize(first_pair.repeat(sizes) + partner.lenders[met])
+            lender, rival = np.divmod(pairs, width)
+            smaller = np.minimum(own.loans[cells].repeat(sizes), partner.loans[met])
+            markets, shared = np.bincount(pair), np.bincount(pair, smaller).astype(np.int64)
+            overlap = shared / (own.totals[lender] + partner.totals[rival] - shared)
+            order = np.lexsort((rival, -overlap, lender))
+            order = order[(rival != itself[lender])[order]]
+            best = order[np.arange(len(order)) - lender[order].searchsorted(lender[order]) < k]
+            names = [own.names.take(lender[best]), partner.names.take(rival[best])]
+            measures = [markets[best], shared[best], overlap[best]]
+            yield pa.record_batch(names + measures, names=["lender", "competitor", *_MEASURES])
+
+    def best_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, partner in zip(batch["own"], batch["partner"], strict=True):
+                yield from best_in_tile(unpack(own), unpack(partner))
 
     measures = ", ".join(f"{name} {data_type}" for name, data_type in _MEASURES.items())
-    return tiles.applyInPandas(best_in_tile, f"lender string, competitor string, {measures}")
+    return tiles.mapInArrow(best_in_batches, f"lender string, competitor string, {measures}")

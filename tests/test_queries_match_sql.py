@@ -7,7 +7,7 @@ from lendscope.catalog import all_queries, queries_of, sql_files
 from lendscope.plans.cleaning.clean import read_clean_loans
 from lendscope.plans.lenders.competitors import closest_competitors
 from lendscope.sources.tables import LoanTables
-from tests.support import assert_matches_sql, loan, write_tables
+from tests.support import assert_matches_sql, loan, recorded_work, write_tables
 
 QUERIES = all_queries() | queries_of(examples)
 STATED = [name for name in QUERIES if name in sql_files()]
@@ -57,3 +57,31 @@ def test_competitors_are_found_across_blocks(spark, sample_dir):
     clean = read_clean_loans(LoanTables(spark, sample_dir))
     competitors = closest_competitors(clean, 5, block_cells=4_000)
     assert_matches_sql(competitors, "lender_competitors", sample_dir)
+
+
+def test_shuffles_for_competitors_grow_no_faster_than_the_loans(spark, tmp_path):
+    shuffled = []
+    for lenders in (60, 240):
+        loans = [
+            loan(lender=f"Bank {number}", zip=f"{(number + step) % 30:05d}")
+            for number in range(lenders)
+            for step in range(20)
+        ]
+        data_dir = write_tables(tmp_path / str(lenders), loans=loans)
+        clean = read_clean_loans(LoanTables(spark, data_dir))
+        with recorded_work(spark, tmp_path / f"log-{lenders}") as work:
+            competitors = closest_competitors(clean, 5, block_cells=300)
+            assert_matches_sql(competitors, "lender_competitors", data_dir)
+        writes = (task["Shuffle Write Metrics"] for task in work.tasks)
+        shuffled.append(sum(write["Shuffle Records Written"] for write in writes))
+    assert 0 < shuffled[1] <= 4 * shuffled[0]
+
+
+def test_competitors_keep_markets_apart_and_tie_by_code_point(spark, tmp_path):
+    # The odd names and places are made up for the test.
+    names = ["", "B", "a", "É", "\uff21", "\U0001f3e6", "B\x00"]
+    loans = [loan(lender=first + second) for first in names for second in names]
+    loans += [loan(lender="X", state="A:B", zip="1"), loan(lender="Y", state="A", zip="B:1")]
+    data_dir = write_tables(tmp_path, loans=loans)
+    competitors = QUERIES["lender_competitors"](spark, data_dir)
+    assert_matches_sql(competitors, "lender_competitors", data_dir)
