@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.text import relabel
 from lendscope.operators.sizing import spread_if_small
 from lendscope.schemas import LOANS
-from lendscope.sources.by_state import state_key
+from lendscope.sources.by_state import slice_if_many_states, state_key
 from lendscope.sources.stored import StoredTable
 
 
@@ -15,7 +15,7 @@ def create_master(master: StoredTable, loans: DataFrame) -> None:
     if not master.exists:
         no_release = F.lit(None).cast("date").alias("released_on")
         first = spread_if_small(loans, "state").select(*LOANS.names, no_release)
-        master.replace(first, {"state_key": state_key()}, notes={"in_force": {}})
+        master.replace(slice_if_many_states(first), {"state_key": state_key()}, notes={"in_force": {}})
 
 
 def apply_releases(master: StoredTable, reissues: DataFrame) -> None:
@@ -29,7 +29,7 @@ def apply_releases(master: StoredTable, reissues: DataFrame) -> None:
     if outdated:
         is_newest = relabel(state_key(), outdated) == F.col("released_on").cast("string")
         master.replace_partitions(
-            reissues.where(is_newest).select(*LOANS.names, "released_on"),
+            slice_if_many_states(reissues.where(is_newest).select(*LOANS.names, "released_on")),
             {"state_key": state_key()},
             notes={"in_force": in_force | outdated},
         )

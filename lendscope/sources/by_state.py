@@ -1,13 +1,15 @@
 """Storing loans in one folder per state, so that a state can be read or replaced alone."""
 
 import hashlib
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.csv_text import matches
-from lendscope.sources.stored import StoredTable
+from lendscope.sources.stored import OPEN_FILES, StoredTable
+from lendscope.workspace import TASK_ROWS
 
 _REGULAR_CODE = "[A-Z0-9]{1,8}"
 _NO_STATE = "no-state"
@@ -27,6 +29,18 @@ def state_key() -> Column:
     )
 
 
+def slice_if_many_states(loans: DataFrame) -> DataFrame:
+    """Bound the rows per task if the states could use up the files that a task keeps open.
+
+    Such a task has to sort its rows. With fewer states, the loans are returned unshuffled.
+    """
+    states, rows = loans.groupBy("state").count().agg(F.count("*"), F.sum("count")).first()
+    if states < OPEN_FILES:
+        return loans
+    tasks = math.ceil(rows / TASK_ROWS)
+    return loans.repartitionByRange(tasks, "state", F.xxhash64(*loans.columns))
+
+
 def read_state(table: StoredTable, state: str | None, **partition: str) -> DataFrame:
     """Open only one state's folder of a table that is partitioned by ``state_key``."""
     if state is None:

@@ -14,6 +14,7 @@ from lendscope.plans.reissues import queries as reissues
 from lendscope.plans.reports.builders import REPORT_NAMES
 from lendscope.plans.reports.queries import run_loan_study, state_report, study_chosen_states
 from lendscope.schemas import LOOKUPS
+from lendscope.sources import by_state
 from lendscope.sources.stored import StoredTable
 from lendscope.sources.tables import LoanTables
 from tests.awkward import AUGUST, JULY, SEPTEMBER, awkward_tables
@@ -208,6 +209,26 @@ def test_releases_in_any_order_spare_other_states(spark, awkward_dir, tmp_path,
     assert len(folders_of_cc) == 1
 
 
+def test_tasks_write_the_master_table_without_holding_their_rows(spark, awkward_dir, tmp_path, out):
+    with recorded_work(spark, tmp_path / "log") as work:
+        master = reissues.apply_reissued_files(spark, awkward_dir, out)
+    writers = [task for task in work.tasks if task["Output Metrics"]["Records Written"]]
+    assert {task["Peak Execution Memory"] for task in writers} == {0}
+    assert_matches_sql(master, "apply_reissued_files", awkward_dir)
+
+
+def test_very_many_states_are_written_in_slices(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(by_state, "TASK_ROWS", 100)
+    loans = [loan(state=f"S{number}") for number in range(140)]
+    loans += [loan(amount, state=state) for amount in range(200) for state in ("AA", None)]
+    release = [{"released_on": JULY, **loan(7, state="S1")}]
+    data_dir = write_tables(tmp_path / "in", loans=loans, loan_reissues=release)
+    with recorded_work(spark, tmp_path / "log") as work:
+        master = reissues.apply_reissued_files(spark, data_dir, out)
+    assert max(task["Output Metrics"]["Records Written"] for task in work.tasks) <= 100
+    assert_matches_sql(master, "apply_reissued_files", data_dir)
+
+
 @pytest.mark.parametrize(
     ("query", "last_commit"),
     [
