reissue_changes: shuffle each loan's fields as one text key

Symptom: Comparing reissued files shuffled 101 MB for 53 MB of input.
Evidence: One exchange held nearly all of it: 1,235,464 rows of 18 fields, each field with its own slot and each text with padding.
Fix: Group on one escaped, reversible text of the descriptive fields and job count, so equality stays exact; match_corrected_loans gets its columns back after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 230 -> 226 s, shuffle 1.04 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 842 -> 706 s, shuffle 5.67 -> 3.71 GB, spill 1.89 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 1275 -> 772 MB; with hot keys, at 1 GB of input CPU 223 -> 209 s, shuffle 1.04 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -1,6 +1,6 @@
 """Expressions on codes, labels and names."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,3 +35,25 @@ def plain_spelling(col: ColumnLike) -> Column:
 def words(col: ColumnLike) -> Column:
     """The different runs of letters and digits in a text."""
     return F.array_distinct(F.regexp_extract_all(col, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+
+
+def text_key(cols: Iterable[ColumnLike]) -> Column:
+    """Join columns, as texts, into a key that is equal only if all are, null equal to null.
+
+    Bars separate the texts, whose own bars and percent signs are percent-encoded. That leaves a
+    lone percent sign free to stand for null.
+    """
+    texts = (as_column(col).cast("string") for col in cols)
+    escaped = (_replace(_replace(text, "%", "%25"), "|", "%7C") for text in texts)
+    return F.concat_ws("|", *(F.coalesce(text, F.lit("%")) for text in escaped))
+
+
+def key_part(key: ColumnLike, n: int) -> Column:
+    """The n-th text of a ``text_key``, counted from one, exactly as it went in."""
+    # ``split`` would alter bytes that are not valid UTF-8.
+    part = F.substring_index(F.substring_index(key, "|", n), "|", -1)
+    return _replace(_replace(F.nullif(part, F.lit("%")), "%7C", "|"), "%25", "%")
+
+
+def _replace(col: ColumnLike, old: str, new: str) -> Column:
+    return F.replace(col, F.lit(old), F.lit(new))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import record
 from lendscope.functions.numbers import money_sum
+from lendscope.functions.text import key_part, text_key
 from lendscope.operators.joins import join_null_safe
 from lendscope.operators.pairing import pair_off
 from lendscope.operators.sizing import measured_side
@@ -17,6 +18,10 @@ RELEASE = ("state", "released_on", "previous_on")
 FIGURES = ("loan_amount", "jobs_retained")
 IDENTITY = tuple(name for name in LOANS.names if name not in (*FIGURES, "state"))
 
+# These fields are shuffled as one text, which spares each of them its own slot and padding in the
+# row. The amount stays a number, so that totals need not take the text apart.
+KEY_FIELDS = (*IDENTITY, "jobs_retained")
+
 # The longest list of states that is handed to the scan as a filter.
 PUSHED_STATES = 1_000
 
@@ -45,12 +50,18 @@ def compare_versions(loans: DataFrame, reissues: DataFrame) -> DataFrame:
         .select(*LOANS.names, F.inline(roles))
         .where(F.isnotnull("released_on"))
     )
+    fields = {
+        name: key_part("key", n).cast(LOANS[name].dataType)
+        for n, name in enumerate(KEY_FIELDS, start=1)
+    }
     return (
         first_versions.drop("next_on")
         .withColumn("is_new", F.lit(False))
         .unionByName(later_versions)
-        .groupBy(*RELEASE, *IDENTITY, *FIGURES)
+        .groupBy(*RELEASE, "loan_amount", text_key(KEY_FIELDS).alias("key"))
         .agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after"))
+        .withColumns(fields)
+        .select(*RELEASE, *IDENTITY, *FIGURES, "before", "after")
     )
 
 
