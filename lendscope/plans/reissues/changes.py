reissue_changes: compare a state's releases two at a time

Symptom: A release that had a successor was shuffled twice, once as the new file and once as the old.
Evidence: The main exchange carried 1,235,464 rows and 68 MB, more rows than the compared files hold.
Fix: Count three successive versions in one group, through one size-checked join, and derive both comparisons after the shuffle; match_corrected_loans shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 230 -> 226 s, shuffle 1.04 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 842 -> 706 s, shuffle 5.67 -> 3.71 GB, spill 1.89 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 1275 -> 772 MB; with hot keys, at 1 GB of input CPU 223 -> 209 s, shuffle 1.04 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 369 -> 268 MB.

@@ -13,6 +13,9 @@ from lendscope.schemas import LOANS
 
 RELEASE = ("state", "released_on", "previous_on")
 
+# The dates of three successive versions of a state's file. The first delivery has none.
+VERSIONS = ("previous_on", "released_on", "next_on")
+
 # Lenders correct these figures; the other fields are what identifies a loan. An unchanged amount is
 # better evidence of a link than an unchanged number of jobs, and so comes first.
 FIGURES = ("loan_amount", "jobs_retained")
@@ -29,37 +32,22 @@ PUSHED_STATES = 1_000
 def compare_versions(loans: DataFrame, reissues: DataFrame) -> DataFrame:
     """Per release and distinct loan: its copies ``before`` and ``after``.
 
-    Loans have no key, so rows are compared whole. Each row is sent to the comparisons it takes
-    part in and counted there, which takes one shuffle. States without a reissue are not read.
+    Loans have no key, so rows are compared whole, which takes one shuffle. A state's releases are
+    compared two at a time, so that the file between the two comparisons is sent only once. States
+    without a reissue are not read.
     """
-    by_date = Window.partitionBy("state").orderBy("released_on")
-    releases = measured_side(
-        reissues.select("state", "released_on")
-        .distinct()
-        .withColumn("previous_on", F.lag("released_on").over(by_date))
-        .withColumn("next_on", F.lead("released_on").over(by_date))
-    )
-    first_releases = releases.where(F.isnull("previous_on"))
-    first_versions = join_null_safe(_pruned(loans, first_releases), first_releases, ["state"])
-    roles = F.array(
-        record(released_on="released_on", previous_on="previous_on", is_new=F.lit(True)),
-        record(released_on="next_on", previous_on="released_on", is_new=F.lit(False)),
-    )
-    later_versions = (
-        join_null_safe(reissues, releases, ["state", "released_on"])
-        .select(*LOANS.names, F.inline(roles))
-        .where(F.isnotnull("released_on"))
-    )
+    older, middle, newer = (F.col("copies")[place] for place in range(len(VERSIONS)))
+    first = record(released_on="released_on", previous_on="previous_on", before=older, after=middle)
+    second = record(released_on="next_on", previous_on="released_on", before=middle, after=newer)
+    comparisons = F.array(first, F.when(F.isnotnull("next_on"), second))
     fields = {
         name: key_part("key", n).cast(LOANS[name].dataType)
         for n, name in enumerate(KEY_FIELDS, start=1)
     }
     return (
-        first_versions.drop("next_on")
-        .withColumn("is_new", F.lit(False))
-        .unionByName(later_versions)
-        .groupBy(*RELEASE, "loan_amount", text_key(KEY_FIELDS).alias("key"))
-        .agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after"))
+        _count_copies(loans, reissues)
+        .select("state", "loan_amount", "key", F.inline(comparisons))
+        .where(F.col("before") + F.col("after") > 0)
         .withColumns(fields)
         .select(*RELEASE, *IDENTITY, *FIGURES, "before", "after")
     )
@@ -124,6 +112,36 @@ def match_corrected_loans(loans: DataFrame, reissues: DataFrame) -> DataFrame:
     )
 
 
+def _count_copies(loans: DataFrame, reissues: DataFrame) -> DataFrame:
+    """Around every other release of a state: each loan's ``copies`` in the three ``VERSIONS``.
+
+    With the first delivery as version 0, versions 0 to 2 are counted together, then 2 to 4, and so
+    on. A row thus holds three counts, however many releases its state has.
+    """
+    by_date = Window.partitionBy("state").orderBy("released_on")
+    place = F.col("place")
+    files = measured_side(
+        reissues.select("state", "released_on")
+        .distinct()
+        .withColumn("previous_on", F.lag("released_on").over(by_date))
+        .withColumn("next_on", F.lead("released_on").over(by_date))
+        .withColumn("earlier_releases", F.count("previous_on").over(by_date))
+        .where(F.col("earlier_releases") % 2 == 0)
+        .select("state", *VERSIONS, F.posexplode(F.array(*VERSIONS)).alias("place", "file_on"))
+        .where((place == 0) | F.isnotnull("file_on"))
+    )
+    first = _pruned(loans, files.where(F.isnull("file_on"))).withColumn("is_first", F.lit(True))
+    later = reissues.withColumnRenamed("released_on", "file_on")
+    versions = first.unionByName(later, allowMissingColumns=True)
+    return (
+        join_null_safe(versions, files, ["state", "file_on"])
+        # Reissued rows without a date count only towards the version before the first dated one.
+        .where(F.col("is_first") | F.isnotnull("released_on"))
+        .groupBy("state", *VERSIONS, "loan_amount", text_key(KEY_FIELDS).alias("key"))
+        .agg(F.array(*(F.count_if(place == n) for n in range(len(VERSIONS)))).alias("copies"))
+    )
+
+
 def _pruned(loans: DataFrame, releases: DataFrame) -> DataFrame:
     """Let the scan skip the files and row groups of states that a join would drop anyway."""
     states = [state for (state,) in releases.select("state").take(PUSHED_STATES + 1)]

@@ -1,6 +1,8 @@
 """Comparing the versions of a state file: what counts as the same loan, and what is shuffled."""
 
+import random
 from collections import Counter
+from datetime import timedelta
 from itertools import product
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from lendscope.plans.reissues.changes import FIGURES, IDENTITY, compare_versions
 from lendscope.plans.reissues.queries import reissue_changes
 from lendscope.sources.tables import LoanTables
-from tests.awkward import JULY
+from tests.awkward import AUGUST, JULY
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -66,6 +68,44 @@ def test_texts_that_are_not_utf8_are_compared_byte_for_byte(spark, tmp_path):
     )
 
 
+def test_each_release_of_a_long_history_is_compared_with_the_one_before(spark, tmp_path):
+    chance = random.Random(1)
+
+    def state_file(state):
+        return [loan(chance.choice([None, 1, 2, 3]), state=state) for _ in range(5)]
+
+    first = [row for state in ("AA", "BB", "CC", "ZZ", None) for row in state_file(state)]
+    later = []
+    for state, releases in {"AA": 1, "BB": 2, "CC": 7, "new": 4, "": 3, None: 6}.items():
+        for day in chance.sample(range(10), releases):
+            later += released(JULY + timedelta(day), state_file(state))
+    data_dir = write_tables(tmp_path, loans=first, loan_reissues=later)
+    assert_matches_sql(reissue_changes(spark, data_dir), "reissue_changes", data_dir)
+    assert compare_versions(*read_versions(spark, data_dir)).where("before + after = 0").isEmpty()
+
+
+def test_undated_rows_count_towards_the_version_before_the_first_release(spark, tmp_path):
+    later = released(None, [loan(2)]) + released(JULY, [loan(1), loan(2), loan(4)])
+    later += released(AUGUST, [loan(4)])
+    data_dir = write_tables(tmp_path, loans=[loan(1)], loan_reissues=later)
+    assert_same_rows(
+        reissue_changes(spark, data_dir),
+        [
+            ("AA", None, None, 0, 0, 1, -1),
+            ("AA", JULY, None, 2, 1, 0, 4),
+            ("AA", AUGUST, JULY, 1, 0, 2, -3),
+        ],
+    )
+
+
+def test_the_file_between_two_comparisons_is_shuffled_once(spark, tmp_path, shuffled):
+    first, july, august = ([loan(n, lender=name) for n in range(500)] for name in "ABC")
+    later = released(JULY, july) + released(AUGUST, august)
+    data_dir = write_tables(tmp_path, loans=first, loan_reissues=later)
+    sent = shuffled(compare_versions(*read_versions(spark, data_dir)))
+    assert sent["Shuffle Records Written"] == len(first + later)
+
+
 def test_loans_are_shuffled_in_fewer_bytes_than_their_columns_take(spark, sample_dir, shuffled):
     def row_bytes(df):
         totals = shuffled(df)
